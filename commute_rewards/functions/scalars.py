@@ -41,8 +41,8 @@ def parse_typed_date(text) -> Column:
     """
     t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     return (
-        F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
-        .when(t.rlike(FRENCH_DATE_PATTERN), F.try_to_date(t, F.lit("dd/MM/yyyy")))
+        F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+        .when(t.rlike(FRENCH_DATE_PATTERN), F.try_to_date(t, "dd/MM/yyyy"))
     )
 
 

@@ -184,13 +184,12 @@ def _duplicate_flag(df: DataFrame, key: str) -> DataFrame:
     return df.join(dup_keys, key, "left").withColumn("_dup", F.coalesce(F.col("_dup"), F.lit(False)))
 
 
-def constraint_violations(hr_rows: DataFrame, sport_rows: DataFrame, activities: DataFrame,
-                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Every (table, row, rule) that the cleaned inputs would break in storage.
+def storage_violations(employees: DataFrame, sports: DataFrame, activities: DataFrame) -> DataFrame:
+    """Every (table, row, rule) of the given rows that storage would reject.
 
-    NULL passes every rule but the key and NOT NULL rules.
+    Employees and sports carry ``source_file`` and ``source_row``; activities
+    are referenced by ID. NULL passes every rule but the key and NOT NULL rules.
     """
-    emp = first_row_per_key(hr_rows, ["employee_id"], SOURCE_ORDER)
     salary = F.col("gross_salary")
     emp_rules = [
         ("pk_null", F.col("employee_id").isNull()),
@@ -199,18 +198,17 @@ def constraint_violations(hr_rows: DataFrame, sport_rows: DataFrame, activities:
         ("salary_positive", salary <= 0),
         ("salary_precision", (F.round(salary, 2) != salary) | (salary > F.lit(99999999.99))),
     ] + _length_rules(TEXT_LIMITS)
-    out = _explode_rules(emp, "employees", _ref(), emp_rules)
+    out = _explode_rules(employees, "employees", _ref(), emp_rules)
 
-    emp_ids = emp.where(F.col("employee_id").isNotNull()).select(
+    emp_ids = employees.where(F.col("employee_id").isNotNull()).select(
         "employee_id", F.lit(True).alias("_known"))
-    sports = clean_sports(sport_rows, policy)
-    sports = _duplicate_flag(sports, "employee_id").join(emp_ids, "employee_id", "left")
+    sp = _duplicate_flag(sports, "employee_id").join(emp_ids, "employee_id", "left")
     sport_rules = [
         ("pk_null", F.col("employee_id").isNull()),
         ("pk_duplicate", F.col("_dup")),
         ("fk_missing", F.col("employee_id").isNotNull() & F.col("_known").isNull()),
     ] + _length_rules(SPORT_TEXT_LIMITS)
-    out = out.unionByName(_explode_rules(sports, "employee_sports", _ref(), sport_rules))
+    out = out.unionByName(_explode_rules(sp, "employee_sports", _ref(), sport_rules))
 
     acts = _duplicate_flag(activities, "activity_id").join(emp_ids, "employee_id", "left")
     act_rules = [
@@ -224,3 +222,12 @@ def constraint_violations(hr_rows: DataFrame, sport_rows: DataFrame, activities:
     ] + _length_rules(ACTIVITY_TEXT_LIMITS)
     return out.unionByName(_explode_rules(acts, "activities", F.col("activity_id").cast("string"), act_rules))
 
+
+def constraint_violations(hr_rows: DataFrame, sport_rows: DataFrame, activities: DataFrame,
+                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Storage-rule breaks of the cleaned inputs: first HR row per exact ID (NULL as one
+    group), every sport row with the label fix, every activity row."""
+    employees = first_row_per_key(hr_rows, ["employee_id"], SOURCE_ORDER)
+    sports = sport_rows.select("employee_id", fix_sport_label("declared_sport", policy).alias("declared_sport"),
+                               *SOURCE_ORDER)
+    return storage_violations(employees, sports, activities)

@@ -46,10 +46,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     under it. It must be set by whoever launches the job; a machine-local
     default would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session: its own disk is the only shared folder.
+        import tempfile
+        root = tempfile.mkdtemp(prefix="commute-rewards-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared checkpoint folder, for one job's own outputs."""
+    import uuid
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
