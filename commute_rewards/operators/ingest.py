@@ -231,3 +231,66 @@ def constraint_violations(hr_rows: DataFrame, sport_rows: DataFrame, activities:
     sports = sport_rows.select("employee_id", fix_sport_label("declared_sport", policy).alias("declared_sport"),
                                *SOURCE_ORDER)
     return storage_violations(employees, sports, activities)
+
+
+# DuckDB reference SQL.
+POSTAL_CODE_SQL = r"""
+SELECT source_file, source_row, address,
+       nullif(regexp_extract(address, '(?:^|[^\pL\p{Nd}_])(\p{Nd}{5})(?:[^\pL\p{Nd}_]|$)', 1), '') AS postal_code
+FROM hr_rows"""
+
+
+def duck_date_sql(c: str) -> str:
+    """DuckDB expression parsing a typed date the way ``parse_typed_date`` does."""
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+            f"THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) "
+            f"WHEN regexp_matches({t}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') "
+            f"THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE) END")
+
+
+COERCE_DATES_SQL = f"""
+SELECT source_file, source_row, {duck_date_sql('birth_date')} AS birth_date, {duck_date_sql('hire_date')} AS hire_date,
+       birth_date IS NOT NULL AND {duck_date_sql('birth_date')} IS NULL AS birth_bad,
+       hire_date IS NOT NULL AND {duck_date_sql('hire_date')} IS NULL AS hire_bad
+FROM hr_rows"""
+
+HR_DUPLICATES_SQL = """
+WITH g AS (SELECT *, CASE WHEN trim(employee_id) <> '' THEN employee_id END AS gid FROM hr_rows),
+firsts AS (
+  SELECT gid, source_file, source_row,
+         row_number() OVER (PARTITION BY gid ORDER BY source_file, source_row) AS rn FROM g
+)
+SELECT g.gid AS employee_id, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - 1 AS BIGINT) AS n_dropped,
+       any_value(f.source_file) AS kept_file, any_value(f.source_row) AS kept_row,
+       count(DISTINCT (g.employee_id, g.last_name, g.first_name, g.birth_date, g.hire_date, g.address,
+                       g.contract_type, g.business_unit, g.gross_salary, g.transport_mode, g.remark)) > 1 AS differs
+FROM g JOIN firsts f ON f.gid IS NOT DISTINCT FROM g.gid AND f.rn = 1
+GROUP BY g.gid HAVING count(*) >= 2"""
+
+ORPHAN_SPORTS_SQL = """
+SELECT employee_id, CAST(count(*) AS BIGINT) AS n_rows FROM sport_rows
+WHERE employee_id IS NOT NULL
+  AND employee_id NOT IN (SELECT employee_id FROM hr_rows WHERE employee_id IS NOT NULL)
+GROUP BY 1"""
+
+NORMALIZE_LABELS_SQL = """
+SELECT declared_sport AS label, CASE WHEN declared_sport = 'Runing' THEN 'Running' ELSE declared_sport END AS fixed_label,
+       CAST(count(*) AS BIGINT) AS n_rows, coalesce(declared_sport = 'Runing', false) AS changed
+FROM sport_rows GROUP BY 1"""
+
+SPORTS_INGEST_SQL = """
+SELECT employee_id, CASE WHEN declared_sport = 'Runing' THEN 'Running' ELSE declared_sport END AS declared_sport,
+       source_file, source_row FROM sport_rows"""
+
+HR_INGEST_SQL = f"""
+WITH g AS (
+  SELECT *, row_number() OVER (PARTITION BY CASE WHEN trim(employee_id) <> '' THEN employee_id END
+                               ORDER BY source_file, source_row) AS rn_
+  FROM hr_rows
+)
+SELECT employee_id, last_name, first_name, {duck_date_sql('birth_date')} AS birth_date,
+       {duck_date_sql('hire_date')} AS hire_date, address,
+       nullif(regexp_extract(address, '(?:^|[^\\pL\\p{{Nd}}_])(\\p{{Nd}}{{5}})(?:[^\\pL\\p{{Nd}}_]|$)', 1), '') AS postal_code,
+       contract_type, business_unit, CAST(round(gross_salary, 2) AS DECIMAL(10,2)) AS gross_salary, transport_mode
+FROM g WHERE rn_ = 1"""

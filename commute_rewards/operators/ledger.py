@@ -181,3 +181,13 @@ FROM run_ledger l WHERE l.status IS DISTINCT FROM 'SUCCESS'"""
 LEDGER_RETENTION_SQL = """
 SELECT run_id, run_date, pipeline_version, status, dq_score FROM run_ledger
 WHERE run_date >= TIMESTAMP '2023-06-01 00:00:00'"""
+
+LEDGER_FETCH_QUALITY_SQL = """
+WITH p AS (SELECT run_id, dq_score, CASE WHEN json_valid(details_json) THEN details_json END AS d FROM run_ledger)
+SELECT run_id, CAST(coalesce(dq_score, 0) AS INTEGER) AS score,
+       CAST(coalesce(json_extract(d, '$.ge_summary.total'), 0) AS INTEGER) AS ge_total,
+       CAST(coalesce(json_extract(d, '$.ge_summary.passed'), 0) AS INTEGER) AS ge_passed,
+       CAST(coalesce(json_array_length(d, '$.checks'), 0) AS INTEGER) AS n_checks,
+       CAST(coalesce(len(list_filter(CAST(json_extract_string(d, '$.checks[*].status') AS VARCHAR[]),
+                                     lambda x: x IS DISTINCT FROM 'OK')), 0) AS INTEGER) AS n_checks_failed
+FROM p"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from commute_rewards.functions import completed_years, parse_typed_date, pseudo_id, rounded_salary
 from commute_rewards.operators.employees import KEPT_EMPLOYEES_SQL, kept_employees
-from commute_rewards.operators.geo import validate_commutes
+from commute_rewards.operators.geo import VALIDATE_COMMUTES_CTE, validate_commutes
+from commute_rewards.operators.ingest import duck_date_sql
 from commute_rewards.policy import DEFAULT_POLICY, Policy
 
 EMPLOYEES_PSEUDO_COLUMNS = ["pseudo_id", "business_unit", "contract_type", "age", "seniority_years",
@@ -48,3 +49,10 @@ SELECT substr(sha256(r.employee_id), 1, 16) AS pseudo_id, r.run_id, k.business_u
        r.eligible_prime, r.prime_amount, r.eligible_wellness, r.wellness_days, r.reward_category,
        r.row_hash, r.pipeline_version, r.created_at
 FROM reward_history r JOIN kept k USING (employee_id)"""
+
+EMPLOYEES_PSEUDO_SQL = f"""WITH {VALIDATE_COMMUTES_CTE}
+SELECT substr(sha256(k.employee_id), 1, 16) AS pseudo_id, k.business_unit, k.contract_type,
+       CAST(coalesce(date_sub('year', {duck_date_sql('k.birth_date')}, DATE '2026-06-01'), 0) AS INTEGER) AS age,
+       CAST(coalesce(date_sub('year', {duck_date_sql('k.hire_date')}, DATE '2026-06-01'), 0) AS INTEGER) AS seniority_years,
+       CAST(round(k.gross_salary, 2) AS DECIMAL(10,2)) AS gross_salary, k.transport_mode, v.distance_km, v.geo_status
+FROM kept k LEFT JOIN validate_commutes v USING (employee_id)"""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from commute_rewards.functions import blank_id, parse_typed_date
-from commute_rewards.operators.geo import validate_commutes
-from commute_rewards.operators.ingest import orphan_sports
+from commute_rewards.operators.geo import VALIDATE_COMMUTES_CTE, validate_commutes
+from commute_rewards.operators.ingest import duck_date_sql, orphan_sports
 from commute_rewards.policy import DEFAULT_POLICY, STATUS_ALERT, Policy
 
 # The seven weighted checks, in report order: (ordinal, name, weight, detail).
@@ -219,3 +219,35 @@ r AS (
 )
 SELECT suite, CAST(rule_no AS INTEGER) AS rule_no, rule, column_name, n_failing = 0 AS success,
        CAST(n_failing AS BIGINT) AS n_failing FROM r"""
+
+QUALITY_CHECKS_SQL = f"""WITH {VALIDATE_COMMUTES_CTE},
+v AS (
+  SELECT 1 AS ordinal, (SELECT count(*) - count(DISTINCT CASE WHEN trim(employee_id) <> '' THEN employee_id END)
+                              - max(CASE WHEN trim(employee_id) <> '' THEN 0 ELSE 1 END) FROM hr_rows) AS value
+  UNION ALL SELECT 2, (SELECT count(DISTINCT employee_id) FROM sport_rows WHERE employee_id IS NOT NULL
+                       AND employee_id NOT IN (SELECT employee_id FROM hr_rows WHERE employee_id IS NOT NULL))
+  UNION ALL SELECT 3, (SELECT count(*) FROM hr_rows WHERE gross_salary IS NULL OR gross_salary <= 0)
+  UNION ALL SELECT 4, (SELECT count(*) FROM hr_rows WHERE transport_mode IS NULL OR transport_mode NOT IN
+       ('Marche/running', 'Vélo/Trottinette/Autres', 'véhicule thermique/électrique', 'Transports en commun'))
+  UNION ALL SELECT 5, (SELECT count(*) FROM hr_rows WHERE {duck_date_sql('hire_date')} > DATE '2026-06-01')
+  UNION ALL SELECT 6, (SELECT count(*) FROM activities WHERE distance_m < 0)
+  UNION ALL SELECT 7, (SELECT count(*) FROM validate_commutes WHERE geo_status = 'ALERTE')
+),
+meta(ordinal, name, weight, detail) AS (VALUES
+  (1, 'Doublons ID salarie (RH)', 20, NULL), (2, 'IDs Sport sans correspondance RH', 10, NULL),
+  (3, 'Salaires invalides (null / <= 0)', 20, NULL), (4, 'Modes de deplacement inconnus', 5, NULL),
+  (5, 'Dates d''embauche dans le futur', 5, NULL), (6, 'Activites distance negative', 10, 'Controle coherence physique'),
+  (7, 'Declarations geo suspectes', 5, 'Mode de transport incoherent avec la distance domicile/entreprise'))
+SELECT CAST(m.ordinal AS INTEGER) AS ordinal, m.name, CAST(coalesce(v.value, 0) AS BIGINT) AS value,
+       CASE WHEN coalesce(v.value, 0) = 0 THEN 'OK' WHEN m.weight >= 15 THEN 'ERREUR' ELSE 'WARNING' END AS status,
+       CAST(m.weight AS INTEGER) AS weight, m.detail
+FROM meta m JOIN v USING (ordinal)"""
+
+QUALITY_REPORT_SQL = f"""WITH c AS ({QUALITY_CHECKS_SQL}), s AS ({EXPECTATION_SUITES_SQL})
+SELECT CAST(greatest(100 - coalesce(sum(CASE WHEN value > 0 THEN weight ELSE 0 END), 0), 0) AS INTEGER) AS score,
+       100 - coalesce(sum(CASE WHEN value > 0 THEN weight ELSE 0 END), 0) < 80 AS blocking,
+       CAST(count_if(value > 0) AS INTEGER) AS n_failed,
+       coalesce(list(name ORDER BY ordinal) FILTER (WHERE value > 0), []) AS failed_checks,
+       (SELECT CAST(count(*) AS INTEGER) FROM s) AS ge_total,
+       (SELECT CAST(count_if(success) AS INTEGER) FROM s) AS ge_passed
+FROM c"""

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from commute_rewards.functions import completed_years, parse_typed_date, rounded_salary
-from commute_rewards.operators.employees import KEPT_EMPLOYEES_SQL, first_sport_per_employee, kept_employees
-from commute_rewards.operators.geo import validate_commutes
-from commute_rewards.operators.ingest import activity_ingest
+from commute_rewards.operators.employees import (
+    FIRST_SPORT_SQL, KEPT_EMPLOYEES_SQL, first_sport_per_employee, kept_employees,
+)
+from commute_rewards.operators.geo import VALIDATE_COMMUTES_CTE, validate_commutes
+from commute_rewards.operators.ingest import duck_date_sql, activity_ingest
 from commute_rewards.operators.runs import latest_run_id, run_rows
 from commute_rewards.policy import DEFAULT_POLICY, STATUS_ALERT, Policy
 
@@ -118,17 +120,60 @@ def run_rewards_named(reward_history: DataFrame, hr_rows: DataFrame, run_id: str
                     "prime_amount", "eligible_wellness", "wellness_days", "nb_activities", "reward_category"))
 
 
-# DuckDB reference SQL.
-ACTIVITY_INGEST_SQL = """
+# DuckDB reference SQL. Ties on the earliest arrival are broken like the struct minimum
+# used by ``first_arrival``: column by column, NULL first.
+FIRST_ARRIVAL_ORDER_SQL = ("loaded_at, employee_id NULLS FIRST, start_date NULLS FIRST, end_date NULLS FIRST, "
+                           "sport_type NULLS FIRST, distance_m NULLS FIRST, elapsed_seconds NULLS FIRST, "
+                           "comment NULLS FIRST")
+
+ACTIVITY_INGEST_SQL = f"""
 SELECT * EXCLUDE (rn_) FROM (
-  SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY loaded_at) AS rn_
+  SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY {FIRST_ARRIVAL_ORDER_SQL}) AS rn_
   FROM activities
   WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND end_date >= start_date
     AND (elapsed_seconds IS NULL OR elapsed_seconds >= 0)
 ) WHERE rn_ = 1"""
 
+ACTIVITY_DEDUP_SQL = f"""
+SELECT * EXCLUDE (rn_) FROM (
+  SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY {FIRST_ARRIVAL_ORDER_SQL}) AS rn_ FROM activities
+) WHERE rn_ = 1"""
+
 RUN_HISTORY_SQL = f"""WITH {KEPT_EMPLOYEES_SQL}
 SELECT r.run_id, r.employee_id, k.last_name, k.first_name, r.eligible_prime, r.prime_amount,
        r.eligible_wellness, r.wellness_days, r.nb_activities, r.reward_category, r.row_hash,
        r.pipeline_version, r.created_at
 FROM reward_history r JOIN kept k USING (employee_id)"""
+
+LATEST_RUN_SQL = "(SELECT arg_max(run_id, created_at) FROM reward_history)"
+
+EMPLOYEE_REPORT_SQL = f"""WITH {VALIDATE_COMMUTES_CTE}, {FIRST_SPORT_SQL},
+run AS (SELECT * FROM reward_history WHERE run_id = {LATEST_RUN_SQL})
+SELECT k.employee_id, k.last_name, k.first_name, k.business_unit, k.contract_type,
+       CAST(round(k.gross_salary, 2) AS DECIMAL(10,2)) AS gross_salary,
+       CAST(date_sub('year', {duck_date_sql('k.birth_date')}, DATE '2026-06-01') AS INTEGER) AS age,
+       round(date_diff('day', {duck_date_sql('k.hire_date')}, DATE '2026-06-01') / 365.25, 1) AS seniority_years,
+       k.transport_mode, v.distance_km, v.geo_status, v.geo_reason, s.declared_sport,
+       r.nb_activities, r.eligible_prime, r.prime_amount, r.geo_alert_prime, r.eligible_wellness, r.wellness_days,
+       r.reward_category, r.row_hash, r.pipeline_version, r.created_at AS pipeline_run_date
+FROM kept k LEFT JOIN validate_commutes v USING (employee_id) LEFT JOIN first_sport s USING (employee_id)
+LEFT JOIN run r USING (employee_id)"""
+
+BONUS_REPORT_SQL = f"""SELECT {', '.join(BONUS_REPORT_COLUMNS)} FROM ({EMPLOYEE_REPORT_SQL}) WHERE eligible_prime"""
+WELLNESS_REPORT_SQL = f"""SELECT {', '.join(WELLNESS_REPORT_COLUMNS)} FROM ({EMPLOYEE_REPORT_SQL}) WHERE eligible_wellness"""
+
+GEO_ALERT_REPORT_SQL = f"""WITH {VALIDATE_COMMUTES_CTE}
+SELECT v.employee_id, k.last_name, k.first_name, v.transport_mode, v.distance_km, v.geo_reason
+FROM validate_commutes v JOIN kept k USING (employee_id) WHERE v.geo_status = 'ALERTE'"""
+
+LATEST_ACTIVITIES_SQL = f"""WITH {KEPT_EMPLOYEES_SQL}, ing AS ({ACTIVITY_INGEST_SQL})
+SELECT a.activity_id, a.employee_id, a.start_date, a.sport_type, a.distance_m, a.elapsed_seconds, a.comment,
+       k.first_name, k.last_name, k.business_unit
+FROM ing a JOIN kept k USING (employee_id) ORDER BY a.start_date DESC, a.activity_id DESC LIMIT 3"""
+
+RUN_SCAN_SQL = f"SELECT * FROM reward_history WHERE run_id = {LATEST_RUN_SQL}"
+
+RUN_REWARDS_NAMED_SQL = f"""WITH {KEPT_EMPLOYEES_SQL}
+SELECT r.run_id, r.employee_id, k.first_name, k.last_name, k.business_unit, r.eligible_prime, r.prime_amount,
+       r.eligible_wellness, r.wellness_days, r.nb_activities, r.reward_category
+FROM reward_history r JOIN kept k USING (employee_id) WHERE r.run_id = {LATEST_RUN_SQL}"""
