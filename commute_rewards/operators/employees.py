@@ -11,13 +11,22 @@ from commute_rewards.policy import DEFAULT_POLICY, Policy
 SOURCE_ORDER = ("source_file", "source_row")
 
 
-def kept_employees(hr_rows: DataFrame) -> DataFrame:
+def kept_employees(hr_rows: DataFrame, *columns: str) -> DataFrame:
     """First HR row of every non-blank employee ID, in source order.
 
     Later rows of a repeated ID are dropped, so a salary change typed on a
     second row has no effect; that is how the HR workbook is meant to be read.
+    Name the columns needed: the first row is picked through a struct, which
+    hides the other columns from scan pruning, so only those are read.
     """
-    return first_row_per_key(hr_rows.where(~blank_id("employee_id")), ["employee_id"], SOURCE_ORDER)
+    rows = hr_rows.where(~blank_id("employee_id"))
+    if columns:
+        rows = rows.select("employee_id", *[c for c in columns if c != "employee_id"], *SOURCE_ORDER)
+    return first_row_per_key(rows, ["employee_id"], SOURCE_ORDER)
+
+
+# Columns of the kept HR row that the reward and commute steps read.
+REWARD_COLUMNS = ("gross_salary", "transport_mode", "business_unit", "address")
 
 
 def fix_sport_label(declared_sport, policy: Policy = DEFAULT_POLICY):
@@ -39,9 +48,10 @@ def first_sport_per_employee(sport_rows: DataFrame, policy: Policy = DEFAULT_POL
 
 
 def employees_with_sport(hr_rows: DataFrame, sport_rows: DataFrame,
-                         policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                         policy: Policy = DEFAULT_POLICY, employees: DataFrame | None = None) -> DataFrame:
     """Every employee with the sport they declared first, or NULL."""
-    emp = kept_employees(hr_rows).select(
+    emp = (kept_employees(hr_rows, "gross_salary", "transport_mode", "business_unit")
+           if employees is None else employees).select(
         "employee_id", rounded_salary("gross_salary").alias("gross_salary"),
         "transport_mode", "business_unit")
     sports = first_sport_per_employee(sport_rows, policy)

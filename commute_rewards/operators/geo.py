@@ -72,7 +72,7 @@ def commute_status(transport_mode="transport_mode", distance_km="distance_km",
 def validate_commutes(hr_rows: DataFrame, geocode_cache: DataFrame,
                       policy: Policy = DEFAULT_POLICY, employees: DataFrame | None = None) -> DataFrame:
     """Distance, status and reason for every employee, passive modes included."""
-    emp = kept_employees(hr_rows) if employees is None else employees
+    emp = kept_employees(hr_rows, "transport_mode", "address") if employees is None else employees
     looked = geocode_lookup(emp.select("employee_id", "transport_mode", "address"),
                             geocode_cache, policy)
     with_dist = looked.withColumn("distance_km", office_distance_km("lat", "lon", policy))

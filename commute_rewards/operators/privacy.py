@@ -24,7 +24,8 @@ def employees_pseudo(hr_rows: DataFrame, geocode_cache: DataFrame,
     The hash is unsalted, so short IDs can be enumerated: the view is
     pseudonymous, not anonymous.
     """
-    emp = kept_employees(hr_rows)
+    emp = kept_employees(hr_rows, "business_unit", "contract_type", "birth_date", "hire_date", "gross_salary",
+                         "transport_mode", "address")
     geo = validate_commutes(hr_rows, geocode_cache, policy, employees=emp).select(
         "employee_id", "distance_km", "geo_status")
     years = lambda c: F.coalesce(completed_years(parse_typed_date(c), policy.as_of), F.lit(0))
@@ -37,7 +38,7 @@ def employees_pseudo(hr_rows: DataFrame, geocode_cache: DataFrame,
 
 def rewards_pseudo(reward_history: DataFrame, hr_rows: DataFrame) -> DataFrame:
     """Every run's rewards under the pseudonymous ID with today's business unit."""
-    units = kept_employees(hr_rows).select("employee_id", "business_unit")
+    units = kept_employees(hr_rows, "business_unit").select("employee_id", "business_unit")
     return (reward_history.join(units, "employee_id")
             .withColumn("pseudo_id", pseudo_id("employee_id"))
             .select(*REWARDS_PSEUDO_COLUMNS))

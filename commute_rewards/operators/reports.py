@@ -40,7 +40,8 @@ def employee_report(hr_rows, sport_rows, geocode_cache, reward_history, run_id:
     a reward in the run stay, with NULL reward columns.
     """
     run_id = run_id or latest_run_id(reward_history)
-    emp = kept_employees(hr_rows)
+    emp = kept_employees(hr_rows, "last_name", "first_name", "business_unit", "contract_type", "gross_salary",
+                         "birth_date", "hire_date", "transport_mode", "address")
     geo = validate_commutes(hr_rows, geocode_cache, policy, employees=emp)
     sports = first_sport_per_employee(sport_rows, policy)
     rewards = run_rows(reward_history, run_id).select(
@@ -75,7 +76,7 @@ def wellness_report(report: DataFrame) -> DataFrame:
 
 def geo_alert_report(hr_rows, geocode_cache, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Employees whose declared active commute is implausible for their distance."""
-    emp = kept_employees(hr_rows)
+    emp = kept_employees(hr_rows, "last_name", "first_name", "transport_mode", "address")
     geo = validate_commutes(hr_rows, geocode_cache, policy, employees=emp)
     return (geo.where(F.col("geo_status") == F.lit(STATUS_ALERT))
             .join(emp.select("employee_id", "last_name", "first_name"), "employee_id")
@@ -89,7 +90,7 @@ def activity_feed(activities: DataFrame) -> DataFrame:
 
 def run_history(reward_history: DataFrame, hr_rows: DataFrame) -> DataFrame:
     """Every stored reward of every run with names, newest run first."""
-    names = kept_employees(hr_rows).select("employee_id", "last_name", "first_name")
+    names = kept_employees(hr_rows, "last_name", "first_name").select("employee_id", "last_name", "first_name")
     return (reward_history.join(names, "employee_id").select(*RUN_HISTORY_COLUMNS)
             .orderBy(F.desc("created_at"), F.asc("employee_id"), F.asc("run_id")))
 
@@ -100,7 +101,8 @@ def latest_activities(activities: DataFrame, hr_rows: DataFrame, n: int = 3) ->
     Unknown employees are dropped by the join before ranking, and the sort with
     a limit plans as a per-partition top-n, so only n rows per task are shuffled.
     """
-    names = kept_employees(hr_rows).select("employee_id", "first_name", "last_name", "business_unit")
+    names = kept_employees(hr_rows, "first_name", "last_name", "business_unit").select(
+        "employee_id", "first_name", "last_name", "business_unit")
     return (activity_ingest(activities).join(names, "employee_id")
             .orderBy(F.desc("start_date"), F.desc("activity_id")).limit(n)
             .select("activity_id", "employee_id", "start_date", "sport_type", "distance_m",
@@ -114,7 +116,8 @@ def run_scan(reward_history: DataFrame, run_id: str | None = None) -> DataFrame:
 
 def run_rewards_named(reward_history: DataFrame, hr_rows: DataFrame, run_id: str | None = None) -> DataFrame:
     """One run's rewards with today's names and business unit."""
-    names = kept_employees(hr_rows).select("employee_id", "first_name", "last_name", "business_unit")
+    names = kept_employees(hr_rows, "first_name", "last_name", "business_unit").select(
+        "employee_id", "first_name", "last_name", "business_unit")
     return (run_scan(reward_history, run_id).join(names, "employee_id")
             .select("run_id", "employee_id", "first_name", "last_name", "business_unit", "eligible_prime",
                     "prime_amount", "eligible_wellness", "wellness_days", "nb_activities", "reward_category"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from commute_rewards.functions import salary_token, text_token
 from commute_rewards.operators.employees import (
-    EMPLOYEES_WITH_SPORT_CTE, employees_with_sport, kept_employees,
+    EMPLOYEES_WITH_SPORT_CTE, REWARD_COLUMNS as HR_REWARD_COLUMNS, employees_with_sport, kept_employees,
 )
 from commute_rewards.operators.geo import VALIDATE_COMMUTES_BODY, validate_commutes
 from commute_rewards.policy import (
@@ -44,8 +44,8 @@ def reward_inputs(hr_rows: DataFrame, sport_rows: DataFrame, activities: DataFra
     Activities are counted before the join, so only one row per employee meets
     the employee table.
     """
-    emp = kept_employees(hr_rows)
-    base = employees_with_sport(hr_rows, sport_rows, policy)
+    emp = kept_employees(hr_rows, *HR_REWARD_COLUMNS)
+    base = employees_with_sport(hr_rows, sport_rows, policy, employees=emp)
     geo = validate_commutes(hr_rows, geocode_cache, policy, employees=emp).select("employee_id", "geo_status")
     counts = activity_counts(activities)
     return (base.join(geo, "employee_id", "left").join(counts, "employee_id", "left")

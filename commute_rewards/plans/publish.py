@@ -137,7 +137,7 @@ def publish_layers(spark: SparkSession, out_root: str, hr_rows, sport_rows, acti
 def outbox_rows(run_id: str, reward_history, hr_rows, activities, run_ledger, run_date=None,
                 policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One recap, then the newest activity messages; no rows when the run has no rewards."""
-    names = kept_employees(hr_rows).select("employee_id", "first_name", "last_name", "business_unit")
+    names = kept_employees(hr_rows, "first_name", "last_name", "business_unit").select("employee_id", "first_name", "last_name", "business_unit")
     run_rewards = run_rows(reward_history, run_id).join(names, "employee_id")
     score = ledger_ops.fetch_quality(run_ledger, [run_id]).select("score")
     when = run_date or dt.datetime.now().replace(microsecond=0)

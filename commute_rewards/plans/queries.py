@@ -50,7 +50,7 @@ def geocode_cache_misses(spark, sf_dir):
 
 def geocode_lookup(spark, sf_dir):
     s = _src(spark, sf_dir)
-    return geo.geocode_lookup(kept_employees(s.hr_rows), s.geocode_cache).select(
+    return geo.geocode_lookup(kept_employees(s.hr_rows, "address"), s.geocode_cache).select(
         "employee_id", "lookup_address", "cached", "lat", "lon")
 
 
@@ -342,7 +342,7 @@ def activity_messages(spark, sf_dir):
 def recap_message(spark, sf_dir):
     s = _src(spark, sf_dir)
     run_id = latest_run_id(s.reward_history)
-    names = kept_employees(s.hr_rows).select("employee_id")
+    names = kept_employees(s.hr_rows, "employee_id").select("employee_id")
     run_rewards = run_rows(s.reward_history, run_id).join(names, "employee_id")
     score = ledger_ops.fetch_quality(s.run_ledger, [run_id]).select("score")
     run_date = s.reward_history.where(F.col("run_id") == F.lit(run_id)).agg(F.max("created_at")).first()[0]

@@ -19,7 +19,7 @@ def _run_stream(spark: SparkSession, sf_dir: str, name: str, with_sport=False, k
     q = st.start_activity_stream(
         feed, f"{root}/out", f"{root}/checkpoint",
         employees_with_sport=employees_with_sport(src.hr_rows, src.sport_rows) if with_sport else None,
-        known_employees=kept_employees(src.hr_rows).select(
+        known_employees=kept_employees(src.hr_rows, "first_name", "last_name", "business_unit").select(
             "employee_id", "first_name", "last_name", "business_unit") if known else None)
     q.awaitTermination()
     return f"{root}/out"
