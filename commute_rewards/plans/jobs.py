@@ -159,7 +159,7 @@ def cascade_erase_job(wh: Warehouse, ids: list[str] | None = None) -> DataFrame:
     wh.store.replace_tables({"sport_rows": erasure.without_ids(sports, id_df),
                              "activity_feed": erasure.without_ids(acts, id_df)}, note="erase raw rows")
     wh.store.rewrite_sliced(REWARDS, lambda df: erasure.without_ids(df, id_df), schemas.REWARDS,
-                            note="erase rewards")
+                            "run_id", note="erase rewards")
     return wh.spark.createDataFrame([tuple(r) for r in counts],
                                     "table_name string, rows_removed bigint, rows_kept bigint")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from commute_rewards import schemas
@@ -73,8 +73,7 @@ class Warehouse:
 def seed_warehouse(spark: SparkSession, sources_dir: str, root: str) -> Warehouse:
     """Copy the source tables into a fresh store: raw inputs, the cache, rewards by run, the ledger.
 
-    Rewards are written one slice per run; the run IDs are the one small list
-    collected to the driver.
+    Rewards are written in one partitioned job, one slice per run.
     """
     src = Sources(spark, sources_dir)
     wh = Warehouse(spark, root)
@@ -82,8 +81,5 @@ def seed_warehouse(spark: SparkSession, sources_dir: str, root: str) -> Warehous
                              ACTIVITY_FEED: src.activities, LEDGER: src.run_ledger},
                             note="seed sources")
     wh.store.replace_slices(GEOCODE_CACHE, {"seed": src.geocode_cache}, note="seed cache")
-    history = src.reward_history
-    run_ids = [r["run_id"] for r in history.select("run_id").distinct().collect()]
-    wh.store.replace_slices(REWARDS, {r: history.where(F.col("run_id") == F.lit(r)) for r in run_ids},
-                            note="seed rewards")
+    wh.store.replace_slices_by(REWARDS, src.reward_history, "run_id", note="seed rewards")
     return wh

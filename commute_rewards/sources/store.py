@@ -15,11 +15,14 @@ from __future__ import annotations
 import json
 import uuid
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 MANIFEST_DIR = "_manifests"
+# Partition column of a sliced write; the key column itself stays in the files.
+SLICE_COLUMN = "_slice"
 
 
 class CommitConflictError(RuntimeError):
@@ -146,6 +149,30 @@ class TableStore:
         tables = {**tables, name: current}
         return self._commit(version, tables, note)
 
+    def _write_partitioned(self, name: str, df: DataFrame, key_col: str) -> dict[str, str]:
+        """Write all slices of a frame in one job, one folder per value of ``key_col``.
+
+        Each task writes the slices it holds without a shuffle, so a slice that
+        holds most of the rows is still written by every task in parallel.
+        """
+        rel = f"{name}/sliced-{uuid.uuid4().hex[:12]}"
+        try:
+            (df.withColumn(SLICE_COLUMN, F.col(key_col).cast("string"))
+             .write.mode("errorifexists").partitionBy(SLICE_COLUMN).parquet(f"{self.root}/{rel}"))
+        except Exception:
+            if self._fs.exists(rel):
+                self._fs.delete_own(rel)
+            raise
+        prefix = f"{SLICE_COLUMN}="
+        return {unquote(d[len(prefix):]): f"{rel}/{d}" for d in self._fs.list_names(rel)
+                if d.startswith(prefix)}
+
+    def replace_slices_by(self, name: str, df: DataFrame, key_col: str, note: str = "replace slices") -> int:
+        """Replace the slices named by the values of ``key_col`` in ``df``; keep every other slice."""
+        version, tables = self.manifest()
+        current = {**tables.get(name, {}), **self._write_partitioned(name, df, key_col)}
+        return self._commit(version, {**tables, name: current}, note)
+
     def commit_slices(self, frames: dict[str, dict[str, DataFrame]], note: str = "commit") -> int:
         """Replace slices of several tables in one commit: ``{table: {slice: frame}}``."""
         version, tables = self.manifest()
@@ -162,13 +189,19 @@ class TableStore:
         current = {k: v for k, v in tables.get(name, {}).items() if k not in keys}
         return self._commit(version, {**tables, name: current}, note)
 
-    def rewrite_sliced(self, name: str, transform, schema: StructType, note: str = "rewrite") -> int:
-        """Apply a DataFrame transform to every slice of a table in one commit."""
+    def rewrite_sliced(self, name: str, transform, schema: StructType, key_col: str,
+                       note: str = "rewrite") -> int:
+        """Apply a DataFrame transform to all slices of a table in one job and one commit.
+
+        Slices are keyed by ``key_col``; a slice left with no rows is dropped.
+        """
         version, tables = self.manifest()
-        current = {}
-        for key, rel in tables.get(name, {}).items():
-            df = transform(self.spark.read.schema(schema).parquet(f"{self.root}/{rel}"))
-            current[key] = self._write(name, df, f"slice-{_safe(key)}")
+        old = tables.get(name, {})
+        if not old:
+            return version
+        dirs = [f"{self.root}/{rel}" for rel in old.values()]
+        current = self._write_partitioned(name, transform(self.spark.read.schema(schema).parquet(*dirs)),
+                                          key_col)
         return self._commit(version, {**tables, name: current}, note)
 
 
