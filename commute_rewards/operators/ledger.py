@@ -109,11 +109,19 @@ def record_run(ledger: DataFrame, rewards: DataFrame, report: DataFrame, run_id:
         F.col("n_alerts").cast("int").alias("n_geo_alerts"),
         F.lit(duration_seconds).cast("decimal(8,2)").alias("duration_seconds"),
         "details_json")
-    audit = row.select(
+    return ledger.unionByName(row), audit_record(row)
+
+
+def audit_record(ledger_rows: DataFrame) -> DataFrame:
+    """The JSON audit record of ledger rows: identity, figures grouped as KPIs, parsed details.
+
+    Built from stored ledger rows, an audit written after the ledger commit
+    does not recompute the run.
+    """
+    return ledger_rows.select(
         "run_id", "run_date", "pipeline_version", "status", "dq_score", "duration_seconds",
         F.struct("n_employees", "n_prime", "n_wellness", "total_cost_eur", "n_geo_alerts").alias("kpis"),
         F.from_json("details_json", DETAILS_SCHEMA).alias("details"))
-    return ledger.unionByName(row), audit
 
 
 def finalize_runs(ledger: DataFrame, reward_history: DataFrame, run_ids: list[str] | None = None,

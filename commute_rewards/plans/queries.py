@@ -19,7 +19,9 @@ from commute_rewards.operators import (
 from commute_rewards.operators.employees import kept_employees
 from commute_rewards.operators.runs import latest_run_id, run_rows
 from commute_rewards.plans import gated, jobs, publish
-from commute_rewards.plans.warehouse import Warehouse, seed_warehouse
+from commute_rewards.plans.warehouse import (
+    ACTIVITY_FEED, GEOCODE_CACHE, HR_ROWS, LEDGER, REWARDS, SEEDED_TABLES, SPORT_ROWS, Warehouse, seed_warehouse,
+)
 from commute_rewards.policy import DEFAULT_POLICY
 from commute_rewards.session import scratch_folder
 from commute_rewards.sources.tables import Sources
@@ -33,8 +35,9 @@ def _src(spark: SparkSession, sf_dir: str) -> Sources:
     return Sources(spark, sf_dir)
 
 
-def _warehouse(spark: SparkSession, sf_dir: str, name: str) -> Warehouse:
-    return seed_warehouse(spark, sf_dir, scratch_folder(spark, name))
+def _warehouse(spark: SparkSession, sf_dir: str, name: str, tables=SEEDED_TABLES) -> Warehouse:
+    """A fresh store under the checkpoint folder, seeded with the tables the job reads."""
+    return seed_warehouse(spark, sf_dir, scratch_folder(spark, name), tables)
 
 
 # -- commute validation -----------------------------------------------------
@@ -65,7 +68,7 @@ def commute_status(spark, sf_dir):
 
 def geocode_cache_fill(spark, sf_dir):
     """Fill the google cache from the addresses another provider already resolved."""
-    wh = _warehouse(spark, sf_dir, "geocode_cache_fill")
+    wh = _warehouse(spark, sf_dir, "geocode_cache_fill", {GEOCODE_CACHE, HR_ROWS})
     cache = wh.geocode_cache()
     gazetteer = cache.where(F.col("provider") != F.lit(DEFAULT_POLICY.provider)).select(
         "address", "lat", "lon").dropDuplicates(["address"])
@@ -91,7 +94,7 @@ def expectation_suites(spark, sf_dir):
 
 
 def ledger_upsert_quality(spark, sf_dir):
-    wh = _warehouse(spark, sf_dir, "ledger_upsert_quality")
+    wh = _warehouse(spark, sf_dir, "ledger_upsert_quality", {LEDGER})
     s = _src(spark, sf_dir)
     report = quality.quality_report(s.hr_rows, s.sport_rows, s.activities, s.geocode_cache)
     return jobs.replace_ledger(wh, ledger_ops.upsert_quality(wh.ledger(), report, NEW_RUN_ID, NEW_RUN_DATE),
@@ -245,19 +248,20 @@ def personal_data_export(spark, sf_dir, employee_id: str = "E00000042"):
 
 # -- ledger -------------------------------------------------------------------
 def ledger_record_run(spark, sf_dir):
-    wh = _warehouse(spark, sf_dir, "ledger_record_run")
+    wh = _warehouse(spark, sf_dir, "ledger_record_run", {LEDGER})
     s = _src(spark, sf_dir)
     run = rewards.compute_rewards(s.hr_rows, s.sport_rows, s.activities, s.geocode_cache, NEW_RUN_ID,
                                   created_at=NEW_RUN_DATE)
     report = quality.quality_report(s.hr_rows, s.sport_rows, s.activities, s.geocode_cache)
-    new_ledger, audit = ledger_ops.record_run(wh.ledger(), run, report, NEW_RUN_ID, NEW_RUN_DATE)
+    new_ledger, _ = ledger_ops.record_run(wh.ledger(), run, report, NEW_RUN_ID, NEW_RUN_DATE)
     out = jobs.replace_ledger(wh, new_ledger, note="record run")
+    audit = ledger_ops.audit_record(out.where(F.col("run_id") == F.lit(NEW_RUN_ID)))
     audit.coalesce(1).write.json(f"{wh.store.root}/audit/{NEW_RUN_ID}")
     return out
 
 
 def ledger_finalize(spark, sf_dir):
-    wh = _warehouse(spark, sf_dir, "ledger_finalize")
+    wh = _warehouse(spark, sf_dir, "ledger_finalize", {LEDGER, REWARDS})
     return jobs.replace_ledger(wh, ledger_ops.finalize_runs(wh.ledger(), wh.rewards()), note="finalize")
 
 
@@ -267,7 +271,7 @@ def stalled_runs(spark, sf_dir):
 
 
 def ledger_retention(spark, sf_dir):
-    wh = _warehouse(spark, sf_dir, "ledger_retention")
+    wh = _warehouse(spark, sf_dir, "ledger_retention", {LEDGER})
     kept = jobs.replace_ledger(wh, ledger_ops.retain_runs(wh.ledger()), note="retention")
     return kept.select("run_id", "run_date", "pipeline_version", "status", "dq_score")
 
@@ -383,7 +387,7 @@ def row_fingerprint(spark, sf_dir):
 
 
 def run_snapshot_write(spark, sf_dir):
-    wh = _warehouse(spark, sf_dir, "run_snapshot_write")
+    wh = _warehouse(spark, sf_dir, "run_snapshot_write", {REWARDS})
     s = _src(spark, sf_dir)
     run = rewards.compute_rewards(s.hr_rows, s.sport_rows, s.activities, s.geocode_cache, NEW_RUN_ID,
                                   created_at=NEW_RUN_DATE)
@@ -399,8 +403,9 @@ def gated_run(spark, sf_dir):
 
 
 def reset_results(spark, sf_dir):
-    return jobs.reset_results(_warehouse(spark, sf_dir, "reset_results"))
+    return jobs.reset_results(_warehouse(spark, sf_dir, "reset_results", {LEDGER, REWARDS}))
 
 
 def cascade_erase(spark, sf_dir):
-    return jobs.cascade_erase_job(_warehouse(spark, sf_dir, "cascade_erase"))
+    return jobs.cascade_erase_job(_warehouse(spark, sf_dir, "cascade_erase",
+                                                 {HR_ROWS, SPORT_ROWS, ACTIVITY_FEED, REWARDS}))

@@ -70,16 +70,27 @@ class Warehouse:
         return self.store.read(QUARANTINE, QUARANTINE_SCHEMA)
 
 
-def seed_warehouse(spark: SparkSession, sources_dir: str, root: str) -> Warehouse:
-    """Copy the source tables into a fresh store: raw inputs, the cache, rewards by run, the ledger.
+# Every table a warehouse can be seeded with from a folder of source tables.
+SEEDED_TABLES = frozenset({HR_ROWS, SPORT_ROWS, ACTIVITY_FEED, LEDGER, GEOCODE_CACHE, REWARDS})
 
-    Rewards are written in one partitioned job, one slice per run.
+
+def seed_warehouse(spark: SparkSession, sources_dir: str, root: str,
+                   tables: frozenset[str] | set[str] = SEEDED_TABLES) -> Warehouse:
+    """Copy source tables into a fresh store: raw inputs, the cache, rewards by run, the ledger.
+
+    Only the named tables are copied, so a job that touches the ledger alone
+    does not rewrite the activity feed. Rewards are written in one
+    partitioned job, one slice per run.
     """
     src = Sources(spark, sources_dir)
     wh = Warehouse(spark, root)
-    wh.store.replace_tables({HR_ROWS: src.hr_rows, SPORT_ROWS: src.sport_rows,
-                             ACTIVITY_FEED: src.activities, LEDGER: src.run_ledger},
-                            note="seed sources")
-    wh.store.replace_slices(GEOCODE_CACHE, {"seed": src.geocode_cache}, note="seed cache")
-    wh.store.replace_slices_by(REWARDS, src.reward_history, "run_id", note="seed rewards")
+    whole = {HR_ROWS: lambda: src.hr_rows, SPORT_ROWS: lambda: src.sport_rows,
+             ACTIVITY_FEED: lambda: src.activities, LEDGER: lambda: src.run_ledger}
+    frames = {name: read() for name, read in whole.items() if name in tables}
+    if frames:
+        wh.store.replace_tables(frames, note="seed sources")
+    if GEOCODE_CACHE in tables:
+        wh.store.replace_slices(GEOCODE_CACHE, {"seed": src.geocode_cache}, note="seed cache")
+    if REWARDS in tables:
+        wh.store.replace_slices_by(REWARDS, src.reward_history, "run_id", note="seed rewards")
     return wh
