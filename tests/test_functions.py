@@ -37,7 +37,7 @@ def test_completed_years_leap_day(spark):
     assert _one(spark, completed_years("d", dt.date(2026, 3, 1)), rows, "d date")[0] == 26
 
 
-def test_haversine_reference_points(spark):
+def test_haversine_known_points(spark):
     rows = [(43.5657, 3.9001), (43.6108, 3.8767), (None, 3.0), (44.0, None)]
     got = _one(spark, haversine_km("lat", "lon", 43.5657, 3.9001), rows, "lat double, lon double")
     assert got[0] == 0.0 and got[2] is None and got[3] is None

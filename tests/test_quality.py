@@ -1,4 +1,4 @@
-"""Weighted checks, score and gate on the reference scenarios, with frames built here."""
+"""Weighted checks, score and gate on known scenarios, with frames built here."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Reward rules on the reference fixture rows and on odd inputs."""
+"""Reward rules on known fixture rows and on odd inputs."""
 
 from decimal import Decimal
 
