@@ -39,7 +39,7 @@ class BundleExistsError(RuntimeError):
     """A report bundle with the same name already exists."""
 
 
-def _quality_rows(ledger: DataFrame, run_id: str) -> DataFrame:
+def quality_sheet(ledger: DataFrame, run_id: str) -> DataFrame:
     """The run's stored checks as (name, value, status, weight, detail) rows, in check order."""
     d = F.from_json("details_json", ledger_ops.DETAILS_SCHEMA)
     return (ledger.where(F.col("run_id") == F.lit(run_id)).select(d.alias("d"))
@@ -47,6 +47,18 @@ def _quality_rows(ledger: DataFrame, run_id: str) -> DataFrame:
                 "array<struct<name:string,value:bigint,status:string,weight:int,detail:string>>")))))
 
 
+def report_kpi_summary(employee_report: DataFrame, run_ledger: DataFrame, run_id: str,
+                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The eleven-row summary of a run's employee report, with its stored quality figures.
+
+    Only employees with a reward in the run count; the run's quality row is
+    the one small record read on the driver.
+    """
+    quality = ledger_ops.fetch_quality(run_ledger, [run_id]).first()
+    return kpis.kpi_summary(employee_report.where(F.col("row_hash").isNotNull()), quality["score"],
+                            quality["ge_passed"], quality["ge_total"], run_id, policy)
+
+
 def report_bundle(spark: SparkSession, out_root: str, run_id: str, hr_rows, sport_rows, activities,
                   geocode_cache, reward_history, run_ledger, policy: Policy = DEFAULT_POLICY,
                   stamp: dt.datetime | None = None) -> str:
@@ -69,16 +81,14 @@ def report_bundle(spark: SparkSession, out_root: str, run_id: str, hr_rows, spor
         t1 = reports.employee_report(hr_rows, sport_rows, geocode_cache, reward_history, run_id, policy)
         t1.write.parquet(f"{base}/employee_report")
         t1 = spark.read.parquet(f"{base}/employee_report")
-        quality = ledger_ops.fetch_quality(run_ledger, [run_id]).first()
         datasets = {
             "bonus_report": reports.bonus_report(t1),
             "wellness_report": reports.wellness_report(t1),
             "geo_alert_report": t1.where(F.col("geo_status") == F.lit("ALERTE")).select(
                 *reports.GEO_ALERT_COLUMNS).orderBy("employee_id"),
-            "kpi_summary": kpis.kpi_summary(t1.where(F.col("row_hash").isNotNull()), quality["score"],
-                                            quality["ge_passed"], quality["ge_total"], run_id, policy),
+            "kpi_summary": report_kpi_summary(t1, run_ledger, run_id, policy),
             "activity_feed": reports.activity_feed(activities),
-            "quality_sheet": _quality_rows(run_ledger, run_id),
+            "quality_sheet": quality_sheet(run_ledger, run_id),
             "run_history": reports.run_history(reward_history, hr_rows),
         }
         for name, df in datasets.items():
@@ -165,3 +175,37 @@ def notification_outbox(spark: SparkSession, out_root: str, run_id: str, reward_
     store = TableStore(spark, out_root)
     store.replace_slices("outbox", {run_id: rows}, note=f"outbox of run {run_id}")
     return store.read("outbox", rows.schema, [run_id])
+
+
+# DuckDB reference SQL for the latest stored run's KPI summary and quality sheet.
+_LATEST_QUALITY_SQL = f"""SELECT CAST(coalesce(q.score, 0) AS INTEGER) AS score,
+       CAST(coalesce(q.ge_passed, 0) AS INTEGER) AS ge_passed, CAST(coalesce(q.ge_total, 0) AS INTEGER) AS ge_total
+FROM (SELECT {reports.LATEST_RUN_SQL} AS run_id) x LEFT JOIN ({ledger_ops.LEDGER_FETCH_QUALITY_SQL}) q USING (run_id)"""
+
+KPI_SUMMARY_SQL = f"""WITH t1 AS ({reports.EMPLOYEE_REPORT_SQL}),
+a AS (SELECT count(*) AS n, count_if(eligible_prime) AS n_prime, count_if(geo_alert_prime) AS n_alert,
+             count_if(eligible_wellness) AS n_well, count_if(eligible_prime AND eligible_wellness) AS n_both,
+             CAST(coalesce(sum(prime_amount), 0) AS DECIMAL(20,2)) AS cost
+      FROM t1 WHERE row_hash IS NOT NULL),
+m AS (SELECT *, CASE WHEN n_prime = 0 THEN CAST(0 AS DECIMAL(20,2))
+                     ELSE CAST((CAST(cost * 100 AS HUGEINT) * 2 + n_prime) // (2 * n_prime) AS DECIMAL(20,0)) / 100
+                END AS mean FROM a),
+q AS ({_LATEST_QUALITY_SQL})
+SELECT 1 AS ordinal, 'Total salariés' AS "Indicateur", CAST(n AS VARCHAR) AS "Valeur", 'personnes' AS "Unité" FROM m
+UNION ALL SELECT 2, 'Éligibles prime 5 %', CAST(n_prime AS VARCHAR), 'personnes' FROM m
+UNION ALL SELECT 3, 'dont alertes géo exclues', CAST(n_alert AS VARCHAR), 'personnes' FROM m
+UNION ALL SELECT 4, 'Éligibles bien-être', CAST(n_well AS VARCHAR), 'personnes' FROM m
+UNION ALL SELECT 5, 'Éligibles DEUX avantages', CAST(n_both AS VARCHAR), 'personnes' FROM m
+UNION ALL SELECT 6, 'Coût total primes/an', CAST(cost AS VARCHAR), 'EUR' FROM m
+UNION ALL SELECT 7, 'Prime moyenne/bénéf.', CAST(CAST(mean AS DECIMAL(20,2)) AS VARCHAR), 'EUR' FROM m
+UNION ALL SELECT 8, 'Score Data Quality', CAST(score AS VARCHAR), '/100' FROM q
+UNION ALL SELECT 9, 'GE expectations passées', ge_passed || '/' || ge_total, 'checks' FROM q
+UNION ALL SELECT 10, 'Version pipeline', '3.1.0', ''
+UNION ALL SELECT 11, 'Run ID', {reports.LATEST_RUN_SQL}, ''"""
+
+QUALITY_SHEET_SQL = f"""WITH d AS (
+  SELECT CASE WHEN json_valid(details_json) THEN details_json END AS j FROM run_ledger WHERE run_id = {reports.LATEST_RUN_SQL}),
+c AS (SELECT unnest(from_json(json_extract(j, '$.checks'),
+        '[{{"name": "VARCHAR", "value": "BIGINT", "status": "VARCHAR", "weight": "INTEGER", "detail": "VARCHAR"}}]')) AS c
+      FROM d)
+SELECT c.name AS name, c.value AS value, c.status AS status, c.weight AS weight, c.detail AS detail FROM c"""

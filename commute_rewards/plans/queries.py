@@ -333,6 +333,21 @@ def report_bundle(spark, sf_dir):
     return spark.createDataFrame(rows, "ordinal int, dataset string, n_rows bigint")
 
 
+def kpi_summary(spark, sf_dir):
+    """The eleven-row KPI summary of the latest stored run, as its report bundle holds it."""
+    s = _src(spark, sf_dir)
+    run_id = latest_run_id(s.reward_history)
+    report = reports.employee_report(s.hr_rows, s.sport_rows, s.geocode_cache, s.reward_history, run_id,
+                                     sort=False)
+    return publish.report_kpi_summary(report, s.run_ledger, run_id)
+
+
+def quality_sheet(spark, sf_dir):
+    """The seven stored checks of the latest run's quality report, in check order."""
+    s = _src(spark, sf_dir)
+    return publish.quality_sheet(s.run_ledger, latest_run_id(s.reward_history))
+
+
 # -- messages -----------------------------------------------------------------
 def format_duration(spark, sf_dir):
     return messages.format_duration(_src(spark, sf_dir).activities)
