@@ -225,6 +225,10 @@ COMPUTE_REWARDS_SQL = f"""WITH {REWARD_INPUTS_CTE}, {rules_sql()}
 SELECT employee_id, nb_activities, eligible_prime, prime_amount, eligible_wellness, wellness_days,
        reward_category, geo_alert_prime, row_hash, '3.1.0' AS pipeline_version FROM rewards"""
 
+# The same rows stamped as run 20260601020000, created at 2026-06-01 02:00.
+COMPUTE_REWARDS_RUN_SQL = f"""SELECT '20260601020000' AS run_id, *,
+       TIMESTAMP '2026-06-01 02:00:00' AS created_at FROM ({COMPUTE_REWARDS_SQL})"""
+
 CURRENT_KPI_BY_BU_SQL = f"""WITH {REWARD_INPUTS_CTE}, {rules_sql()}
 SELECT business_unit, CAST(count(*) AS BIGINT) AS n_employees,
        CAST(count_if(eligible_prime) AS BIGINT) AS n_eligible_prime,
