@@ -48,15 +48,19 @@ def first_sport_per_employee(sport_rows: DataFrame, policy: Policy = DEFAULT_POL
 
 
 def employees_with_sport(hr_rows: DataFrame, sport_rows: DataFrame,
-                         policy: Policy = DEFAULT_POLICY, employees: DataFrame | None = None) -> DataFrame:
-    """Every employee with the sport they declared first, or NULL."""
+                         policy: Policy = DEFAULT_POLICY, employees: DataFrame | None = None,
+                         extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every employee with the sport they declared first, or NULL.
+
+    ``extra`` names further columns of ``employees`` to carry through.
+    """
     emp = (kept_employees(hr_rows, "gross_salary", "transport_mode", "business_unit")
            if employees is None else employees).select(
         "employee_id", rounded_salary("gross_salary").alias("gross_salary"),
-        "transport_mode", "business_unit")
+        "transport_mode", "business_unit", *extra)
     sports = first_sport_per_employee(sport_rows, policy)
     return emp.join(sports, "employee_id", "left").select(
-        "employee_id", "gross_salary", "transport_mode", "business_unit", "declared_sport")
+        "employee_id", "gross_salary", "transport_mode", "business_unit", "declared_sport", *extra)
 
 
 # DuckDB reference SQL over the source tables registered as views.

@@ -69,16 +69,26 @@ def commute_status(transport_mode="transport_mode", distance_km="distance_km",
     return status, reason
 
 
+def commute_checks(employees: DataFrame, geocode_cache: DataFrame,
+                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The employees with ``distance_km``, ``geo_status`` and ``geo_reason`` added.
+
+    Every input column is kept, so a caller that needs salary or unit beside
+    the status gets them from the same rows instead of joining back by ID.
+    """
+    looked = geocode_lookup(employees, geocode_cache, policy)
+    with_dist = looked.withColumn("distance_km", office_distance_km("lat", "lon", policy))
+    status, reason = commute_status("transport_mode", "distance_km", policy)
+    return with_dist.select(*employees.columns, "distance_km", status.alias("geo_status"),
+                            reason.alias("geo_reason"))
+
+
 def validate_commutes(hr_rows: DataFrame, geocode_cache: DataFrame,
                       policy: Policy = DEFAULT_POLICY, employees: DataFrame | None = None) -> DataFrame:
     """Distance, status and reason for every employee, passive modes included."""
     emp = kept_employees(hr_rows, "transport_mode", "address") if employees is None else employees
-    looked = geocode_lookup(emp.select("employee_id", "transport_mode", "address"),
-                            geocode_cache, policy)
-    with_dist = looked.withColumn("distance_km", office_distance_km("lat", "lon", policy))
-    status, reason = commute_status("transport_mode", "distance_km", policy)
-    return with_dist.select("employee_id", "transport_mode", "distance_km",
-                            status.alias("geo_status"), reason.alias("geo_reason"))
+    return commute_checks(emp.select("employee_id", "transport_mode", "address"), geocode_cache, policy).select(
+        "employee_id", "transport_mode", "distance_km", "geo_status", "geo_reason")
 
 
 def haversine_distances(geocode_cache: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

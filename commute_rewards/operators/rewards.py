@@ -10,7 +10,7 @@ from commute_rewards.functions import salary_token, text_token
 from commute_rewards.operators.employees import (
     EMPLOYEES_WITH_SPORT_CTE, REWARD_COLUMNS as HR_REWARD_COLUMNS, employees_with_sport, kept_employees,
 )
-from commute_rewards.operators.geo import VALIDATE_COMMUTES_BODY, validate_commutes
+from commute_rewards.operators.geo import VALIDATE_COMMUTES_BODY, commute_checks
 from commute_rewards.policy import (
     CATEGORY_BONUS_ONLY, CATEGORY_BOTH, CATEGORY_NONE, CATEGORY_WELLNESS_ONLY, DEFAULT_POLICY,
     STATUS_ALERT, STATUS_NOT_CHECKED, STATUS_OK, Policy,
@@ -44,11 +44,10 @@ def reward_inputs(hr_rows: DataFrame, sport_rows: DataFrame, activities: DataFra
     Activities are counted before the join, so only one row per employee meets
     the employee table.
     """
-    emp = kept_employees(hr_rows, *HR_REWARD_COLUMNS)
-    base = employees_with_sport(hr_rows, sport_rows, policy, employees=emp)
-    geo = validate_commutes(hr_rows, geocode_cache, policy, employees=emp).select("employee_id", "geo_status")
+    emp = commute_checks(kept_employees(hr_rows, *HR_REWARD_COLUMNS), geocode_cache, policy)
+    base = employees_with_sport(hr_rows, sport_rows, policy, employees=emp, extra=("geo_status",))
     counts = activity_counts(activities)
-    return (base.join(geo, "employee_id", "left").join(counts, "employee_id", "left")
+    return (base.join(counts, "employee_id", "left")
             .select("employee_id", "gross_salary", "transport_mode", "declared_sport", "geo_status",
                     F.coalesce(F.col("nb_activities"), F.lit(0)).cast("int").alias("nb_activities"),
                     "business_unit"))
