@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from commute_rewards.functions import completed_years, parse_typed_date, pseudo_id, rounded_salary
 from commute_rewards.operators.employees import KEPT_EMPLOYEES_SQL, kept_employees
-from commute_rewards.operators.geo import VALIDATE_COMMUTES_CTE, validate_commutes
+from commute_rewards.operators.geo import VALIDATE_COMMUTES_CTE, commute_checks
 from commute_rewards.operators.ingest import duck_date_sql
 from commute_rewards.policy import DEFAULT_POLICY, Policy
 
@@ -26,10 +26,8 @@ def employees_pseudo(hr_rows: DataFrame, geocode_cache: DataFrame,
     """
     emp = kept_employees(hr_rows, "business_unit", "contract_type", "birth_date", "hire_date", "gross_salary",
                          "transport_mode", "address")
-    geo = validate_commutes(hr_rows, geocode_cache, policy, employees=emp).select(
-        "employee_id", "distance_km", "geo_status")
     years = lambda c: F.coalesce(completed_years(parse_typed_date(c), policy.as_of), F.lit(0))
-    return emp.join(geo, "employee_id", "left").select(
+    return commute_checks(emp, geocode_cache, policy).select(
         pseudo_id("employee_id").alias("pseudo_id"), "business_unit", "contract_type",
         years("birth_date").alias("age"), years("hire_date").alias("seniority_years"),
         rounded_salary("gross_salary").alias("gross_salary"), "transport_mode", "distance_km",

@@ -8,7 +8,7 @@ from commute_rewards.functions import completed_years, parse_typed_date, rounded
 from commute_rewards.operators.employees import (
     FIRST_SPORT_SQL, KEPT_EMPLOYEES_SQL, first_sport_per_employee, kept_employees,
 )
-from commute_rewards.operators.geo import VALIDATE_COMMUTES_CTE, validate_commutes
+from commute_rewards.operators.geo import VALIDATE_COMMUTES_CTE, commute_checks
 from commute_rewards.operators.ingest import duck_date_sql, activity_ingest
 from commute_rewards.operators.runs import latest_run_id, run_rows
 from commute_rewards.policy import DEFAULT_POLICY, STATUS_ALERT, Policy
@@ -42,7 +42,7 @@ def employee_report(hr_rows, sport_rows, geocode_cache, reward_history, run_id:
     run_id = run_id or latest_run_id(reward_history)
     emp = kept_employees(hr_rows, "last_name", "first_name", "business_unit", "contract_type", "gross_salary",
                          "birth_date", "hire_date", "transport_mode", "address")
-    geo = validate_commutes(hr_rows, geocode_cache, policy, employees=emp)
+    emp = commute_checks(emp, geocode_cache, policy)
     sports = first_sport_per_employee(sport_rows, policy)
     rewards = run_rows(reward_history, run_id).select(
         "employee_id", "nb_activities", "eligible_prime", "prime_amount", "geo_alert_prime",
@@ -54,8 +54,8 @@ def employee_report(hr_rows, sport_rows, geocode_cache, reward_history, run_id:
                       rounded_salary("gross_salary").alias("gross_salary"),
                       completed_years(parse_typed_date("birth_date"), policy.as_of).alias("age"),
                       # whole days / 365.25, half away from zero to one decimal
-                      F.round(F.datediff(as_of, hire) / F.lit(365.25), 1).alias("seniority_years"))
-           .join(geo, "employee_id", "left")
+                      F.round(F.datediff(as_of, hire) / F.lit(365.25), 1).alias("seniority_years"),
+                      "transport_mode", "distance_km", "geo_status", "geo_reason")
            .join(sports, "employee_id", "left")
            .join(rewards, "employee_id", "left")
            .select(*EMPLOYEE_REPORT_COLUMNS))
@@ -77,9 +77,7 @@ def wellness_report(report: DataFrame) -> DataFrame:
 def geo_alert_report(hr_rows, geocode_cache, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Employees whose declared active commute is implausible for their distance."""
     emp = kept_employees(hr_rows, "last_name", "first_name", "transport_mode", "address")
-    geo = validate_commutes(hr_rows, geocode_cache, policy, employees=emp)
-    return (geo.where(F.col("geo_status") == F.lit(STATUS_ALERT))
-            .join(emp.select("employee_id", "last_name", "first_name"), "employee_id")
+    return (commute_checks(emp, geocode_cache, policy).where(F.col("geo_status") == F.lit(STATUS_ALERT))
             .select(*GEO_ALERT_COLUMNS).orderBy("employee_id"))
 
 
