@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from commute_rewards.functions import blank_id, parse_typed_date
 from commute_rewards.operators.geo import VALIDATE_COMMUTES_CTE, validate_commutes
-from commute_rewards.operators.ingest import duck_date_sql, orphan_sports
+from commute_rewards.operators.ingest import duck_date_sql
 from commute_rewards.policy import DEFAULT_POLICY, STATUS_ALERT, Policy
 
 # The seven weighted checks, in report order: (ordinal, name, weight, detail).
@@ -26,78 +26,132 @@ ERROR_WEIGHT = 15
 SUITE_SCHEMA = "suite string, rule_no int, rule string, column_name string, n_failing bigint"
 
 
-def _rule_rows(suite: str, agg: DataFrame, rules) -> DataFrame:
-    """Turn one aggregate row of failure counts into one row per rule."""
-    structs = [F.struct(F.lit(suite).alias("suite"), F.lit(no).alias("rule_no"),
-                        F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
-                        F.coalesce(value, F.lit(0)).cast("long").alias("n_failing"))
-               for no, rule, column, value in rules]
-    return agg.select(F.inline(F.array(*structs)))
+def _between_fails(c, lo, hi) -> F.Column:
+    c = F.col(c) if isinstance(c, str) else c
+    return c.isNotNull() & ~c.between(lo, hi)
 
 
-def _between_fails(c: str, lo, hi) -> F.Column:
-    return F.count_if(F.col(c).isNotNull() & ~F.col(c).between(lo, hi))
+# The advisory rules: (suite, rule number, expectation, column, fact column holding its failures).
+SUITE_RULES = (
+    ("employees", 1, "expect_column_values_to_not_be_null", "employee_id", "hr_id_null"),
+    ("employees", 2, "expect_column_values_to_be_unique", "employee_id", "hr_id_dup"),
+    ("employees", 3, "expect_column_values_to_not_be_null", "gross_salary", "sal_null"),
+    ("employees", 4, "expect_column_values_to_be_between", "gross_salary", "sal_range"),
+    ("employees", 5, "expect_column_values_to_be_in_set", "transport_mode", "mode_bad"),
+    ("activities", 1, "expect_column_values_to_be_unique", "activity_id", "act_id_dup"),
+    ("activities", 2, "expect_column_values_to_not_be_null", "employee_id", "emp_null"),
+    ("activities", 3, "expect_column_values_to_not_be_null", "start_date", "start_null"),
+    ("activities", 4, "expect_column_values_to_not_be_null", "end_date", "end_null"),
+    ("activities", 5, "expect_column_values_to_not_be_null", "sport_type", "sport_null"),
+    ("activities", 6, "expect_column_values_to_be_between", "elapsed_seconds", "elapsed_bad"),
+    ("activities", 7, "expect_column_values_to_be_between", "distance_m", "dist_bad"),
+    ("sports", 1, "expect_column_values_to_be_unique", "employee_id", "sp_id_dup"),
+)
 
 
-def expectation_suites(hr_rows: DataFrame, sport_rows: DataFrame, activities: DataFrame,
-                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row per advisory rule of the employees, activities and sports suites.
+def people_facts(hr_rows: DataFrame, sport_rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row of HR and sport failure counts, from a single grouping of both tables by employee ID.
 
-    Each table is read once: it is grouped by its key (combined map-side), the
-    row rules are counted inside that grouping, and the uniqueness rule comes
-    from the group sizes.
+    HR and sport rows are tagged and unioned, then grouped by the raw ID with
+    map-side combining, so a repeated ID is pre-counted in every task and
+    orphan sport IDs fall out of the same groups as HR duplicates.
     """
     modes = list(policy.valid_transport_modes)
-    hr = (hr_rows.groupBy("employee_id").agg(
-        F.count("*").alias("n"),
-        F.count_if(F.col("gross_salary").isNull()).alias("sal_null"),
-        _between_fails("gross_salary", 1, 500000).alias("sal_range"),
-        F.count_if(F.col("transport_mode").isNotNull() & ~F.col("transport_mode").isin(*modes)).alias("mode_bad"))
-        .agg(F.sum(F.when(F.col("employee_id").isNull(), F.col("n"))).alias("id_null"),
-             F.sum(F.when(F.col("employee_id").isNotNull() & (F.col("n") > 1), F.col("n"))).alias("id_dup"),
-             F.sum("sal_null").alias("sal_null"), F.sum("sal_range").alias("sal_range"),
-             F.sum("mode_bad").alias("mode_bad")))
-    employees = _rule_rows("employees", hr, [
-        (1, "expect_column_values_to_not_be_null", "employee_id", F.col("id_null")),
-        (2, "expect_column_values_to_be_unique", "employee_id", F.col("id_dup")),
-        (3, "expect_column_values_to_not_be_null", "gross_salary", F.col("sal_null")),
-        (4, "expect_column_values_to_be_between", "gross_salary", F.col("sal_range")),
-        (5, "expect_column_values_to_be_in_set", "transport_mode", F.col("mode_bad")),
-    ])
-    act = (activities.groupBy("activity_id").agg(
+    hr = hr_rows.select("employee_id", "gross_salary", "transport_mode", "hire_date", F.lit(True).alias("_hr"))
+    sp = sport_rows.select("employee_id", F.lit(False).alias("_hr"))
+    is_hr = F.col("_hr")
+    salary, mode = F.col("gross_salary"), F.col("transport_mode")
+    groups = hr.unionByName(sp, allowMissingColumns=True).groupBy("employee_id").agg(
+        F.count_if(is_hr).alias("n_hr"),
+        F.count_if(~is_hr).alias("n_sp"),
+        F.count_if(is_hr & salary.isNull()).alias("sal_null"),
+        F.count_if(is_hr & _between_fails(salary, 1, 500000)).alias("sal_range"),
+        F.count_if(is_hr & mode.isNotNull() & ~mode.isin(*modes)).alias("mode_bad"),
+        F.count_if(is_hr & (salary.isNull() | (salary <= 0))).alias("sal_invalid"),
+        F.count_if(is_hr & ~F.coalesce(mode.isin(*modes), F.lit(False))).alias("mode_unknown"),
+        F.count_if(is_hr & (parse_typed_date("hire_date") > F.lit(policy.as_of))).alias("hire_future"))
+    has_id, blank = F.col("employee_id").isNotNull(), blank_id("employee_id")
+    in_hr, n_hr, n_sp = F.col("n_hr") > 0, F.col("n_hr"), F.col("n_sp")
+    return groups.agg(
+        F.sum(F.when(~has_id, n_hr)).alias("hr_id_null"),
+        F.sum(F.when(has_id & (n_hr > 1), n_hr)).alias("hr_id_dup"),
+        *[F.sum(c).alias(c) for c in ("sal_null", "sal_range", "mode_bad")],
+        F.sum(F.when(has_id & (n_sp > 1), n_sp)).alias("sp_id_dup"),
+        # Rows beyond the first of each ID, all blank IDs counting as one ID.
+        (F.coalesce(F.sum(n_hr), F.lit(0)) - F.count_if(in_hr & ~blank)
+         - F.coalesce(F.max(F.when(in_hr & blank, 1)), F.lit(0))).alias("v1"),
+        F.count_if(has_id & (n_sp > 0) & ~in_hr).alias("v2"),
+        F.sum("sal_invalid").alias("v3"), F.sum("mode_unknown").alias("v4"), F.sum("hire_future").alias("v5"))
+
+
+def activity_facts(activities: DataFrame) -> DataFrame:
+    """One row of activity failure counts, from a single grouping by activity ID."""
+    groups = activities.groupBy("activity_id").agg(
         F.count("*").alias("n"),
         F.count_if(F.col("employee_id").isNull()).alias("emp_null"),
         F.count_if(F.col("start_date").isNull()).alias("start_null"),
         F.count_if(F.col("end_date").isNull()).alias("end_null"),
         F.count_if(F.col("sport_type").isNull()).alias("sport_null"),
-        _between_fails("elapsed_seconds", 0, 86400).alias("elapsed_bad"),
-        _between_fails("distance_m", 0, 200000).alias("dist_bad"))
-        .agg(F.sum(F.when(F.col("activity_id").isNotNull() & (F.col("n") > 1), F.col("n"))).alias("id_dup"),
-             *[F.sum(c).alias(c) for c in ("emp_null", "start_null", "end_null", "sport_null",
-                                             "elapsed_bad", "dist_bad")]))
-    acts = _rule_rows("activities", act, [
-        (1, "expect_column_values_to_be_unique", "activity_id", F.col("id_dup")),
-        (2, "expect_column_values_to_not_be_null", "employee_id", F.col("emp_null")),
-        (3, "expect_column_values_to_not_be_null", "start_date", F.col("start_null")),
-        (4, "expect_column_values_to_not_be_null", "end_date", F.col("end_null")),
-        (5, "expect_column_values_to_not_be_null", "sport_type", F.col("sport_null")),
-        (6, "expect_column_values_to_be_between", "elapsed_seconds", F.col("elapsed_bad")),
-        (7, "expect_column_values_to_be_between", "distance_m", F.col("dist_bad")),
-    ])
-    sp = (sport_rows.groupBy("employee_id").agg(F.count("*").alias("n"))
-          .agg(F.sum(F.when(F.col("employee_id").isNotNull() & (F.col("n") > 1), F.col("n"))).alias("id_dup")))
-    sports = _rule_rows("sports", sp, [
-        (1, "expect_column_values_to_be_unique", "employee_id", F.col("id_dup")),
-    ])
-    return (employees.unionByName(acts).unionByName(sports)
-            .withColumn("success", F.col("n_failing") == 0)
-            .select("suite", "rule_no", "rule", "column_name", "success", "n_failing"))
+        F.count_if(_between_fails("elapsed_seconds", 0, 86400)).alias("elapsed_bad"),
+        F.count_if(_between_fails("distance_m", 0, 200000)).alias("dist_bad"),
+        F.count_if(F.col("distance_m") < 0).alias("dist_negative"))
+    return groups.agg(
+        F.sum(F.when(F.col("activity_id").isNotNull() & (F.col("n") > 1), F.col("n"))).alias("act_id_dup"),
+        *[F.sum(c).alias(c) for c in ("emp_null", "start_null", "end_null", "sport_null",
+                                      "elapsed_bad", "dist_bad")],
+        F.sum("dist_negative").alias("v6"))
+
+
+def _facts(hr_rows, sport_rows, activities, geocode_cache, policy, commutes, with_alerts=True) -> DataFrame:
+    """The one-row facts of every check and rule, the three one-row aggregates side by side."""
+    facts = people_facts(hr_rows, sport_rows, policy).crossJoin(activity_facts(activities))
+    if with_alerts:
+        geo = validate_commutes(hr_rows, geocode_cache, policy) if commutes is None else commutes
+        facts = facts.crossJoin(geo.agg(F.count_if(F.col("geo_status") == F.lit(STATUS_ALERT)).alias("v7")))
+    return facts
+
+
+def _count(c: str) -> F.Column:
+    return F.coalesce(F.col(c), F.lit(0)).cast("long")
+
+
+def _suite_struct(suite, no, rule, column, fact) -> F.Column:
+    return F.struct(F.lit(suite).alias("suite"), F.lit(no).alias("rule_no"), F.lit(rule).alias("rule"),
+                    F.lit(column).alias("column_name"), _count(fact).alias("n_failing"))
 
 
-def _check_rows(values: DataFrame, ordinals) -> DataFrame:
-    structs = [F.struct(F.lit(o).alias("ordinal"), F.coalesce(F.col(f"v{o}"), F.lit(0)).cast("long")
-                        .alias("value")) for o in ordinals]
-    return values.select(F.inline(F.array(*structs)))
+def _check_struct(ordinal, name, weight, detail, with_success=False) -> F.Column:
+    """A check row; with ``with_success`` it also carries the NULL ``success`` of a rule row."""
+    value = _count(f"v{ordinal}")
+    status = (F.when(value == 0, F.lit("OK"))
+              .when(F.lit(weight >= ERROR_WEIGHT), F.lit("ERREUR")).otherwise(F.lit("WARNING")))
+    fields = [F.lit(ordinal).cast("int").alias("ordinal"), F.lit(name).alias("name"), value.alias("value"),
+              status.alias("status"), F.lit(weight).cast("int").alias("weight"),
+              F.lit(detail).cast("string").alias("detail")]
+    if with_success:
+        fields.append(F.lit(None).cast("boolean").alias("success"))
+    return F.struct(*fields)
+
+
+def _rule_part_struct(fact: str) -> F.Column:
+    """A rule row shaped like a check row: only ``success`` is set."""
+    return F.struct(*[F.lit(None).cast(t).alias(n) for n, t in (
+        ("ordinal", "int"), ("name", "string"), ("value", "long"), ("status", "string"), ("weight", "int"),
+        ("detail", "string"))], (_count(fact) == 0).alias("success"))
+
+
+def expectation_suites(hr_rows: DataFrame, sport_rows: DataFrame, activities: DataFrame,
+                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row per advisory rule of the employees, activities and sports suites.
+
+    HR and sport rows are grouped once together by employee ID and activities
+    once by activity ID; the row rules are counted inside those groupings and
+    the uniqueness rules come from the group sizes.
+    """
+    facts = _facts(hr_rows, sport_rows, activities, None, policy, None, with_alerts=False)
+    return (facts.select(F.inline(F.array(*[_suite_struct(*r) for r in SUITE_RULES])))
+            .withColumn("success", F.col("n_failing") == 0)
+            .select("suite", "rule_no", "rule", "column_name", "success", "n_failing"))
 
 
 def quality_checks(hr_rows: DataFrame, sport_rows: DataFrame, activities: DataFrame,
@@ -105,33 +159,14 @@ def quality_checks(hr_rows: DataFrame, sport_rows: DataFrame, activities: DataFr
                    commutes: DataFrame | None = None) -> DataFrame:
     """The seven weighted business checks, in their fixed order.
 
-    The four HR checks share one aggregate over the HR rows.
+    They reduce the same groupings as the expectation suites: duplicates are
+    rows beyond the first of each ID (blank IDs as one), orphans are distinct
+    sport IDs with no HR row.
     """
-    gid = F.when(~blank_id("employee_id"), F.col("employee_id"))
-    hire = parse_typed_date("hire_date")
-    hr = hr_rows.agg(
-        (F.count("*") - F.count_distinct(F.struct(gid))).alias("v1"),
-        F.count_if(F.col("gross_salary").isNull() | (F.col("gross_salary") <= 0)).alias("v3"),
-        F.count_if(~F.coalesce(F.col("transport_mode").isin(*policy.valid_transport_modes),
-                               F.lit(False))).alias("v4"),
-        F.count_if(hire > F.lit(policy.as_of)).alias("v5"))
-    orphans = orphan_sports(sport_rows, hr_rows).agg(F.count("*").alias("v2"))
-    negative = activities.agg(F.count_if(F.col("distance_m") < 0).alias("v6"))
-    geo = validate_commutes(hr_rows, geocode_cache, policy) if commutes is None else commutes
-    alerts = geo.agg(F.count_if(F.col("geo_status") == F.lit(STATUS_ALERT)).alias("v7"))
-    values = (_check_rows(hr, (1, 3, 4, 5)).unionByName(_check_rows(orphans, (2,)))
-              .unionByName(_check_rows(negative, (6,))).unionByName(_check_rows(alerts, (7,))))
-    name = F.element_at(F.create_map(*[x for o, n, _, _ in CHECKS for x in (F.lit(o), F.lit(n))]),
-                        F.col("ordinal"))
-    weight = F.element_at(F.create_map(*[x for o, _, w, _ in CHECKS for x in (F.lit(o), F.lit(w))]),
-                          F.col("ordinal"))
-    detail = F.element_at(F.create_map(*[x for o, _, _, d in CHECKS if d
-                                         for x in (F.lit(o), F.lit(d))]), F.col("ordinal"))
-    status = (F.when(F.col("value") == 0, F.lit("OK"))
-              .when(weight >= ERROR_WEIGHT, F.lit("ERREUR")).otherwise(F.lit("WARNING")))
-    return values.select(F.col("ordinal").cast("int").alias("ordinal"), name.alias("name"), "value",
-                         status.alias("status"), weight.cast("int").alias("weight"),
-                         detail.alias("detail"))
+    facts = _facts(hr_rows, sport_rows, activities, geocode_cache, policy, commutes)
+    return facts.select(F.inline(F.array(*[_check_struct(*c) for c in CHECKS]))).select(
+        F.col("ordinal").cast("int").alias("ordinal"), "name", "value", "status",
+        F.col("weight").cast("int").alias("weight"), "detail")
 
 
 def score_report(checks: DataFrame, suites: DataFrame | None,
@@ -150,6 +185,11 @@ def score_report(checks: DataFrame, suites: DataFrame | None,
             ("ordinal", "int"), ("name", "string"), ("value", "long"), ("status", "string"),
             ("weight", "int"), ("detail", "string"))], F.col("success"))
         parts = c.unionByName(s)
+    return _score(parts, policy)
+
+
+def _score(parts: DataFrame, policy: Policy) -> DataFrame:
+    """Reduce check rows (``ordinal`` set) and rule rows (``success`` set) to the one-row report."""
     failed = F.col("value") > 0
     rows = F.array_sort(F.collect_list(F.when(F.col("ordinal").isNotNull(), F.struct(
         "ordinal", "name", "value", "status", "weight", "detail"))))
@@ -178,9 +218,14 @@ def score_report(checks: DataFrame, suites: DataFrame | None,
 
 def quality_report(hr_rows, sport_rows, activities, geocode_cache,
                    policy: Policy = DEFAULT_POLICY, commutes: DataFrame | None = None) -> DataFrame:
-    checks = quality_checks(hr_rows, sport_rows, activities, geocode_cache, policy, commutes)
-    suites = expectation_suites(hr_rows, sport_rows, activities, policy)
-    return score_report(checks, suites, policy)
+    """Score, verdict, checks and suite summary, with each table grouped once.
+
+    Check rows and rule rows are generated from one row of facts by a single
+    ``inline``, so no aggregate is computed twice.
+    """
+    facts = _facts(hr_rows, sport_rows, activities, geocode_cache, policy, commutes)
+    parts = [_check_struct(*c, with_success=True) for c in CHECKS] + [_rule_part_struct(r[4]) for r in SUITE_RULES]
+    return _score(facts.select(F.inline(F.array(*parts))), policy)
 
 
 # DuckDB reference SQL.
