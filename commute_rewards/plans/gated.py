@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, functions as F
 
 
 from commute_rewards.operators import ledger as ledger_ops
-from commute_rewards.operators.geo import validate_commutes
 from commute_rewards.operators.quality import quality_report
 from commute_rewards.operators.rewards import compute_rewards
 from commute_rewards.plans import jobs, publish
-from commute_rewards.plans.warehouse import EMPLOYEES, Warehouse
+from commute_rewards.plans.warehouse import Warehouse
 from commute_rewards.policy import DEFAULT_POLICY, Policy
 
 RUN_SUMMARY_SCHEMA = ("run_id string, status string, dq_score int, blocking boolean, n_employees bigint, "
@@ -21,28 +20,6 @@ RUN_SUMMARY_SCHEMA = ("run_id string, status string, dq_score int, blocking bool
                       "bundle string, n_messages bigint, duration_seconds double")
 
 
-def keyed_update(table: DataFrame, updates: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Set some columns by key; rows without a match keep their values.
-
-    A matched NULL wins over the old value, which ``coalesce`` would not allow.
-    """
-    upd = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_hit"))
-    j = table.join(upd, key, "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    return j.select(*[F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns
-                      else F.col(c) for c in table.columns])
-
-
-def store_commute_checks(wh: Warehouse, commutes: DataFrame) -> int:
-    """Write distance, status and reason onto the stored employees by ID."""
-    employees = wh.employees()
-    for c, kind in (("distance_km", "double"), ("geo_status", "string"), ("geo_reason", "string")):
-        if c not in employees.columns:
-            employees = employees.withColumn(c, F.lit(None).cast(kind))
-    updated = keyed_update(employees, commutes, "employee_id", ["distance_km", "geo_status", "geo_reason"])
-    return wh.store.replace_tables({EMPLOYEES: updated}, note="commute checks")
-
-
 def gated_run(wh: Warehouse, run_id: str, out_root: str, policy: Policy = DEFAULT_POLICY,
               run_date: dt.datetime | None = None) -> DataFrame:
     """Run the job end to end on the warehouse's current inputs.
@@ -62,17 +39,11 @@ def gated_run(wh: Warehouse, run_id: str, out_root: str, policy: Policy = DEFAUL
     jobs.sports_ingest_job(wh, sports, policy)
     jobs.activity_ingest_job(wh, feed)
 
-    commutes = validate_commutes(hr, cache, policy)
-    store_commute_checks(wh, commutes)
-    stored_commutes = wh.employees().select("employee_id", "transport_mode", "distance_km",
-                                            "geo_status", "geo_reason")
+    stored_commutes, _ = jobs.validate_commutes_job(wh, hr, cache, policy)
 
-    report = quality_report(hr, sports, feed, cache, policy, commutes=stored_commutes)
-    verdict = report.select("score", "blocking", "details_json").first()
-    report_row = spark.createDataFrame([(verdict["score"], verdict["details_json"])],
-                                       "score int, details_json string")
-    jobs.replace_ledger(wh, ledger_ops.upsert_quality(wh.ledger(), report_row, run_id, run_date, policy),
-                        note=f"quality of run {run_id}")
+    report = jobs.record_quality(wh, quality_report(hr, sports, feed, cache, policy, commutes=stored_commutes),
+                                 run_id, run_date, policy)
+    verdict = report.select("score", "blocking").first()
     if verdict["blocking"]:
         return spark.createDataFrame(
             [(run_id, ledger_ops.STATUS_DQ_CHECKED, verdict["score"], True, None, None, None, None, None,
@@ -97,4 +68,4 @@ def gated_run(wh: Warehouse, run_id: str, out_root: str, policy: Policy = DEFAUL
           float(duration))], RUN_SUMMARY_SCHEMA)
 
 
-__all__ = ["gated_run", "keyed_update", "store_commute_checks"]
+__all__ = ["gated_run"]

@@ -13,15 +13,16 @@ from commute_rewards import schemas
 from commute_rewards.operators import erasure, ledger as ledger_ops
 from commute_rewards.operators.common import first_row_per_key
 from commute_rewards.operators.employees import SOURCE_ORDER
-from commute_rewards.operators.geo import geocode_cache_misses
+from commute_rewards.operators.geo import geocode_cache_misses, validate_commutes
 from commute_rewards.operators.ingest import (
     HR_HEADERS, SPORT_HEADERS, check_columns, clean_employees, clean_sports, first_arrival,
     split_activities, storage_violations,
 )
 from commute_rewards.plans.warehouse import (
-    ACTIVITIES, EMPLOYEES, GEOCODE_CACHE, LEDGER, QUARANTINE, REWARDS, SPORTS, Warehouse,
+    ACTIVITIES, COMMUTE_CHECKS, EMPLOYEES, GEOCODE_CACHE, GEOCODE_MISSES, LEDGER, QUALITY_REPORTS, QUARANTINE,
+    REWARDS, SPORTS, Warehouse,
 )
-from commute_rewards.policy import DEFAULT_POLICY, Policy
+from commute_rewards.policy import DEFAULT_POLICY, STATUS_ALERT, Policy
 
 log = logging.getLogger("commute_rewards")
 ID_SCHEMA = StructType([StructField("employee_id", StringType(), True)])
@@ -164,6 +165,62 @@ def cascade_erase_job(wh: Warehouse, ids: list[str] | None = None) -> DataFrame:
                                     "table_name string, rows_removed bigint, rows_kept bigint")
 
 
+def keyed_update(table: DataFrame, updates: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Set some columns by key; rows without a match keep their values.
+
+    A matched NULL wins over the old value, which ``coalesce`` would not allow.
+    """
+    upd = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_hit"))
+    j = table.join(upd, key, "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    return j.select(*[F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns
+                      else F.col(c) for c in table.columns])
+
+
+def store_commute_checks(wh: Warehouse, commutes: DataFrame) -> int:
+    """Write distance, status and reason onto the stored employees by ID."""
+    employees = wh.employees()
+    for c, kind in (("distance_km", "double"), ("geo_status", "string"), ("geo_reason", "string")):
+        if c not in employees.columns:
+            employees = employees.withColumn(c, F.lit(None).cast(kind))
+    updated = keyed_update(employees, commutes, "employee_id", ["distance_km", "geo_status", "geo_reason"])
+    return wh.store.replace_tables({EMPLOYEES: updated}, note="commute checks")
+
+
+def validate_commutes_job(wh: Warehouse, hr_rows: DataFrame, geocode_cache: DataFrame,
+                          policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, int]:
+    """Validate every commute, store the results on the stored employees and record cache misses.
+
+    The checks are computed once and written; the employee update, the alert
+    count and the returned rows all read that written copy. Addresses the
+    cache has never resolved are stored for the next cache fill. Returns the
+    stored checks and the number of ALERTE statuses.
+    """
+    wh.store.replace_tables({COMMUTE_CHECKS: validate_commutes(hr_rows, geocode_cache, policy),
+                             GEOCODE_MISSES: geocode_cache_misses(hr_rows, geocode_cache, policy)},
+                            note="commute checks and addresses to resolve")
+    checks = wh.commute_checks()
+    store_commute_checks(wh, checks)
+    n_alerts = checks.where(F.col("geo_status") == F.lit(STATUS_ALERT)).count()
+    log.info("commute checks: %d ALERTE statuses", n_alerts)
+    return checks, n_alerts
+
+
+def record_quality(wh: Warehouse, report: DataFrame, run_id: str, run_date: dt.datetime,
+                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Store a run's one-row quality report and upsert it into the ledger, before any gate acts on it.
+
+    The report is computed once, written under the run, and the ledger update
+    and the returned row read the written copy.
+    """
+    wh.store.replace_slices(QUALITY_REPORTS, {run_id: report.withColumn("run_id", F.lit(run_id))},
+                            note=f"quality report of run {run_id}")
+    stored = wh.store.read(QUALITY_REPORTS, report.withColumn("run_id", F.lit(run_id)).schema, [run_id])
+    replace_ledger(wh, ledger_ops.upsert_quality(wh.ledger(), stored, run_id, run_date, policy),
+                   note=f"quality of run {run_id}")
+    return stored.drop("run_id")
+
+
 def replace_ledger(wh: Warehouse, new_ledger: DataFrame, note: str) -> DataFrame:
     """Write the whole ledger as a new version and return it read back."""
     wh.store.replace_tables({LEDGER: new_ledger.select(*ledger_ops.LEDGER_COLUMNS)}, note=note)

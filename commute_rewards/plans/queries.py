@@ -42,8 +42,11 @@ def _warehouse(spark: SparkSession, sf_dir: str, name: str, tables=SEEDED_TABLES
 
 # -- commute validation -----------------------------------------------------
 def validate_commutes(spark, sf_dir):
-    s = _src(spark, sf_dir)
-    return geo.validate_commutes(s.hr_rows, s.geocode_cache)
+    """Validate every commute and store it on the stored employees; returns the stored checks."""
+    wh = _warehouse(spark, sf_dir, "validate_commutes", {HR_ROWS, GEOCODE_CACHE})
+    jobs.hr_ingest_job(wh, wh.hr_rows())
+    checks, _ = jobs.validate_commutes_job(wh, wh.hr_rows(), wh.geocode_cache())
+    return checks
 
 
 def geocode_cache_misses(spark, sf_dir):
@@ -83,8 +86,11 @@ def quality_checks(spark, sf_dir):
 
 
 def quality_report(spark, sf_dir):
+    """Score the sources and record the report in the run ledger; returns the stored report."""
+    wh = _warehouse(spark, sf_dir, "quality_report", {LEDGER})
     s = _src(spark, sf_dir)
-    return quality.quality_report(s.hr_rows, s.sport_rows, s.activities, s.geocode_cache).select(
+    report = quality.quality_report(s.hr_rows, s.sport_rows, s.activities, s.geocode_cache)
+    return jobs.record_quality(wh, report, NEW_RUN_ID, NEW_RUN_DATE).select(
         "score", "blocking", "n_failed", "failed_checks", "ge_total", "ge_passed")
 
 

@@ -20,6 +20,9 @@ GEOCODE_CACHE = "geocode_cache"
 HR_ROWS = "hr_rows"
 SPORT_ROWS = "sport_rows"
 ACTIVITY_FEED = "activity_feed"
+COMMUTE_CHECKS = "commute_checks"
+GEOCODE_MISSES = "geocode_misses"
+QUALITY_REPORTS = "quality_reports"
 
 def _extended(schema: StructType, name: str, kind) -> StructType:
     return StructType(list(schema.fields) + [StructField(name, kind, True)])
@@ -30,6 +33,10 @@ STORED_EMPLOYEES_SCHEMA = StructType(list(schemas.EMPLOYEES.fields) + [
     StructField("distance_km", DoubleType(), True), StructField("geo_status", StringType(), True),
     StructField("geo_reason", StringType(), True), StructField("loaded_at", TimestampNTZType(), True)])
 STORED_SPORTS_SCHEMA = _extended(schemas.EMPLOYEE_SPORTS, "loaded_at", TimestampNTZType())
+COMMUTE_CHECKS_SCHEMA = StructType([
+    StructField("employee_id", StringType(), True), StructField("transport_mode", StringType(), True),
+    StructField("distance_km", DoubleType(), True), StructField("geo_status", StringType(), True),
+    StructField("geo_reason", StringType(), True)])
 
 
 class Warehouse:
@@ -66,6 +73,9 @@ class Warehouse:
     def activities(self) -> DataFrame:
         return self.store.read(ACTIVITIES, schemas.ACTIVITIES)
 
+    def commute_checks(self) -> DataFrame:
+        return self.store.read(COMMUTE_CHECKS, COMMUTE_CHECKS_SCHEMA)
+
     def quarantine(self) -> DataFrame:
         return self.store.read(QUARANTINE, QUARANTINE_SCHEMA)
 

@@ -191,3 +191,43 @@ def test_gated_run_blocks_below_threshold(spark, small, scratch):
     assert out.blocking is True
     assert RUN not in _counts_by_run(wh.rewards())
     assert wh.ledger().where(F.col("run_id") == RUN).first().status == "DQ_CHECKED"
+
+
+def test_commute_checks_update_stored_employees_by_id(spark, small, scratch):
+    from commute_rewards.operators.geo import geocode_cache_misses, validate_commutes
+    wh = seed_warehouse(spark, small, f"{scratch}/wh")
+    jobs.hr_ingest_job(wh, wh.hr_rows())
+    # A made-up stored employee that is not in HR keeps its earlier check.
+    extra = wh.employees().limit(1).withColumn("employee_id", F.lit("X-NOT-IN-HR")).withColumn(
+        "distance_km", F.lit(1.5)).withColumn("geo_status", F.lit("OK")).withColumn("geo_reason", F.lit("kept"))
+    wh.store.replace_tables({"employees": wh.employees().unionByName(extra)}, note="test row")
+    checks, n_alerts = jobs.validate_commutes_job(wh, wh.hr_rows(), wh.geocode_cache())
+    want = validate_commutes(wh.hr_rows(), wh.geocode_cache())
+    assert checks.exceptAll(want).count() == 0 and want.exceptAll(checks).count() == 0
+    assert n_alerts == want.where(F.col("geo_status") == "ALERTE").count()
+    stored = wh.employees()
+    kept = stored.where(F.col("employee_id") == "X-NOT-IN-HR").first()
+    assert (kept.distance_km, kept.geo_status, kept.geo_reason) == (1.5, "OK", "kept")
+    joined = stored.select("employee_id", "distance_km", "geo_status", "geo_reason").join(
+        want.select("employee_id", "distance_km", "geo_status", "geo_reason"), "employee_id")
+    assert joined.count() == want.count()
+    assert stored.select("employee_id", "distance_km", "geo_status", "geo_reason").join(
+        want.select("employee_id"), "employee_id").exceptAll(
+        want.select("employee_id", "distance_km", "geo_status", "geo_reason")).count() == 0
+    misses = wh.store.read("geocode_misses", geocode_cache_misses(wh.hr_rows(), wh.geocode_cache()).schema)
+    assert misses.count() == geocode_cache_misses(wh.hr_rows(), wh.geocode_cache()).count()
+
+
+def test_quality_is_recorded_before_the_gate(spark, small, scratch):
+    from commute_rewards.policy import DEFAULT_POLICY
+    wh = seed_warehouse(spark, small, f"{scratch}/wh", {"run_ledger"})
+    s = Sources(spark, small)
+    strict = DEFAULT_POLICY.with_(quality_threshold=101)
+    report = quality_report(s.hr_rows, s.sport_rows, s.activities, s.geocode_cache, strict)
+    stored = jobs.record_quality(wh, report, RUN, WHEN, strict).first()
+    assert stored.blocking is True
+    row = wh.ledger().where(F.col("run_id") == RUN).first()
+    assert row.status == "DQ_CHECKED" and row.dq_score == stored.score
+    assert json.loads(row.details_json)["blocking"] is True
+    jobs.record_quality(wh, report, RUN, WHEN, strict)
+    assert wh.ledger().where(F.col("run_id") == RUN).count() == 1
