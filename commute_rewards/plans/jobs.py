@@ -58,14 +58,16 @@ def hr_ingest_job(wh: Warehouse, hr_rows: DataFrame) -> dict:
     extras = check_columns(hr_rows, HR_HEADERS, "hr")
     if extras:
         log.warning("hr: unexpected columns ignored: %s", extras)
-    rows_in = hr_rows.count()
-    cleaned = (clean_employees(hr_rows).withColumn("distance_km", F.lit(None).cast("double"))
+    counted_in, obs_in = _counted(hr_rows, "hr_rows")
+    cleaned = (clean_employees(counted_in).withColumn("distance_km", F.lit(None).cast("double"))
                .withColumn("geo_status", F.lit(None).cast("string"))
                .withColumn("geo_reason", F.lit(None).cast("string"))
                .withColumn("loaded_at", F.lit(_now())))
     employees, obs = _counted(cleaned, "employees")
     wh.store.replace_tables({EMPLOYEES: employees}, note="hr ingest")
-    written = obs.get["rows"]
+    written, rows_in = obs.get["rows"], obs_in.get["rows"]
+    log.info("hr: %d rows read, %d employees written, %d repeated rows dropped", rows_in, written,
+             rows_in - written)
     return {"rows_in": rows_in, "employees": written, "duplicates_dropped": rows_in - written}
 
 
