@@ -55,3 +55,30 @@ def test_rewards_do_not_depend_on_partitioning(spark, sf001):
     many = compute_rewards(s.hr_rows.repartition(13), s.sport_rows.repartition(7), s.activities.repartition(17),
                            s.geocode_cache.repartition(5), "r").select(*cols)
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_hot_employee_is_counted_exactly_and_combined_before_the_shuffle(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from commute_rewards.operators.quality import people_facts
+    from commute_rewards.operators.rewards import activity_counts
+    from commute_rewards.schemas import ACTIVITIES
+    # Made-up feed: one account holds a third of the rows, and every tenth row is re-sent.
+    t = dt.datetime(2026, 1, 1)
+    rows = [(i, "HOT" if i % 3 == 0 else f"E{i % 97:03d}", t, t, "Run", 1000, 600, None, t)
+            for i in range(3000)]
+    rows += [r[:8] + (t + dt.timedelta(hours=1),) for r in rows[::10]]
+    feed = spark.createDataFrame(rows, ACTIVITIES).repartition(8)
+    got = {r["employee_id"]: r["nb_activities"] for r in activity_counts(feed).collect()}
+    assert got["HOT"] == 1000 and sum(got.values()) == 3000
+    plan = _plan(activity_counts(feed))
+    first_shuffle = plan.rfind("Exchange hashpartitioning")
+    assert "HashAggregate(keys=[employee_id" in plan[first_shuffle:], plan
+    hr = spark.createDataFrame([("HOT", 30000.0, "Marche/running", "2020-01-01", f"f{i}", i)
+                                for i in range(300)] + [("E001", 30000.0, "Marche/running", "2020-01-01", "f", 999)],
+                               "employee_id string, gross_salary double, transport_mode string, hire_date string, "
+                               "source_file string, source_row int")
+    sport = spark.createDataFrame([("HOT", "Running")], "employee_id string, declared_sport string")
+    facts = people_facts(hr, sport).first()
+    assert facts.v1 == 299 and facts.hr_id_dup == 300 and facts.v2 == 0
+    assert "partial_count" in _plan(people_facts(hr, sport))
