@@ -242,7 +242,10 @@ def geocode_cache_fill(wh: Warehouse, hr_rows: DataFrame, gazetteer: DataFrame |
     """
     misses = geocode_cache_misses(hr_rows, wh.geocode_cache(), policy).select("address")
     if gazetteer is not None:
-        resolved = misses.join(gazetteer.select("address", "lat", "lon"), "address", "left")
+        # One row per address, so a gazetteer listing a place twice cannot duplicate cache rows.
+        places = (gazetteer.groupBy("address").agg(F.min(F.struct("lat", "lon")).alias("_p"))
+                  .select("address", "_p.lat", "_p.lon"))
+        resolved = misses.join(places, "address", "left")
     elif resolver is not None:
         def resolve(batches):
             for pdf in batches:

@@ -231,3 +231,30 @@ def test_quality_is_recorded_before_the_gate(spark, small, scratch):
     assert json.loads(row.details_json)["blocking"] is True
     jobs.record_quality(wh, report, RUN, WHEN, strict)
     assert wh.ledger().where(F.col("run_id") == RUN).count() == 1
+
+
+def test_cache_fill_with_a_resolver_caches_failures_once(spark, scratch):
+    import pandas as pd
+    from commute_rewards.operators.geo import geocode_cache_misses
+    wh = Warehouse(spark, f"{scratch}/wh")
+    # Made-up HR rows; two share an address and one address cannot be resolved.
+    hr = spark.createDataFrame(
+        [("E1", "1 rue A 34000 Montpellier", "f", 2), ("E2", "1 rue A 34000 Montpellier", "f", 3),
+         ("E3", "nowhere", "f", 4), ("E4", None, "f", 5)],
+        "employee_id string, address string, source_file string, source_row int")
+    wh.store.replace_slices("geocode_cache", {"seed": spark.createDataFrame([], schemas.GEOCODE_CACHE)})
+    calls = spark.sparkContext.accumulator(0)
+
+    def resolver(addresses: pd.Series) -> pd.DataFrame:
+        calls.add(len(addresses))
+        known = addresses == "1 rue A 34000 Montpellier"
+        return pd.DataFrame({"lat": [43.6 if k else None for k in known],
+                             "lon": [3.88 if k else None for k in known]})
+
+    first = jobs.geocode_cache_fill(wh, hr, resolver=resolver).first()
+    cache = {r["address"]: (r["lat"], r["lon"]) for r in wh.geocode_cache().collect()}
+    assert first.rows_added == 3 and calls.value == 3
+    assert cache["1 rue A 34000 Montpellier"] == (43.6, 3.88)
+    assert cache["nowhere"] == (None, None) and cache[""] == (None, None)
+    assert geocode_cache_misses(hr, wh.geocode_cache()).count() == 0
+    assert jobs.geocode_cache_fill(wh, hr, resolver=resolver).first().rows_added == 0
