@@ -193,17 +193,20 @@ def validate_commutes_job(wh: Warehouse, hr_rows: DataFrame, geocode_cache: Data
                           policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, int]:
     """Validate every commute, store the results on the stored employees and record cache misses.
 
-    The checks are computed once and written; the employee update, the alert
-    count and the returned rows all read that written copy. Addresses the
+    The checks are computed once and written, the alert count filled by that
+    write; the employee update and the returned rows read the written copy. Addresses the
     cache has never resolved are stored for the next cache fill. Returns the
     stored checks and the number of ALERTE statuses.
     """
-    wh.store.replace_tables({COMMUTE_CHECKS: validate_commutes(hr_rows, geocode_cache, policy),
+    alerts = Observation("alerts")
+    computed = validate_commutes(hr_rows, geocode_cache, policy).observe(
+        alerts, F.count_if(F.col("geo_status") == F.lit(STATUS_ALERT)).alias("n"))
+    wh.store.replace_tables({COMMUTE_CHECKS: computed,
                              GEOCODE_MISSES: geocode_cache_misses(hr_rows, geocode_cache, policy)},
                             note="commute checks and addresses to resolve")
+    n_alerts = alerts.get["n"]
     checks = wh.commute_checks()
     store_commute_checks(wh, checks)
-    n_alerts = checks.where(F.col("geo_status") == F.lit(STATUS_ALERT)).count()
     log.info("commute checks: %d ALERTE statuses", n_alerts)
     return checks, n_alerts
 

@@ -43,9 +43,10 @@ def _warehouse(spark: SparkSession, sf_dir: str, name: str, tables=SEEDED_TABLES
 # -- commute validation -----------------------------------------------------
 def validate_commutes(spark, sf_dir):
     """Validate every commute and store it on the stored employees; returns the stored checks."""
-    wh = _warehouse(spark, sf_dir, "validate_commutes", {HR_ROWS, GEOCODE_CACHE})
-    jobs.hr_ingest_job(wh, wh.hr_rows())
-    checks, _ = jobs.validate_commutes_job(wh, wh.hr_rows(), wh.geocode_cache())
+    wh = Warehouse(spark, scratch_folder(spark, "validate_commutes"))
+    s = _src(spark, sf_dir)
+    jobs.hr_ingest_job(wh, s.hr_rows)
+    checks, _ = jobs.validate_commutes_job(wh, s.hr_rows, s.geocode_cache)
     return checks
 
 
