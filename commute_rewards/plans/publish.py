@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -91,8 +92,10 @@ def report_bundle(spark: SparkSession, out_root: str, run_id: str, hr_rows, spor
             "quality_sheet": quality_sheet(run_ledger, run_id),
             "run_history": reports.run_history(reward_history, hr_rows),
         }
-        for name, df in datasets.items():
-            df.write.parquet(f"{base}/{name}")
+        # The seven datasets are independent: write them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for f in [pool.submit(df.write.parquet, f"{base}/{name}") for name, df in datasets.items()]:
+                f.result()
         if not fs.fs.rename(fs.path(staging), fs.path(final)):
             raise RuntimeError(f"could not publish {final}")
     except Exception:

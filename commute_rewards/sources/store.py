@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 MANIFEST_DIR = "_manifests"
+# Independent table writes of one commit run as concurrent Spark jobs, at most this many at once.
+PARALLEL_WRITES = 4
 # Partition column of a sliced write; the key column itself stays in the files.
 SLICE_COLUMN = "_slice"
 
@@ -133,11 +136,19 @@ class TableStore:
             raise
         return rel
 
+    def _write_all(self, jobs: dict[tuple, tuple[str, DataFrame, str]]) -> dict[tuple, str]:
+        """Run independent writes ``{key: (table, frame, label)}`` concurrently; return their folders."""
+        if len(jobs) <= 1:
+            return {k: self._write(*args) for k, args in jobs.items()}
+        with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(jobs))) as pool:
+            futures = {k: pool.submit(self._write, *args) for k, args in jobs.items()}
+            return {k: f.result() for k, f in futures.items()}
+
     def replace_tables(self, frames: dict[str, DataFrame], note: str = "replace") -> int:
         """Replace whole tables together in one commit."""
         version, tables = self.manifest()
-        written = {name: {"all": self._write(name, df, "all")} for name, df in frames.items()}
-        tables = {**tables, **written}
+        folders = self._write_all({(name,): (name, df, "all") for name, df in frames.items()})
+        tables = {**tables, **{name: {"all": folders[(name,)]} for name in frames}}
         return self._commit(version, tables, note)
 
     def replace_slices(self, name: str, frames: dict[str, DataFrame], note: str = "replace slices") -> int:
@@ -177,11 +188,10 @@ class TableStore:
         """Replace slices of several tables in one commit: ``{table: {slice: frame}}``."""
         version, tables = self.manifest()
         tables = dict(tables)
+        folders = self._write_all({(name, key): (name, df, f"slice-{_safe(key)}")
+                                   for name, by_key in frames.items() for key, df in by_key.items()})
         for name, by_key in frames.items():
-            current = dict(tables.get(name, {}))
-            for key, df in by_key.items():
-                current[key] = self._write(name, df, f"slice-{_safe(key)}")
-            tables[name] = current
+            tables[name] = {**tables.get(name, {}), **{key: folders[(name, key)] for key in by_key}}
         return self._commit(version, tables, note)
 
     def drop_slices(self, name: str, keys: list[str], note: str = "drop slices") -> int:
