@@ -258,3 +258,15 @@ def test_cache_fill_with_a_resolver_caches_failures_once(spark, scratch):
     assert cache["nowhere"] == (None, None) and cache[""] == (None, None)
     assert geocode_cache_misses(hr, wh.geocode_cache()).count() == 0
     assert jobs.geocode_cache_fill(wh, hr, resolver=resolver).first().rows_added == 0
+
+
+def test_a_failed_write_commits_nothing(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    good = spark.range(5).withColumnRenamed("id", "n")
+    store.replace_tables({"a": good}, note="first")
+    before = store.manifest()
+    bad = spark.range(5).select(F.raise_error(F.lit("made-up failure for the test")).alias("n"))
+    with pytest.raises(Exception):
+        store.replace_tables({"a": good.where("n > 2"), "b": bad, "c": good}, note="second")
+    assert store.manifest() == before
+    assert store.read("a", good.schema).count() == 5 and not store.has("b")
