@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import SparkSession, functions as F
 
 from commute_rewards.operators import (
     employees as emp_ops, erasure, geo, ingest, kpis, ledger as ledger_ops, messages, privacy,

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from commute_rewards.functions import (
     completed_years, duration_text, haversine_km, one_decimal, parse_typed_date, postal_code, pseudo_id,
 )

@@ -59,7 +59,6 @@ def test_rewards_do_not_depend_on_partitioning(spark, sf001):
 
 def test_hot_employee_is_counted_exactly_and_combined_before_the_shuffle(spark):
     import datetime as dt
-    from pyspark.sql import functions as F
     from commute_rewards.operators.quality import people_facts
     from commute_rewards.operators.rewards import activity_counts
     from commute_rewards.schemas import ACTIVITIES
