@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+ROW_TAG, CELL_TAG, VALUE_TAG, INLINE_TAG = (f"{{{NS['m']}}}{t}" for t in ("row", "c", "v", "is"))
 DECODED_SCHEMA = "source_file string, source_row int, headers array<string>, cells array<string>"
 
 # Spreadsheet headers of the two sources and the canonical column each becomes.
@@ -94,18 +95,18 @@ def decode_workbook(content: bytes):
     date_styles = _date_styles(z)
     with z.open(_first_sheet_path(z)) as fh:
         for _, row in ET.iterparse(fh):
-            if row.tag != f"{{{NS['m']}}}row":
+            if row.tag != ROW_TAG:
                 continue
             cells = {}
-            for c in row.findall("m:c", NS):
+            for c in row.iter(CELL_TAG):
                 ref = _CELL_REF.match(c.get("r", ""))
                 idx = _col_index(ref.group(1)) if ref else len(cells)
                 kind = c.get("t", "n")
-                v = c.find("m:v", NS)
+                v = c.find(VALUE_TAG)
                 if kind == "s" and v is not None:
                     cells[idx] = shared[int(v.text)]
                 elif kind == "inlineStr":
-                    is_ = c.find("m:is", NS)
+                    is_ = c.find(INLINE_TAG)
                     cells[idx] = _text(is_) if is_ is not None else ""
                 elif v is None or v.text is None:
                     continue
