@@ -32,12 +32,15 @@ def _schema(spark: SparkSession, ddl: str):
 
 
 def committed_mark(store: TableStore) -> tuple[int, dt.datetime | None]:
-    """(last batch number, last committed high-water mark); (0, None) before the first batch."""
+    """(last batch number, last committed high-water mark); (0, None) before the first batch.
+
+    Mark slices are keyed by the zero-padded batch number, so only the latest
+    slice is read, however many batches have run.
+    """
     slices = store.slices(MARKS)
     if not slices:
         return 0, None
-    row = (store.read(MARKS, _schema(store.spark, MARK_SCHEMA))
-           .orderBy(F.desc("seq")).limit(1).first())
+    row = store.read(MARKS, _schema(store.spark, MARK_SCHEMA), [max(slices)]).first()
     return int(row["seq"]), row["high_water"]
 
 
