@@ -184,10 +184,15 @@ class TableStore:
         current = {**tables.get(name, {}), **self._write_partitioned(name, df, key_col)}
         return self._commit(version, {**tables, name: current}, note)
 
-    def commit_slices(self, frames: dict[str, dict[str, DataFrame]], note: str = "commit") -> int:
-        """Replace slices of several tables in one commit: ``{table: {slice: frame}}``."""
+    def commit_slices(self, frames: dict[str, dict[str, DataFrame]], note: str = "commit",
+                      drop: dict[str, list[str]] | None = None) -> int:
+        """Replace slices of several tables in one commit: ``{table: {slice: frame}}``.
+
+        ``drop`` names slices to remove from the manifest in the same commit.
+        """
         version, tables = self.manifest()
-        tables = dict(tables)
+        tables = {name: {k: v for k, v in current.items() if k not in (drop or {}).get(name, ())}
+                  for name, current in tables.items()}
         folders = self._write_all({(name, key): (name, df, f"slice-{_safe(key)}")
                                    for name, by_key in frames.items() for key, df in by_key.items()})
         for name, by_key in frames.items():
