@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from commute_rewards.llm import bpe, language, mixing, quality, simhash
+from commute_rewards.llm import bpe, inner_product, language, mixing, neighbours, quality, simhash
 from commute_rewards.llm.text import share_of
 
 
@@ -50,3 +50,13 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     grouped = simhash.near_duplicates(read(spark, folder, "documents"))
     hexadecimal = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return grouped.select("doc_id", hexadecimal.alias("fingerprint"), "component_id")
+
+
+def greatest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Which five other vectors have the greatest inner product with each fiftieth one?"""
+    return inner_product.top_inner_products(read(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which ten other vectors are nearest to each hundredth one?"""
+    return neighbours.nearest_neighbours(read(spark, folder, "embeddings"))
