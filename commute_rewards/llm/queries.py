@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from commute_rewards.llm import bpe, inner_product, language, mixing, neighbours, quality, simhash
+from commute_rewards.llm import bpe, inner_product, language, mixing, neighbours, quality, repeats, simhash
 from commute_rewards.llm.text import share_of
 
 
@@ -60,3 +60,9 @@ def greatest_products(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Which ten other vectors are nearest to each hundredth one?"""
     return neighbours.nearest_neighbours(read(spark, folder, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut passages of 35 words and more that occur more than once in the corpus."""
+    cut = repeats.remove_repeats(read(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
