@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from commute_rewards.llm import bpe, inner_product, language, mixing, neighbours, quality, repeats, simhash
+from commute_rewards.llm import bpe, inner_product, language, mixing, neighbours, quality, repeats, scoring, simhash
 from commute_rewards.llm.text import share_of
 
 
@@ -66,3 +66,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Cut passages of 35 words and more that occur more than once in the corpus."""
     cut = repeats.remove_repeats(read(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely is each document by models of the corpus? A fifth of the documents is held out of training."""
+    documents = read(spark, folder, "documents")
+    held_out = share_of(F.col("doc_id"), 5) == 1
+    scored = scoring.score_texts(documents, documents.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score")
