@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from commute_rewards.llm import bpe, inner_product, language, mixing, neighbours, quality, repeats, scoring, simhash
+from commute_rewards.llm import bpe, inner_product, language, lines, mixing, neighbours, quality, repeats, scoring, simhash
 from commute_rewards.llm.text import share_of
 
 
@@ -75,3 +75,10 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     scored = scoring.score_texts(documents, documents.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                          "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop lines that are nearly the same as an earlier line of the corpus."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    cut = lines.remove_repeated_lines(documents)
+    return cut.select("doc_id", "n_lines", "n_removed", "n_links", F.sha2("text", 256).alias("kept_sha256"))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from commute_rewards.llm.packing import pack, part_of, unpack
 from commute_rewards.llm.text import mix, sliced, utf8, word_hashes
 
 ROUNDS = ("runs", "pairs", "pairs", "pairs", "pairs", "pairs", "pairs")
@@ -186,27 +187,20 @@ def _pack(names: np.ndarray, ids: np.ndarray, parts: int) -> Batches:
     fresh = np.append(True, names[1:] != names[:-1])[: len(names)]
     again = ~fresh | ~np.append(fresh[1:], True)[: len(names)]
     yield from _rows(MET_ONCE, names[~again], ids[~again], names[~again], parts)
-    yield from _rows(MET_AGAIN, names[fresh & again], ids[:0], names[fresh & again], parts)
+    yield from _rows(MET_AGAIN, names[fresh & again], np.zeros_like(ids[fresh & again]), names[fresh & again], parts)
     yield from _rows(SETTLED, names[again], ids[again], ids[again].astype(np.uint64), parts)
 
 
 def _rows(kind: int, names: np.ndarray, ids: np.ndarray, by: np.ndarray, parts: int) -> Batches:
-    part = (mix(by) >> np.uint64(20)) % np.uint64(parts)
-    order = np.lexsort((ids, part)) if len(ids) else np.argsort(part, kind="stable")
-    part, names, ids = part[order].astype(np.int32), names[order], ids[order] if len(ids) else ids
-    firsts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
-    ends = np.append(firsts[1:], len(part))
-    spans = list(zip(firsts.tolist(), ends.tolist(), strict=True))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(part[firsts]), pa.array(np.full(len(firsts), kind, np.int32)),
-         pa.array([names[a:b].tobytes() for a, b in spans], pa.binary()),
-         pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary())], ["part", "kind", "names", "ids"])
+    order = np.argsort(ids, kind="stable")
+    batch = pack(part_of(by[order], parts), names=names[order], ids=ids[order])
+    yield pa.RecordBatch.from_arrays([batch["part"], pa.array(np.full(len(batch), kind, np.int32)), batch["names"],
+                                      batch["ids"]], ["part", "kind", "names", "ids"])
 
 
 def _unpack(table: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
     rows = table.filter(pa.array(table["kind"].to_numpy() == kind))
-    return (np.frombuffer(b"".join(rows["names"].to_pylist()), np.uint64),
-            np.frombuffer(b"".join(rows["ids"].to_pylist()), np.int64))
+    return unpack(rows["names"], np.uint64), unpack(rows["ids"], np.int64)
 
 
 def _matcher(parts: int) -> Callable[[pa.Table], pa.Table]:
