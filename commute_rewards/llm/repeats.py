@@ -84,7 +84,7 @@ def remove_repeats(documents: DataFrame, *, text: str = "text", key: str = "doc_
     words. Rows with equal keys are texts of their own. Equality is that of 64-bit hashes.
     """
     texts = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(-FAR)).alias("id"), F.col(text).alias("text"))
-    parts = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     symbols = _repeated(texts.mapInArrow(_symbols(window, parts), PACKED), parts)
     windows = _repeated(texts.join(symbols, "id", "left").mapInArrow(_windows(window, parts), PACKED), parts)
     kept = texts.join(windows, "id", "left").mapInArrow(
