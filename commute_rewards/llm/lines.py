@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from commute_rewards.llm.packing import pack, part_of, unpack
 from commute_rewards.llm.text import mix, sliced, utf8
@@ -20,6 +20,7 @@ from commute_rewards.llm.text import mix, sliced, utf8
 SLICE = 2 << 20
 PAIRS = 2_000_000
 CELLS = 16 << 20
+BROADCAST = 2_000_000
 _VALUES = np.random.default_rng(31).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 Batches = Iterator[pa.RecordBatch]
@@ -182,7 +183,8 @@ def remove_repeated_lines(
     dropped = met.join(known, "line").groupBy("id").agg(
         F.collect_set(F.when(F.coalesce("late", F.lit(False)) | (F.struct("id", "number") != F.col("first")),
                              F.col("number"))).alias("dropped"),
-        F.coalesce(F.sum("links"), F.lit(0)).alias("n_links"))
+        F.coalesce(F.sum("links"), F.lit(0)).alias("n_links")).checkpoint()
+    dropped = _sent(dropped, F.size("dropped") + 2)
     kept = documents.drop("n_lines", "n_removed", "n_links")
     rows = kept.select(F.struct("*").alias("document"), F.col(key).cast("long").alias("id"))
     content = F.col("document")[text]
@@ -195,6 +197,15 @@ def remove_repeated_lines(
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
+def _sent(stored: DataFrame, numbers: Column) -> DataFrame:
+    """The rows of a stored table, marked to go to every task if they hold BROADCAST numbers at most.
+
+    Whole texts then need no shuffle to meet them; otherwise both sides are shuffled.
+    """
+    total = stored.agg(F.sum(numbers)).first()[0] or 0
+    return F.broadcast(stored) if total <= BROADCAST else stored
+
+
 def _hashed(batch: pa.RecordBatch, shortest: int) -> tuple[np.ndarray, Lines, np.ndarray, np.ndarray]:
     """The bytes and lines of a batch, which of them are long enough, and their hashes."""
     data, bounds = utf8(batch["text"])
@@ -220,8 +231,8 @@ def _close_lines(texts: DataFrame, lines: DataFrame, most: int, shortest: int, p
                                            "part int, keys binary, lines binary, sketches binary")
     pairs = keys.groupBy("part").applyInArrow(_candidates(most), "a long, b long").distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(lines, "line").groupBy(
-        F.col("first.id").alias("id")).agg(F.collect_list("line").alias("lines"))
-    found = texts.join(wanted, "id").mapInArrow(_contents(shortest), "line long, content binary").dropDuplicates(["line"])
+        F.col("first.id").alias("id")).agg(F.collect_list("line").alias("lines")).checkpoint()
+    found = texts.join(_sent(wanted, F.size("lines") + 1), "id").mapInArrow(_contents(shortest), "line long, content binary").dropDuplicates(["line"])
     both = pairs.join(found, F.col("a") == F.col("line")).select("a", "b", F.col("content").alias("first")).join(
         found, F.col("b") == F.col("line")).select("a", "b", "first", F.col("content").alias("second"))
 
