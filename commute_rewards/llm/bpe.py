@@ -22,7 +22,7 @@ from commute_rewards.llm.text import sliced
 #: How byte-level vocabularies split a text into words.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 NEVER = 1 << 40
 
 

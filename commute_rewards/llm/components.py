@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from commute_rewards.llm.storage import stored
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked node the smallest node that it can reach.
@@ -30,6 +32,6 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _settled(edges: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
     """The edges on disk, with their number and a checksum."""
-    edges = edges.checkpoint()
+    edges = edges.transform(stored)
     row = edges.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64("a", "b")), F.lit(0))).first()
     return edges, (row[0], row[1])

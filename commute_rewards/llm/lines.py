@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from commute_rewards.llm.packing import pack, part_of, unpack
+from commute_rewards.llm.storage import stored
 from commute_rewards.llm.text import mix, sliced, utf8
 
-SLICE = 2 << 20
 PAIRS = 2_000_000
 CELLS = 16 << 20
 BROADCAST = 2_000_000
@@ -171,9 +171,9 @@ def remove_repeated_lines(
     """
     parts = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    met = texts.mapInArrow(_places(shortest), "line long, id long, number int").checkpoint()
+    met = texts.mapInArrow(_places(shortest), "line long, id long, number int").transform(stored)
     lines = met.groupBy("line").agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("times"))
-    links = _close_lines(texts, lines, most, shortest, parts).checkpoint()
+    links = _close_lines(texts, lines, most, shortest, parts).transform(stored)
     first = lines.select("line", "first")
     ordered = links.join(first, F.col("a") == F.col("line")).select("a", "b", F.col("first").alias("of_a")).join(
         first, F.col("b") == F.col("line")).select("a", "b", "of_a", F.col("first").alias("of_b"))
@@ -183,7 +183,7 @@ def remove_repeated_lines(
     dropped = met.join(known, "line").groupBy("id").agg(
         F.collect_set(F.when(F.coalesce("late", F.lit(False)) | (F.struct("id", "number") != F.col("first")),
                              F.col("number"))).alias("dropped"),
-        F.coalesce(F.sum("links"), F.lit(0)).alias("n_links")).checkpoint()
+        F.coalesce(F.sum("links"), F.lit(0)).alias("n_links")).transform(stored)
     dropped = _sent(dropped, F.size("dropped") + 2)
     kept = documents.drop("n_lines", "n_removed", "n_links")
     rows = kept.select(F.struct("*").alias("document"), F.col(key).cast("long").alias("id"))
@@ -216,7 +216,7 @@ def _hashed(batch: pa.RecordBatch, shortest: int) -> tuple[np.ndarray, Lines, np
 
 def _places(shortest: int) -> Callable[[Batches], Batches]:
     def place(batches: Batches) -> Batches:
-        for batch in sliced(batches, "text", SLICE):
+        for batch in sliced(batches, "text"):
             _, lines, chosen, names = _hashed(batch, shortest)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names.view(np.int64)), batch["id"].take(pa.array(lines.texts[chosen])),
@@ -229,9 +229,9 @@ def _close_lines(texts: DataFrame, lines: DataFrame, most: int, shortest: int, p
     """All pairs a, b of different lines, by hash, within `most` edits of each other."""
     keys = texts.select("text").mapInArrow(_keys(most, shortest, parts),
                                            "part int, keys binary, lines binary, sketches binary")
-    pairs = keys.groupBy("part").applyInArrow(_candidates(most), "a long, b long").distinct().checkpoint()
+    pairs = keys.groupBy("part").applyInArrow(_candidates(most), "a long, b long").distinct().transform(stored)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(lines, "line").groupBy(
-        F.col("first.id").alias("id")).agg(F.collect_list("line").alias("lines")).checkpoint()
+        F.col("first.id").alias("id")).agg(F.collect_list("line").alias("lines")).transform(stored)
     found = texts.join(_sent(wanted, F.size("lines") + 1), "id").mapInArrow(_contents(shortest), "line long, content binary").dropDuplicates(["line"])
     both = pairs.join(found, F.col("a") == F.col("line")).select("a", "b", F.col("content").alias("first")).join(
         found, F.col("b") == F.col("line")).select("a", "b", "first", F.col("content").alias("second"))
@@ -248,7 +248,7 @@ def _keys(most: int, shortest: int, parts: int) -> Callable[[Batches], Batches]:
     """Index entries, marked by an odd key, and look-ups for the different lines of each slice."""
 
     def emit(batches: Batches) -> Batches:
-        for batch in sliced(batches, "text", SLICE):
+        for batch in sliced(batches, "text"):
             data, lines, chosen, names = _hashed(batch, shortest)
             names, at = np.unique(names, return_index=True)
             chosen = chosen[at]
@@ -300,7 +300,7 @@ def _contents(shortest: int) -> Callable[[Batches], Batches]:
     """The content of the wanted lines of each text."""
 
     def read(batches: Batches) -> Batches:
-        for batch in sliced(batches, "text", SLICE):
+        for batch in sliced(batches, "text"):
             data, lines, chosen, names = _hashed(batch, shortest)
             wanted = np.unique(batch["lines"].flatten().to_numpy()).view(np.uint64)
             found = np.isin(names, wanted)

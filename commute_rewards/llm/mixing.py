@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from commute_rewards.llm.storage import stored
 from commute_rewards.llm.text import WORD
 
 BLOCKS = 1024  # of each source, a power of two
@@ -71,10 +72,10 @@ def _plan(
         F.col(key).alias("key"), F.col(source).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         block_of(F.col(key), seed).alias("block"),
-    ).checkpoint()
+    ).transform(stored)
     blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("words"))
     sources = blocks.groupBy("source").agg(F.sum("words").alias("source_size"))
-    draws = _drawn_blocks(blocks, _targets(sources, weights, most_repeats), most_repeats, seed).checkpoint()
+    draws = _drawn_blocks(blocks, _targets(sources, weights, most_repeats), most_repeats, seed).transform(stored)
     total = draws.agg(F.sum(F.col("words") * F.col("copies"))).first()[0] or 0
     levels = max(0, math.ceil(math.log2(max(total, 1) / shard_words)))
     return sized, _placed(draws, _split_quotas(draws, levels, seed))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from commute_rewards.llm import ppm
 from commute_rewards.llm.packing import add_up, pack, part_of, unpack
+from commute_rewards.llm.storage import stored
 from commute_rewards.llm.text import sliced, utf8, word_hashes
 
 ORDER = 5
@@ -136,7 +137,7 @@ def score_texts(
         training.select(F.col(text).alias("text"))
         .mapInArrow(_count(parts), "part int, kind string, names binary, counts binary").groupBy("kind", "part")
         .applyInArrow(_summed, "part int, kind string, names binary, counts binary, distinct long, total long")
-        .checkpoint()
+        .transform(stored)
     )
     words, strings = counts.where("kind = 'words'"), counts.where("kind = 'strings'")
     sums = {r["kind"]: r for r in counts.groupBy("kind").agg(
@@ -154,7 +155,7 @@ def score_texts(
               T.StructField("score", T.DoubleType()), T.StructField("known", T.LongType()),
               T.StructField("sum", T.DoubleType()), T.StructField("rare", T.BinaryType())]
     scored = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
-                              F.col(text).alias("text")).mapInArrow(_scorer(model), T.StructType(fields)).checkpoint()
+                              F.col(text).alias("text")).mapInArrow(_scorer(model), T.StructType(fields)).transform(stored)
     asked = scored.select("row", "rare").mapInArrow(_ask(parts), "part int, names binary, rows binary, counts binary")
     known = words.select("part", "names", F.lit(None).cast("binary").alias("rows"), "counts")
     answers = asked.union(known).groupBy("part").applyInArrow(

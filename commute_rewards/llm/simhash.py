@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from commute_rewards.llm.components import connected_components
+from commute_rewards.llm.storage import stored
 from commute_rewards.llm.text import sliced
 
 BITS = 64
@@ -153,7 +154,7 @@ def near_duplicates(
     Returns key, fingerprint (a long) and component_id, the smallest key of the group. Null and empty texts have the
     fingerprint 0 and are linked like any other.
     """
-    marked = fingerprints(documents, text=text, key=key, shingle=shingle).checkpoint()
+    marked = fingerprints(documents, text=text, key=key, shingle=shingle).transform(stored)
     distinct = marked.groupBy("fingerprint").agg(F.min("key").alias("smallest"))
     groups = connected_components(close_fingerprints(distinct.select("fingerprint"), most))
     grouped = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, functions as F
 
 #: Words are what lies between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
