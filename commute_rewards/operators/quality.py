@@ -33,19 +33,19 @@ def _between_fails(c, lo, hi) -> F.Column:
 
 # The advisory rules: (suite, rule number, expectation, column, fact column holding its failures).
 SUITE_RULES = (
-    ("employees", 1, "expect_column_values_to_not_be_null", "employee_id", "hr_id_null"),
-    ("employees", 2, "expect_column_values_to_be_unique", "employee_id", "hr_id_dup"),
-    ("employees", 3, "expect_column_values_to_not_be_null", "gross_salary", "sal_null"),
-    ("employees", 4, "expect_column_values_to_be_between", "gross_salary", "sal_range"),
-    ("employees", 5, "expect_column_values_to_be_in_set", "transport_mode", "mode_bad"),
-    ("activities", 1, "expect_column_values_to_be_unique", "activity_id", "act_id_dup"),
-    ("activities", 2, "expect_column_values_to_not_be_null", "employee_id", "emp_null"),
-    ("activities", 3, "expect_column_values_to_not_be_null", "start_date", "start_null"),
-    ("activities", 4, "expect_column_values_to_not_be_null", "end_date", "end_null"),
-    ("activities", 5, "expect_column_values_to_not_be_null", "sport_type", "sport_null"),
-    ("activities", 6, "expect_column_values_to_be_between", "elapsed_seconds", "elapsed_bad"),
-    ("activities", 7, "expect_column_values_to_be_between", "distance_m", "dist_bad"),
-    ("sports", 1, "expect_column_values_to_be_unique", "employee_id", "sp_id_dup"),
+    ("employees", 1, "not_null", "employee_id", "hr_id_null"),
+    ("employees", 2, "unique", "employee_id", "hr_id_dup"),
+    ("employees", 3, "not_null", "gross_salary", "sal_null"),
+    ("employees", 4, "between", "gross_salary", "sal_range"),
+    ("employees", 5, "in_set", "transport_mode", "mode_bad"),
+    ("activities", 1, "unique", "activity_id", "act_id_dup"),
+    ("activities", 2, "not_null", "employee_id", "emp_null"),
+    ("activities", 3, "not_null", "start_date", "start_null"),
+    ("activities", 4, "not_null", "end_date", "end_null"),
+    ("activities", 5, "not_null", "sport_type", "sport_null"),
+    ("activities", 6, "between", "elapsed_seconds", "elapsed_bad"),
+    ("activities", 7, "between", "distance_m", "dist_bad"),
+    ("sports", 1, "unique", "employee_id", "sp_id_dup"),
 )
 
 
@@ -234,32 +234,32 @@ WITH hr AS (SELECT employee_id, count(*) AS n FROM hr_rows GROUP BY 1),
 act AS (SELECT activity_id, count(*) AS n FROM activities GROUP BY 1),
 sp AS (SELECT employee_id, count(*) AS n FROM sport_rows GROUP BY 1),
 r AS (
-  SELECT 'employees' AS suite, 1 AS rule_no, 'expect_column_values_to_not_be_null' AS rule, 'employee_id' AS column_name,
+  SELECT 'employees' AS suite, 1 AS rule_no, 'not_null' AS rule, 'employee_id' AS column_name,
          (SELECT count(*) FROM hr_rows WHERE employee_id IS NULL) AS n_failing
-  UNION ALL SELECT 'employees', 2, 'expect_column_values_to_be_unique', 'employee_id',
+  UNION ALL SELECT 'employees', 2, 'unique', 'employee_id',
          (SELECT coalesce(sum(n), 0) FROM hr WHERE employee_id IS NOT NULL AND n > 1)
-  UNION ALL SELECT 'employees', 3, 'expect_column_values_to_not_be_null', 'gross_salary',
+  UNION ALL SELECT 'employees', 3, 'not_null', 'gross_salary',
          (SELECT count(*) FROM hr_rows WHERE gross_salary IS NULL)
-  UNION ALL SELECT 'employees', 4, 'expect_column_values_to_be_between', 'gross_salary',
+  UNION ALL SELECT 'employees', 4, 'between', 'gross_salary',
          (SELECT count(*) FROM hr_rows WHERE gross_salary NOT BETWEEN 1 AND 500000)
-  UNION ALL SELECT 'employees', 5, 'expect_column_values_to_be_in_set', 'transport_mode',
+  UNION ALL SELECT 'employees', 5, 'in_set', 'transport_mode',
          (SELECT count(*) FROM hr_rows WHERE transport_mode NOT IN
             ('Marche/running', 'Vélo/Trottinette/Autres', 'véhicule thermique/électrique', 'Transports en commun'))
-  UNION ALL SELECT 'activities', 1, 'expect_column_values_to_be_unique', 'activity_id',
+  UNION ALL SELECT 'activities', 1, 'unique', 'activity_id',
          (SELECT coalesce(sum(n), 0) FROM act WHERE activity_id IS NOT NULL AND n > 1)
-  UNION ALL SELECT 'activities', 2, 'expect_column_values_to_not_be_null', 'employee_id',
+  UNION ALL SELECT 'activities', 2, 'not_null', 'employee_id',
          (SELECT count(*) FROM activities WHERE employee_id IS NULL)
-  UNION ALL SELECT 'activities', 3, 'expect_column_values_to_not_be_null', 'start_date',
+  UNION ALL SELECT 'activities', 3, 'not_null', 'start_date',
          (SELECT count(*) FROM activities WHERE start_date IS NULL)
-  UNION ALL SELECT 'activities', 4, 'expect_column_values_to_not_be_null', 'end_date',
+  UNION ALL SELECT 'activities', 4, 'not_null', 'end_date',
          (SELECT count(*) FROM activities WHERE end_date IS NULL)
-  UNION ALL SELECT 'activities', 5, 'expect_column_values_to_not_be_null', 'sport_type',
+  UNION ALL SELECT 'activities', 5, 'not_null', 'sport_type',
          (SELECT count(*) FROM activities WHERE sport_type IS NULL)
-  UNION ALL SELECT 'activities', 6, 'expect_column_values_to_be_between', 'elapsed_seconds',
+  UNION ALL SELECT 'activities', 6, 'between', 'elapsed_seconds',
          (SELECT count(*) FROM activities WHERE elapsed_seconds NOT BETWEEN 0 AND 86400)
-  UNION ALL SELECT 'activities', 7, 'expect_column_values_to_be_between', 'distance_m',
+  UNION ALL SELECT 'activities', 7, 'between', 'distance_m',
          (SELECT count(*) FROM activities WHERE distance_m NOT BETWEEN 0 AND 200000)
-  UNION ALL SELECT 'sports', 1, 'expect_column_values_to_be_unique', 'employee_id',
+  UNION ALL SELECT 'sports', 1, 'unique', 'employee_id',
          (SELECT coalesce(sum(n), 0) FROM sp WHERE employee_id IS NOT NULL AND n > 1)
 )
 SELECT suite, CAST(rule_no AS INTEGER) AS rule_no, rule, column_name, n_failing = 0 AS success,

@@ -245,8 +245,10 @@ def geocode_cache_fill(wh: Warehouse, hr_rows: DataFrame, gazetteer: DataFrame |
     """
     misses = geocode_cache_misses(hr_rows, wh.geocode_cache(), policy).select("address")
     if gazetteer is not None:
-        # One row per address, so a gazetteer listing a place twice cannot duplicate cache rows.
-        places = (gazetteer.groupBy("address").agg(F.min(F.struct("lat", "lon")).alias("_p"))
+        # One row per address, so a gazetteer listing a place twice cannot duplicate cache rows. Only places with a
+        # position count: one without must not hide another that has it.
+        places = (gazetteer.where("lat IS NOT NULL AND lon IS NOT NULL")
+                  .groupBy("address").agg(F.min(F.struct("lat", "lon")).alias("_p"))
                   .select("address", "_p.lat", "_p.lon"))
         resolved = misses.join(places, "address", "left")
     elif resolver is not None:

@@ -52,11 +52,11 @@ def report_kpi_summary(employee_report: DataFrame, run_ledger: DataFrame, run_id
                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The eleven-row summary of a run's employee report, with its stored quality figures.
 
-    Only employees with a reward in the run count; the run's quality row is
-    the one small record read on the driver.
+    Every row of the report counts. The run's quality row is the one small
+    record read on the driver.
     """
     quality = ledger_ops.fetch_quality(run_ledger, [run_id]).first()
-    return kpis.kpi_summary(employee_report.where(F.col("row_hash").isNotNull()), quality["score"],
+    return kpis.kpi_summary(employee_report, quality["score"],
                             quality["ge_passed"], quality["ge_total"], run_id, policy)
 
 
@@ -189,22 +189,22 @@ KPI_SUMMARY_SQL = f"""WITH t1 AS ({reports.EMPLOYEE_REPORT_SQL}),
 a AS (SELECT count(*) AS n, count_if(eligible_prime) AS n_prime, count_if(geo_alert_prime) AS n_alert,
              count_if(eligible_wellness) AS n_well, count_if(eligible_prime AND eligible_wellness) AS n_both,
              CAST(coalesce(sum(prime_amount), 0) AS DECIMAL(20,2)) AS cost
-      FROM t1 WHERE row_hash IS NOT NULL),
+      FROM t1),
 m AS (SELECT *, CASE WHEN n_prime = 0 THEN CAST(0 AS DECIMAL(20,2))
                      ELSE CAST((CAST(cost * 100 AS HUGEINT) * 2 + n_prime) // (2 * n_prime) AS DECIMAL(20,0)) / 100
                 END AS mean FROM a),
 q AS ({_LATEST_QUALITY_SQL})
-SELECT 1 AS ordinal, 'Total salariés' AS "Indicateur", CAST(n AS VARCHAR) AS "Valeur", 'personnes' AS "Unité" FROM m
-UNION ALL SELECT 2, 'Éligibles prime 5 %', CAST(n_prime AS VARCHAR), 'personnes' FROM m
-UNION ALL SELECT 3, 'dont alertes géo exclues', CAST(n_alert AS VARCHAR), 'personnes' FROM m
-UNION ALL SELECT 4, 'Éligibles bien-être', CAST(n_well AS VARCHAR), 'personnes' FROM m
-UNION ALL SELECT 5, 'Éligibles DEUX avantages', CAST(n_both AS VARCHAR), 'personnes' FROM m
-UNION ALL SELECT 6, 'Coût total primes/an', CAST(cost AS VARCHAR), 'EUR' FROM m
-UNION ALL SELECT 7, 'Prime moyenne/bénéf.', CAST(CAST(mean AS DECIMAL(20,2)) AS VARCHAR), 'EUR' FROM m
-UNION ALL SELECT 8, 'Score Data Quality', CAST(score AS VARCHAR), '/100' FROM q
-UNION ALL SELECT 9, 'GE expectations passées', ge_passed || '/' || ge_total, 'checks' FROM q
-UNION ALL SELECT 10, 'Version pipeline', '3.1.0', ''
-UNION ALL SELECT 11, 'Run ID', {reports.LATEST_RUN_SQL}, ''"""
+SELECT 1 AS ordinal, 'run' AS indicator, {reports.LATEST_RUN_SQL} AS value, CAST(NULL AS VARCHAR) AS unit
+UNION ALL SELECT 2, 'rules version', '3.1.0', NULL
+UNION ALL SELECT 3, 'employees in the report', CAST(n AS VARCHAR), 'people' FROM m
+UNION ALL SELECT 4, 'with a commute bonus', CAST(n_prime AS VARCHAR), 'people' FROM m
+UNION ALL SELECT 5, 'with wellness days', CAST(n_well AS VARCHAR), 'people' FROM m
+UNION ALL SELECT 6, 'with both', CAST(n_both AS VARCHAR), 'people' FROM m
+UNION ALL SELECT 7, 'refused for their distance', CAST(n_alert AS VARCHAR), 'people' FROM m
+UNION ALL SELECT 8, 'bonuses in a year', CAST(cost AS VARCHAR), 'EUR' FROM m
+UNION ALL SELECT 9, 'average bonus', CAST(CAST(mean AS DECIMAL(20,2)) AS VARCHAR), 'EUR' FROM m
+UNION ALL SELECT 10, 'data quality', CAST(score AS VARCHAR), 'points of 100' FROM q
+UNION ALL SELECT 11, 'data rules passed', ge_passed || ' of ' || ge_total, 'rules' FROM q"""
 
 QUALITY_SHEET_SQL = f"""WITH d AS (
   SELECT CASE WHEN json_valid(details_json) THEN details_json END AS j FROM run_ledger WHERE run_id = {reports.LATEST_RUN_SQL}),

@@ -75,7 +75,7 @@ def geocode_cache_fill(spark, sf_dir):
     wh = _warehouse(spark, sf_dir, "geocode_cache_fill", {GEOCODE_CACHE, HR_ROWS})
     cache = wh.geocode_cache()
     gazetteer = cache.where(F.col("provider") != F.lit(DEFAULT_POLICY.provider)).select(
-        "address", "lat", "lon").dropDuplicates(["address"])
+        "address", "lat", "lon")
     jobs.geocode_cache_fill(wh, wh.hr_rows(), gazetteer=gazetteer)
     return wh.geocode_cache().join(cache.select("cache_key"), "cache_key", "left_anti")
 
@@ -249,7 +249,7 @@ def personal_data_export(spark, sf_dir, employee_id: str = "E00000042"):
     s = _src(spark, sf_dir)
     out = scratch_folder(spark, "personal_data_export")
     export = erasure.personal_data_export(s.hr_rows, s.sport_rows, s.activities, s.reward_history, employee_id)
-    export.coalesce(1).write.json(out)
+    export.repartition(1).write.json(out)
     return spark.read.schema(export.schema).json(out)
 
 
@@ -263,7 +263,7 @@ def ledger_record_run(spark, sf_dir):
     new_ledger, _ = ledger_ops.record_run(wh.ledger(), run, report, NEW_RUN_ID, NEW_RUN_DATE)
     out = jobs.replace_ledger(wh, new_ledger, note="record run")
     audit = ledger_ops.audit_record(out.where(F.col("run_id") == F.lit(NEW_RUN_ID)))
-    audit.coalesce(1).write.json(f"{wh.store.root}/audit/{NEW_RUN_ID}")
+    audit.repartition(1).write.json(f"{wh.store.root}/audit/{NEW_RUN_ID}")
     return out
 
 

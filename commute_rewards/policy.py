@@ -59,7 +59,7 @@ class Policy:
     as_of: dt.date = dt.date(2026, 6, 1)
     provider: str = "google"
     sport_label_fixes: dict = field(default_factory=lambda: dict(SPORT_LABEL_FIXES))
-    product_name: str = "Sport Data Solution"
+    product_name: str = "Mobilité active"
     individual_messages: int = 3
 
     def with_(self, **changes) -> "Policy":

@@ -65,13 +65,13 @@ def test_cache_fill_resolves_each_miss_once(spark, sf001):
     assert set(addresses) == misses
 
 
-def test_kpi_summary_counts_match_the_stored_run(spark, sf001):
+def test_kpi_summary_counts_every_row_of_the_report(spark, sf001):
     s = Sources(spark, sf001)
-    summary = {r["ordinal"]: r["Valeur"] for r in q.kpi_summary(spark, sf001).collect()}
-    run_id = summary[11]
+    summary = {r["ordinal"]: r["value"] for r in q.kpi_summary(spark, sf001).collect()}
+    run_id = summary[1]
     kept = kept_employees(s.hr_rows, "employee_id").select("employee_id")
     run = s.reward_history.where(F.col("run_id") == run_id).join(kept, "employee_id").toPandas()
-    assert int(summary[1]) == len(run)
-    assert int(summary[2]) == int(run["eligible_prime"].eq(True).sum())
-    assert int(summary[4]) == int(run["eligible_wellness"].eq(True).sum())
-    assert summary[6] == f"{run['prime_amount'].dropna().sum():.2f}"
+    assert int(summary[3]) == kept.count()
+    assert int(summary[4]) == int(run["eligible_prime"].eq(True).sum())
+    assert int(summary[5]) == int(run["eligible_wellness"].eq(True).sum())
+    assert summary[8] == f"{run['prime_amount'].dropna().sum():.2f}"
