@@ -220,21 +220,27 @@ def shared_encoder(vocabulary: Vocabulary) -> Encoder:
     return _encoders[vocabulary.digest]
 
 
-def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+def encode_texts(
+    documents: DataFrame, vocabulary: Vocabulary, text: str = "text", *, decode: bool = False,
+) -> DataFrame:
     """Add token_ids, the whole text in tokens; a null or empty text has none.
 
-    Strings of special tokens in a text become those tokens. An input column named token_ids is replaced.
+    Strings of special tokens in a text become those tokens. With decode, decoded is added too, as `decode_tokens`
+    gives it, without a second pass through Python. Input columns named token_ids or decoded are replaced.
     """
-    kept = documents.drop("token_ids")
+    kept = documents.drop("token_ids", "decoded")
+    added = [_list("token_ids"), *([T.StructField("decoded", T.StringType())] if decode else [])]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(vocabulary)
         for batch in sliced(batches, text):
             ids, offsets = encoder.encode([t or "" for t in batch[text].to_pylist()])
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "token_ids"])
+            columns = [lists, *([_decoded(lists, vocabulary)] if decode else [])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns],
+                                             [*batch.schema.names, *[field.name for field in added]])
 
-    return kept.mapInArrow(encode, T.StructType([*kept.schema.fields, _list("token_ids")]))
+    return kept.mapInArrow(encode, T.StructType([*kept.schema.fields, *added]))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
@@ -249,16 +255,19 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_
 
 def _decoder(vocabulary: Vocabulary, ids: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content = vocabulary.tokens.__getitem__
         for batch in batches:
-            texts = [b"".join(map(content, row.tolist())).decode("utf-8", "replace")
-                     for row in _rows(batch[ids])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decoded(batch[ids], vocabulary)],
                                              [*batch.schema.names, "decoded"])
 
     return decode
 
 
+def _decoded(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    content = vocabulary.tokens.__getitem__
+    return pa.array([b"".join(map(content, row.tolist())).decode("utf-8", "replace") for row in _rows(lists)],
+                    pa.string())
+
+
 def _rows(lists: pa.Array) -> Iterator[np.ndarray]:
     flat, sizes = lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().fill_null(0).to_numpy()
     ends = np.cumsum(sizes)

@@ -24,8 +24,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the vocabulary in $TOKENIZER_DIR and decode it again, as digests."""
     vocabulary = bpe.Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = bpe.encode_texts(read(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return bpe.digests(bpe.decode_tokens(encoded, vocabulary))
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return bpe.digests(bpe.encode_texts(documents, vocabulary, decode=True))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

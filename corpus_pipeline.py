@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as tokens, and whether these decode to the same text."""
     vocabulary = bpe.Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary)
+    decoded = bpe.encode_texts(docs, vocabulary, decode=True)
     return decoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
 

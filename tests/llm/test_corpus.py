@@ -97,7 +97,8 @@ def test_bpe_equals_the_library_and_decodes(documents):
     assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [
         library.encode(t, add_special_tokens=False).ids for t in texts]
     decoded = bpe.decode_tokens(bpe.encode_texts(documents, vocabulary), vocabulary)
-    assert decoded.where("decoded <> coalesce(text, '') or decoded is null").count() == 0
+    for both in (decoded, bpe.encode_texts(documents, vocabulary, decode=True)):
+        assert both.where("decoded <> coalesce(text, '') or decoded is null").count() == 0
 
 
 def test_near_duplicates_by_brute_force(documents):
