@@ -143,7 +143,7 @@ def _split_quotas(draws: DataFrame, levels: int, seed: int) -> DataFrame:
             F.struct((F.col("shard") * 2).alias("shard"), F.col("left").alias("quotas")),
             F.struct((F.col("shard") * 2 + 1).alias("shard"),
                      F.zip_with("quotas", "left", lambda all_, part: all_ - part).alias("quotas")),
-        )).alias("half")).select("half.shard", "sources", "half.quotas")
+        )).alias("half")).select("half.shard", "sources", "half.quotas").transform(stored)
     return node.select("shard", F.explode(F.arrays_zip("sources", "quotas")).alias("of")).select(
         "shard", F.col("of.sources").alias("source"), F.col("of.quotas").alias("quota"))
 
