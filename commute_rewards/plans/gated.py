@@ -29,7 +29,9 @@ def gated_run(wh: Warehouse, run_id: str, out_root: str, policy: Policy = DEFAUL
     there when the score blocks. Otherwise compute and store the run's
     rewards, publish the report bundle and the outbox from the stored rewards,
     and mark the run successful with its figures and real duration. Only the
-    one-row verdict and small summaries reach the driver.
+    one-row verdict and small summaries reach the driver. A run that stopped
+    half-way is resumed by calling this again with its ID and date: each step
+    replaces what it wrote before, and a bundle already published stays.
     """
     started = time.monotonic()
     run_date = run_date or dt.datetime.now().replace(microsecond=0)
@@ -53,8 +55,12 @@ def gated_run(wh: Warehouse, run_id: str, out_root: str, policy: Policy = DEFAUL
     jobs.run_snapshot_write(wh, rewards, run_id)
     stored = wh.rewards([run_id])
     ledger = wh.ledger()
-    bundle = publish.report_bundle(spark, f"{out_root.rstrip('/')}/reports", run_id, hr, sports, feed, cache,
-                                   wh.rewards(), ledger, policy, stamp=run_date)
+    reports_root = f"{out_root.rstrip('/')}/reports"
+    try:
+        bundle = publish.report_bundle(spark, reports_root, run_id, hr, sports, feed, cache, wh.rewards(), ledger,
+                                       policy, stamp=run_date)
+    except publish.BundleExistsError as published:
+        bundle = f"{reports_root}/{published.args[0]}"
     outbox = publish.notification_outbox(spark, f"{out_root.rstrip('/')}/outbox", run_id, stored, hr, feed,
                                          ledger, run_date, policy)
     n_messages = outbox.count()

@@ -7,25 +7,21 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, Observation, functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from commute_rewards import schemas
 from commute_rewards.operators import erasure, ledger as ledger_ops
-from commute_rewards.operators.common import first_row_per_key
-from commute_rewards.operators.employees import SOURCE_ORDER
 from commute_rewards.operators.geo import geocode_cache_misses, validate_commutes
 from commute_rewards.operators.ingest import (
-    HR_HEADERS, SPORT_HEADERS, check_columns, clean_employees, clean_sports, first_arrival,
-    split_activities, storage_violations,
+    HR_HEADERS, SPORT_HEADERS, check_columns, clean_employees, clean_sports, constraint_violations, first_arrival,
+    split_activities,
 )
 from commute_rewards.plans.warehouse import (
-    ACTIVITIES, COMMUTE_CHECKS, EMPLOYEES, GEOCODE_CACHE, GEOCODE_MISSES, LEDGER, QUALITY_REPORTS, QUARANTINE,
-    REWARDS, SPORTS, Warehouse,
+    ACTIVITIES, ACTIVITY_FEED, COMMUTE_CHECKS, EMPLOYEES, GEOCODE_CACHE, GEOCODE_MISSES, LEDGER, QUALITY_REPORTS,
+    QUARANTINE, REWARDS, SPORT_ROWS, SPORTS, Warehouse,
 )
 from commute_rewards.policy import DEFAULT_POLICY, STATUS_ALERT, Policy
 
 log = logging.getLogger("commute_rewards")
-ID_SCHEMA = StructType([StructField("employee_id", StringType(), True)])
 
 
 class StorageRulesError(ValueError):
@@ -91,19 +87,18 @@ def full_refresh(wh: Warehouse, hr_rows: DataFrame, sport_rows: DataFrame, activ
                  policy: Policy = DEFAULT_POLICY, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Replace employees, sports and activities together, stamped with the load time.
 
-    The cleaned tables are checked against the storage rules first; when any
-    row breaks one, nothing is written and ``StorageRulesError`` says which
-    rules broke. The returned frame holds the rows written per table.
+    Every sport row and the first HR row of each employee, salaries as
+    delivered, are checked against the storage rules first; when any breaks
+    one, nothing is written and ``StorageRulesError`` says which rules broke.
+    Activities without valid times go to the quarantine table. The returned
+    frame holds the rows written per table.
     """
     stamp = loaded_at or _now()
     employees = clean_employees(hr_rows)
-    sports = (first_row_per_key(clean_sports(sport_rows, policy).where(F.col("employee_id").isNotNull()),
-                                ["employee_id"], SOURCE_ORDER)
-              .join(employees.select("employee_id"), "employee_id", "left_semi"))
+    sports = clean_sports(sport_rows, policy)
     valid, rejected = split_activities(activities)
     acts = first_arrival(valid)
-    violations = (storage_violations(employees.withColumn("source_file", F.lit(None).cast("string"))
-                                     .withColumn("source_row", F.lit(None).cast("int")), sports, acts)
+    violations = (constraint_violations(hr_rows, sport_rows, acts, policy)
                   .groupBy("table_name", "rule").agg(F.count("*").alias("n_rows")))
     broken = [tuple(r) for r in violations.collect()]  # at most one row per table and rule
     if broken:
@@ -144,25 +139,28 @@ def reset_results(wh: Warehouse) -> DataFrame:
 
 
 def cascade_erase_job(wh: Warehouse, ids: list[str] | None = None) -> DataFrame:
-    """Erase people who left HR from sports, activities and every run's rewards.
+    """Erase people who left HR from every stored table that names them.
 
-    Counts are computed on the current versions; the tables are then rewritten
-    without those IDs, the raw tables in one commit and the run slices in the
-    next, so readers see each table either before or after.
+    Counts are computed on the current versions of the sources and rewards.
+    Then the delivered and cleaned tables are rewritten in one commit, and in
+    the next those runs' rewards that hold an erased person, so readers see
+    each table either before or after. Folders of earlier versions stay until
+    the operator's retention removes them.
     """
     hr, sports, acts, rewards = wh.hr_rows(), wh.sport_rows(), wh.activity_feed(), wh.rewards()
     id_df = (erasure.departed_ids(hr, sports, acts, rewards) if ids is None
              else erasure.erase_ids_frame(wh.spark, ids))
-    # Materialise the ID list in the store so the rewrites do not recompute it
-    # from tables that are being replaced.
-    wh.store.replace_tables({"_erase_ids": id_df}, note="ids to erase")
-    id_df = wh.store.read("_erase_ids", ID_SCHEMA)
-    counts = erasure.erase_counts({"sport_rows": sports, "activities": acts, "reward_history": rewards},
-                                  id_df).collect()
-    wh.store.replace_tables({"sport_rows": erasure.without_ids(sports, id_df),
-                             "activity_feed": erasure.without_ids(acts, id_df)}, note="erase raw rows")
-    wh.store.rewrite_sliced(REWARDS, lambda df: erasure.without_ids(df, id_df), schemas.REWARDS,
-                            "run_id", note="erase rewards")
+    held = {SPORT_ROWS: sports, ACTIVITY_FEED: acts, EMPLOYEES: wh.employees(), SPORTS: wh.sports(),
+            ACTIVITIES: wh.activities(), QUARANTINE: wh.quarantine(), COMMUTE_CHECKS: wh.commute_checks()}
+    # The rewrites must not recompute the IDs from tables that are being replaced.
+    with wh.store.staged("ids_to_erase", id_df) as ids_on_disk:
+        counts = erasure.erase_counts({"sport_rows": sports, "activities": acts, "reward_history": rewards},
+                                      ids_on_disk).collect()
+        wh.store.replace_tables({name: erasure.without_ids(rows, ids_on_disk) for name, rows in held.items()
+                                 if wh.store.has(name)}, note="erase people")
+        runs = rewards.join(ids_on_disk, "employee_id", "left_semi").select("run_id").distinct().collect()
+        wh.store.rewrite_sliced(REWARDS, lambda df: erasure.without_ids(df, ids_on_disk), schemas.REWARDS,
+                                "run_id", [r["run_id"] for r in runs], note="erase rewards")
     return wh.spark.createDataFrame([tuple(r) for r in counts],
                                     "table_name string, rows_removed bigint, rows_kept bigint")
 

@@ -115,13 +115,13 @@ def ledger_fetch_quality(spark, sf_dir):
 # -- cleaning -----------------------------------------------------------------
 def hr_ingest(spark, sf_dir):
     wh = Warehouse(spark, scratch_folder(spark, "hr_ingest"))
-    jobs.hr_ingest_job(wh, _src(spark, sf_dir).hr_rows)
+    jobs.hr_ingest_job(wh, _src(spark, sf_dir).delivered_hr_rows)
     return wh.employees().select(*ingest.EMPLOYEE_COLUMNS)
 
 
 def sports_ingest(spark, sf_dir):
     wh = Warehouse(spark, scratch_folder(spark, "sports_ingest"))
-    jobs.sports_ingest_job(wh, _src(spark, sf_dir).sport_rows)
+    jobs.sports_ingest_job(wh, _src(spark, sf_dir).delivered_sport_rows)
     return wh.sports().select("employee_id", "declared_sport", "source_file", "source_row")
 
 
@@ -136,7 +136,7 @@ def full_refresh(spark, sf_dir):
     wh = Warehouse(spark, scratch_folder(spark, "full_refresh"))
     s = _src(spark, sf_dir)
     try:
-        written = jobs.full_refresh(wh, s.hr_rows, s.sport_rows, s.activities)
+        written = jobs.full_refresh(wh, s.delivered_hr_rows, s.delivered_sport_rows, s.activities)
         return written.select("table_name", F.lit("written").alias("outcome"), F.lit(None).cast("string")
                               .alias("rule"), F.col("rows_written").alias("n_rows"))
     except jobs.StorageRulesError as err:
@@ -151,7 +151,7 @@ def constraint_violations(spark, sf_dir):
 
 def column_contract(spark, sf_dir):
     s = _src(spark, sf_dir)
-    return ingest.column_contract(s.hr_rows, s.sport_rows)
+    return ingest.column_contract(s.delivered_hr_rows, s.delivered_sport_rows)
 
 
 def postal_code(spark, sf_dir):
@@ -418,10 +418,15 @@ def run_snapshot_write(spark, sf_dir):
 
 
 # -- whole job and maintenance -------------------------------------------------
-def gated_run(spark, sf_dir):
+def gated_run(spark, sf_dir, policy=DEFAULT_POLICY):
     root = scratch_folder(spark, "gated_run")
     wh = seed_warehouse(spark, sf_dir, f"{root}/warehouse")
-    return gated.gated_run(wh, NEW_RUN_ID, f"{root}/published", run_date=NEW_RUN_DATE)
+    return gated.gated_run(wh, NEW_RUN_ID, f"{root}/published", policy, run_date=NEW_RUN_DATE)
+
+
+def advisory_run(spark, sf_dir):
+    """The whole job where quality is scored and recorded but never stops the rewards."""
+    return gated_run(spark, sf_dir, DEFAULT_POLICY.with_(quality_threshold=0))
 
 
 def reset_results(spark, sf_dir):

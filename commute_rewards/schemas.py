@@ -1,7 +1,8 @@
 """Explicit schemas of the source tables and of the stored tables.
 
-Sources are always read with these schemas, so a run ID made only of digits
-stays text and a missing column fails at read time instead of downstream.
+Tables are read with these schemas, so a run ID made only of digits stays
+text. A column that the files lack reads as NULL; loads that must refuse such a
+file read it with ``read_as_found`` and check its headers.
 """
 
 from pyspark.sql.types import (

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
@@ -26,6 +28,8 @@ MANIFEST_DIR = "_manifests"
 PARALLEL_WRITES = 4
 # Partition column of a sliced write; the key column itself stays in the files.
 SLICE_COLUMN = "_slice"
+# How Spark names the folder of rows whose partition value is NULL or empty.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class CommitConflictError(RuntimeError):
@@ -136,6 +140,15 @@ class TableStore:
             raise
         return rel
 
+    @contextmanager
+    def staged(self, name: str, df: DataFrame) -> Iterator[DataFrame]:
+        """Rows on disk for as long as the block runs; they belong to no version and are removed after it."""
+        rel = self._write(name, df, "staged")
+        try:
+            yield self.spark.read.schema(df.schema).parquet(f"{self.root}/{rel}")
+        finally:
+            self._fs.delete_own(rel)
+
     def _write_all(self, jobs: dict[tuple, tuple[str, DataFrame, str]]) -> dict[tuple, str]:
         """Run independent writes ``{key: (table, frame, label)}`` concurrently; return their folders."""
         if len(jobs) <= 1:
@@ -204,19 +217,19 @@ class TableStore:
         current = {k: v for k, v in tables.get(name, {}).items() if k not in keys}
         return self._commit(version, {**tables, name: current}, note)
 
-    def rewrite_sliced(self, name: str, transform, schema: StructType, key_col: str,
+    def rewrite_sliced(self, name: str, transform, schema: StructType, key_col: str, keys: list[str | None],
                        note: str = "rewrite") -> int:
-        """Apply a DataFrame transform to all slices of a table in one job and one commit.
+        """Apply a DataFrame transform to some slices of a table in one job and one commit.
 
-        Slices are keyed by ``key_col``; a slice left with no rows is dropped.
+        ``keys`` are their values of ``key_col``; a slice left with no rows is dropped.
         """
         version, tables = self.manifest()
-        old = tables.get(name, {})
-        if not old:
+        named = {key or NO_VALUE for key in keys}
+        current = {k: rel for k, rel in tables.get(name, {}).items() if k not in named}
+        dirs = [f"{self.root}/{rel}" for k, rel in tables.get(name, {}).items() if k in named]
+        if not dirs:
             return version
-        dirs = [f"{self.root}/{rel}" for rel in old.values()]
-        current = self._write_partitioned(name, transform(self.spark.read.schema(schema).parquet(*dirs)),
-                                          key_col)
+        current |= self._write_partitioned(name, transform(self.spark.read.schema(schema).parquet(*dirs)), key_col)
         return self._commit(version, {**tables, name: current}, note)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from commute_rewards.schemas import SOURCE_SCHEMAS
 
@@ -19,6 +20,17 @@ def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def read_as_found(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read one input table with the columns its files really have, so that headers can be checked.
+
+    Declared columns have their declared type.
+    """
+    path = table_path(base, name)
+    declared = {field.name: field for field in SOURCE_SCHEMAS[name].fields}
+    found = [declared.get(field.name, field) for field in spark.read.parquet(path).schema.fields]
+    return spark.read.schema(StructType(found)).parquet(path)
+
+
 class Sources:
     """Lazy handles on the six input tables under one folder."""
 
@@ -37,6 +49,16 @@ class Sources:
     def sport_rows(self) -> DataFrame:
         return self._read("sport_rows")
 
+    @property
+    def delivered_hr_rows(self) -> DataFrame:
+        """HR rows with the headers that were delivered."""
+        return read_as_found(self.spark, self.base, "hr_rows")
+
+    @property
+    def delivered_sport_rows(self) -> DataFrame:
+        """Sport declarations with the headers that were delivered."""
+        return read_as_found(self.spark, self.base, "sport_rows")
+
     @property
     def activities(self) -> DataFrame:
         return self._read("activities")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from commute_rewards import schemas
 from commute_rewards.operators import ledger as ledger_ops, reports
-from commute_rewards.operators.ingest import activity_ingest
+from commute_rewards.operators.ingest import MissingColumnsError, activity_ingest
 from commute_rewards.operators.quality import quality_report
 from commute_rewards.operators.rewards import compute_rewards
-from commute_rewards.plans import gated, jobs, publish
+from commute_rewards.plans import gated, jobs, publish, queries
 from commute_rewards.plans.warehouse import Warehouse, seed_warehouse
+from commute_rewards.policy import DEFAULT_POLICY
 from commute_rewards.sources.tables import Sources
 from commute_rewards.streaming import incremental
 from commute_rewards.sources.store import TableStore
@@ -71,6 +72,22 @@ def test_cascade_erase_twice_removes_nothing_more(spark, data_root, scratch):
     assert {t: r.rows_kept for t, r in second.items()} == {t: r.rows_kept for t, r in first.items()}
 
 
+def test_cascade_erase_reaches_cleaned_tables_and_only_their_runs(spark, small, scratch):
+    wh = seed_warehouse(spark, small, scratch)
+    jobs.hr_ingest_job(wh, wh.hr_rows())
+    jobs.sports_ingest_job(wh, wh.sport_rows())
+    jobs.activity_ingest_job(wh, wh.activity_feed())
+    gone = wh.rewards().where("employee_id IS NOT NULL").orderBy("run_id", "employee_id").first().employee_id
+    runs = {r.run_id for r in wh.rewards().where(F.col("employee_id") == gone).select("run_id").distinct().collect()}
+    before = wh.store.slices("rewards")
+    jobs.cascade_erase_job(wh, [gone])
+    for table in (wh.sport_rows(), wh.activity_feed(), wh.employees(), wh.sports(), wh.activities(), wh.rewards()):
+        assert table.where(F.col("employee_id") == gone).count() == 0 < table.count()
+    after = wh.store.slices("rewards")
+    assert {k for k in before if before[k] != after.get(k)} == runs
+    assert not os.listdir(f"{scratch}/ids_to_erase")
+
+
 def test_record_run_refuses_known_id(spark, small, scratch):
     wh = seed_warehouse(spark, small, scratch)
     s = Sources(spark, small)
@@ -144,6 +161,41 @@ def test_full_refresh_refuses_broken_rules(spark, small, scratch):
     assert err.value.violations and wh.store.manifest() == (0, {})
 
 
+@pytest.mark.parametrize(("table", "rule", "change"), [
+    ("employee_sports", "pk_duplicate", lambda hr, sp: (hr, sp.unionByName(sp))),
+    ("employee_sports", "fk_missing", lambda hr, sp: (hr, sp.withColumn("employee_id", F.lit("E-GONE")))),
+    ("employee_sports", "pk_null", lambda hr, sp: (hr, sp.withColumn("employee_id", F.lit(None).cast("string")))),
+    ("employees", "salary_precision", lambda hr, sp: (hr.withColumn("gross_salary", F.lit(2e9)), sp)),
+    ("employees", "salary_precision", lambda hr, sp: (hr.withColumn("gross_salary", F.lit(100.005)), sp)),
+])
+def test_full_refresh_reports_instead_of_dropping(spark, scratch, table, rule, change):
+    wh = Warehouse(spark, scratch)
+    # One made-up employee with one sport, each time with one fault.
+    hr = spark.createDataFrame([("E1", "Doe", "Kim", 30000.0, "f", 2)],
+                               "employee_id string, last_name string, first_name string, gross_salary double, "
+                               "source_file string, source_row int")
+    for name in set(schemas.HR_ROWS.names) - set(hr.columns):
+        hr = hr.withColumn(name, F.lit(None).cast("string"))
+    sports = spark.createDataFrame([("E1", "Running", "s", 2)], schemas.SPORT_ROWS)
+    hr, sports = change(hr, sports)
+    with pytest.raises(jobs.StorageRulesError) as err:
+        jobs.full_refresh(wh, hr, sports, spark.createDataFrame([], schemas.ACTIVITIES))
+    assert {(t, r) for t, r, _ in err.value.violations} == {(table, rule)}
+    assert wh.store.manifest() == (0, {})
+
+
+def test_loads_check_the_headers_of_the_files(spark, small, scratch):
+    s = Sources(spark, small)
+    s.hr_rows.drop("transport_mode").withColumn("surprise", F.lit(1)).write.parquet(f"{scratch}/hr_rows.parquet")
+    s.sport_rows.drop("declared_sport").write.parquet(f"{scratch}/sport_rows.parquet")
+    verdicts = {(r.source, r.column_name): (r.verdict, r.blocking) for r in queries.column_contract(spark, scratch).collect()}
+    assert verdicts["hr", "transport_mode"] == ("missing", True) == verdicts["sport", "declared_sport"]
+    assert verdicts["hr", "surprise"] == ("extra", True) and verdicts["hr", "address"] == ("ok", True)
+    for load in (queries.hr_ingest, queries.sports_ingest):
+        with pytest.raises(MissingColumnsError):
+            load(spark, scratch)
+
+
 def test_full_refresh_writes_clean_inputs(spark, small, scratch):
     wh = Warehouse(spark, scratch)
     s = Sources(spark, small)
@@ -151,7 +203,9 @@ def test_full_refresh_writes_clean_inputs(spark, small, scratch):
                          "AND first_name IS NOT NULL AND length(contract_type) <= 16")
     known = hr.select("employee_id").distinct()
     acts = s.activities.join(known, "employee_id", "left_semi")
-    out = {r.table_name: r.rows_written for r in jobs.full_refresh(wh, hr, s.sport_rows, acts).collect()}
+    sports = s.sport_rows.join(known, "employee_id", "left_semi").dropDuplicates(["employee_id"])
+    out = {r.table_name: r.rows_written for r in jobs.full_refresh(wh, hr, sports, acts).collect()}
+    assert out["employee_sports"] == sports.count()
     assert out["employees"] == hr.select("employee_id").distinct().count()
     assert wh.employees().where(F.col("loaded_at").isNull()).count() == 0
 
@@ -172,15 +226,22 @@ def test_incremental_load_resumes_after_stop(spark, small, scratch):
                       ).count() > 0
 
 
-def test_gated_run_end_to_end(spark, small, scratch):
+def test_gated_run_resumes_after_a_stop(spark, small, scratch, monkeypatch):
     wh = seed_warehouse(spark, small, f"{scratch}/wh")
-    out = gated.gated_run(wh, RUN, f"{scratch}/pub", run_date=WHEN).first()
+    lenient = DEFAULT_POLICY.with_(quality_threshold=0)
+
+    def stop(*a, **k):
+        raise RuntimeError("made-up failure for the test")
+    with monkeypatch.context() as patched:
+        patched.setattr(ledger_ops, "finalize_runs", stop)
+        with pytest.raises(RuntimeError):
+            gated.gated_run(wh, RUN, f"{scratch}/pub", lenient, run_date=WHEN)
+    assert wh.ledger().where(F.col("run_id") == RUN).first().status == "DQ_CHECKED"
+    out = gated.gated_run(wh, RUN, f"{scratch}/pub", lenient, run_date=WHEN).first()
     led = wh.ledger().where(F.col("run_id") == RUN).first()
-    if out.blocking:
-        assert led.status == "DQ_CHECKED" and RUN not in _counts_by_run(wh.rewards())
-    else:
-        assert led.status == "SUCCESS" and led.n_employees == wh.rewards([RUN]).count()
-        assert out.n_messages == 4
+    assert out.blocking is False and out.n_messages == 4
+    assert led.status == "SUCCESS" and led.n_employees == wh.rewards([RUN]).count() > 0
+    assert [f"{scratch}/pub/reports/{name}" for name in os.listdir(f"{scratch}/pub/reports")] == [out.bundle]
 
 
 def test_gated_run_blocks_below_threshold(spark, small, scratch):
