@@ -30,7 +30,10 @@ def activity_stream_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def activity_stream_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return st.stream_counts(spark, _run_stream(spark, sf_dir, "activity_stream_counts"))
+    root = scratch_folder(spark, "activity_stream_counts")
+    feed = st.read_feed_stream(spark, sf_dir, "activities.parquet")
+    st.start_count_stream(feed, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return st.stream_counts(spark, f"{root}/out")
 
 
 def wellness_threshold_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
