@@ -1,7 +1,7 @@
 """Score texts by a byte model learned from the corpus, beside a word model as a yardstick.
 
 Both models learn from counts over all training texts. Their frequent part has a bounded size and goes to every task;
-the counts of rarer words meet the documents that use them in a shuffle.
+the counts of rarer words, and of what follows rarer contexts, meet the documents that use them in a shuffle.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from commute_rewards.llm.storage import stored
 from commute_rewards.llm.text import sliced, utf8, word_hashes
 
 ORDER = 5
-#: A context is kept if at least this share of all bytes follow it, so each length has 2 ** 17 at most.
-CONTEXT_SHARE = 2.0**-17
+#: So many of the most frequent contexts go to every task.
+CONTEXTS = 1 << 17
 #: Words with at least this share of all tokens are frequent: 2 ** 20 of them at most.
 WORD_SHARE = 2.0**-20
 END_WORD = np.uint64(1)
@@ -108,17 +108,22 @@ def _shortened(batches: Batches) -> Batches:
                 "following": pa.array((ends & np.uint64(255)).astype(np.int32)), "count": pa.array(sums)})
 
 
-def _learn_trie(strings: DataFrame, total: int) -> ppm.ContextTrie:
-    """Build the trie of the contexts that are frequent enough."""
+def _learn_trie(strings: DataFrame) -> ppm.ContextTrie:
+    """Build the trie of the most frequent contexts, CONTEXTS at most; equally frequent ones stay together."""
     counted = strings.mapInArrow(_shortened, "context long, following int, count long").groupBy(
         "context", "following").agg(F.sum("count").alias("count"))
     contexts = counted.groupBy("context").agg(
         F.sum("count").alias("total"), F.collect_list(F.struct("following", "count")).alias("seen"))  # 256 at most
-    kept = contexts.where(F.col("total") >= total * CONTEXT_SHARE).select("context", F.inline("seen")).toArrow()
+    contexts = contexts.transform(stored)
+    sizes = contexts.groupBy(F.length(F.bin("total")).alias("bits")).count().orderBy(F.desc("bits")).collect()
+    fitting = np.cumsum([r["count"] for r in sizes]) <= CONTEXTS
+    least = 1 << (sizes[max(int(fitting.sum()), 1) - 1]["bits"] - 1) if sizes else 1
+    kept = contexts.where(F.col("total") >= least).select("context", F.inline("seen")).toArrow()
     context = kept["context"].to_numpy().view(np.uint64)
     string = ((context & np.uint64((1 << 56) - 1)) << np.uint64(8)) | kept["following"].to_numpy().astype(np.uint64)
     size = (context >> np.uint64(56)).astype(int)
-    return ppm.build_trie([(string[size == k], kept["count"].to_numpy()[size == k]) for k in range(1, ORDER + 2)])
+    return ppm.build_trie([(string[size == k], kept["count"].to_numpy()[size == k]) for k in range(1, ORDER + 2)],
+                          complete=bool(fitting.all()))
 
 
 def score_texts(
@@ -143,7 +148,7 @@ def score_texts(
     sums = {r["kind"]: r for r in counts.groupBy("kind").agg(
         F.sum("distinct").alias("distinct"), F.sum("total").alias("total")).collect()}
     tokens, distinct = (sums["words"]["total"], sums["words"]["distinct"]) if sums else (0, 0)
-    trie = _learn_trie(strings, sums["strings"]["total"] if sums else 0)
+    trie = _learn_trie(strings)
     frequent = words.mapInArrow(_frequent(max(tokens * WORD_SHARE, 1), "word"), "word long, count long").toArrow()
     names = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(names)
@@ -153,19 +158,27 @@ def score_texts(
     kind = documents.schema[key].dataType
     fields = [T.StructField("row", T.LongType()), T.StructField("key", kind), T.StructField("n_tokens", T.LongType()),
               T.StructField("score", T.DoubleType()), T.StructField("known", T.LongType()),
-              T.StructField("sum", T.DoubleType()), T.StructField("rare", T.BinaryType())]
+              T.StructField("sum", T.DoubleType()), T.StructField("rare", T.BinaryType()),
+              T.StructField("strings", T.BinaryType())]
     scored = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
                               F.col(text).alias("text")).mapInArrow(_scorer(model), T.StructType(fields)).transform(stored)
-    asked = scored.select("row", "rare").mapInArrow(_ask(parts), "part int, names binary, rows binary, counts binary")
+    packed = "part int, names binary, rows binary, counts binary"
+    asked = scored.select("row", F.col("rare").alias("names")).mapInArrow(_ask(parts, part_of), packed)
     known = words.select("part", "names", F.lit(None).cast("binary").alias("rows"), "counts")
-    answers = asked.union(known).groupBy("part").applyInArrow(
-        _answer(parts), "part int, rows binary, known binary, sums binary")
-    rare = answers.groupBy("part").applyInArrow(_collected, "row long, rare_known long, rare_sum double")
+    answered = "part int, rows binary, known binary, sums binary, scores binary"
+    answers = asked.union(known).groupBy("part").applyInArrow(_answer(parts), answered)
+    if not trie.complete:
+        asked = scored.select("row", F.col("strings").alias("names")).mapInArrow(_ask(parts, _context_part), packed)
+        answers = answers.union(asked.union(strings.mapInArrow(_rarer_strings(model, parts), packed)).groupBy(
+            "part").applyInArrow(_predict(model, parts), answered))
+    rare = answers.groupBy("part").applyInArrow(
+        _collected, "row long, rare_known long, rare_sum double, rare_score double")
     level = float(np.log10(tokens + 0.5 * (distinct + 1)))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare", "strings").join(rare, "row", "left").select(
         F.col("key").alias(key), "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("sum") + F.coalesce("rare_sum", F.lit(0.0)) - F.col("n_tokens") * level).alias("base_score"), "score")
+        (F.col("sum") + F.coalesce("rare_sum", F.lit(0.0)) - F.col("n_tokens") * level).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
 
 
 def _scorer(model: object) -> Callable[[Batches], Batches]:
@@ -186,25 +199,90 @@ def _scorer(model: object) -> Callable[[Batches], Batches]:
             order = np.argsort(texts, kind="stable")
             ends = np.cumsum(np.bincount(texts, minlength=len(batch))).tolist()
             rare = rare[order]
+            data, limits = canonical(batch["text"])
+            scores, places, depths = trie.code_lengths(data, limits)
+            order = np.argsort(places)
+            places, depths = places[order], depths[order]
+            strings = _marked(data, limits, places, depths) if len(places) else np.zeros(0, np.uint64)
+            cuts = np.searchsorted(places, limits).tolist()
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["key"], pa.array(np.diff(bounds) + 1),
-                 pa.array(trie.code_lengths(*canonical(batch["text"]))),
+                 pa.array(scores),
                  pa.array(np.bincount(owner[known], minlength=len(batch))), pa.array(sums),
-                 pa.array([rare[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary())],
-                ["row", "key", "n_tokens", "score", "known", "sum", "rare"])
+                 pa.array([rare[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary()),
+                 pa.array([strings[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                ["row", "key", "n_tokens", "score", "known", "sum", "rare", "strings"])
 
     return score
 
 
-def _ask(parts: int) -> Callable[[Batches], Batches]:
-    """Send the rare words of texts to the parts that know their counts."""
+def _marked(data: np.ndarray, bounds: np.ndarray, places: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    """The strings that end at these places; the two top bytes say how long their contexts are, in the trie and in all."""
+    within = places - bounds[np.searchsorted(bounds, places, side="right") - 1]
+    full = np.minimum(within + 1, ORDER).astype(np.uint64)
+    return _strings(data, bounds)[places] | depths.astype(np.uint64) << np.uint64(48) | full << np.uint64(56)
+
+
+def _unmarked(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    marks = (names >> np.uint64(48)).astype(np.int64)
+    return names & np.uint64((1 << 48) - 1), marks & 255, marks >> 8
+
+
+def _context_part(names: np.ndarray, parts: int) -> np.ndarray:
+    """Strings go by the shortest end of their context that the trie lacks, so all that is longer is there too.
+
+    As the trie has the frequent ones, none of these ends draws many strings.
+    """
+    strings, depths, _ = _unmarked(names)
+    size = (depths + 1).astype(np.uint64)
+    ends = (strings >> np.uint64(8)) & ((np.uint64(1) << np.uint64(8) * size) - np.uint64(1))
+    return part_of(ends | size << np.uint64(56), parts)
+
+
+def _rarer_strings(model: object, parts: int) -> Callable[[Batches], Batches]:
+    """Send the counted strings whose context the trie lacks to the parts that predict by them."""
+
+    def choose(batches: Batches) -> Batches:
+        trie = model.value[0]
+        for batch in batches:
+            names, counts = unpack(batch["names"], np.uint64), unpack(batch["counts"], np.int64)
+            depths = trie.depths(names >> np.uint64(8))
+            rare = depths < ORDER
+            names = names[rare] | depths[rare].astype(np.uint64) << np.uint64(48)
+            packed = pack(_context_part(names, parts), names=names, counts=counts[rare])
+            yield packed.append_column("rows", pa.nulls(len(packed), pa.binary())).select(
+                ["part", "names", "rows", "counts"])
+
+    return choose
+
+
+def _predict(model: object, parts: int) -> Callable[[pa.Table], pa.Table]:
+    """Add up the log10 probabilities of the strings that each text asks for."""
+
+    def predict(table: pa.Table) -> pa.Table:
+        holds = pa.array(table["counts"].is_valid().to_numpy())
+        own, asked = table.filter(holds), table.filter(pa.compute.invert(holds))
+        held, depths, _ = _unmarked(unpack(own["names"], np.uint64))
+        names, name = np.unique(unpack(asked["names"], np.uint64), return_inverse=True)
+        strings, known, full = _unmarked(names)
+        chances = model.value[0].rarer(held, unpack(own["counts"], np.int64), depths, strings, known, full)
+        each, which = np.unique(unpack(asked["rows"], np.int64), return_inverse=True)
+        nothing = np.zeros(len(each), np.int64)
+        return pa.Table.from_batches([pack(part_of(each, parts), rows=each, known=nothing, sums=nothing.astype(float),
+                                           scores=np.bincount(which, chances[name], len(each)))])
+
+    return predict
+
+
+def _ask(parts: int, place: Callable[[np.ndarray, int], np.ndarray]) -> Callable[[Batches], Batches]:
+    """Send what texts ask for to the parts that know the counts."""
 
     def ask(batches: Batches) -> Batches:
         for batch in batches:
-            names = unpack(batch["rare"], np.uint64)
-            sizes = np.array([len(row or b"") // 8 for row in batch["rare"].to_pylist()], np.int64)
+            names = unpack(batch["names"], np.uint64)
+            sizes = np.array([len(row or b"") // 8 for row in batch["names"].to_pylist()], np.int64)
             rows = np.repeat(batch["row"].to_numpy(), sizes)
-            packed = pack(part_of(names, parts), names=names, rows=rows)
+            packed = pack(place(names, parts), names=names, rows=rows)
             yield packed.append_column("counts", pa.nulls(len(packed), pa.binary()))
 
     return ask
@@ -223,7 +301,8 @@ def _answer(parts: int) -> Callable[[pa.Table], pa.Table]:
         each, which = np.unique(rows, return_inverse=True)
         known = np.bincount(which, found > 0, len(each)).astype(np.int64)
         sums = np.bincount(which, np.log10(found + 0.5), len(each))
-        return pa.Table.from_batches([pack(part_of(each, parts), rows=each, known=known, sums=sums)])
+        return pa.Table.from_batches([pack(part_of(each, parts), rows=each, known=known, sums=sums,
+                                           scores=np.zeros(len(each)))])
 
     return answer
 
@@ -232,4 +311,5 @@ def _collected(table: pa.Table) -> pa.Table:
     rows, which = np.unique(unpack(table["rows"], np.int64), return_inverse=True)
     known, sums = unpack(table["known"], np.int64), unpack(table["sums"], np.float64)
     return pa.table({"row": rows, "rare_known": np.bincount(which, known, len(rows)).astype(np.int64),
-                     "rare_sum": np.bincount(which, sums, len(rows))})
+                     "rare_sum": np.bincount(which, sums, len(rows)),
+                     "rare_score": np.bincount(which, unpack(table["scores"], np.float64), len(rows))})

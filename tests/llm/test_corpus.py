@@ -233,6 +233,14 @@ def test_scores_by_brute_force(documents, corpus):
         assert r.score < 0
 
 
+def test_rare_contexts_count_as_much_as_frequent_ones(documents, monkeypatch):
+    training = documents.where("doc_id % 5 <> 1")
+    whole = {r.doc_id: r.score for r in scoring.score_texts(documents, training).collect()}
+    monkeypatch.setattr(scoring, "CONTEXTS", 40)
+    split = {r.doc_id: r.score for r in scoring.score_texts(documents, training).collect()}
+    assert split == pytest.approx(whole, rel=1e-4)
+
+
 def test_pipeline_keeps_one_copy_of_clean_documents(spark, documents):
     docs = documents
     for name, stage in corpus_pipeline.STAGES[:3]:
