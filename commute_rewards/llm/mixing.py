@@ -108,19 +108,25 @@ def _targets(sources: DataFrame, weights: Sequence[float], most_repeats: int) ->
 def _drawn_blocks(blocks: DataFrame, targets: DataFrame, most_repeats: int, seed: int) -> DataFrame:
     """How many copies of each block come nearest to the target of its source.
 
-    Whole passes over the source come first, then blocks in permuted order while they fit, then the one of the rest
-    that best fills the gap.
+    Whole passes over the source come first, then in permuted order every block that still fits, then the one of the
+    rest that best fills the gap.
     """
     joined = blocks.alias("b").join(targets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source"))).select(
         "b.*", "source_size", "target")
     order = F.pmod(F.col("block") * 387 + F.xxhash64("source", F.lit(seed)), F.lit(BLOCKS))
     by_source = Window.partitionBy("source")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    filled = (
-        joined.withColumn("position", order).withColumn("passes", passes)
+    sources = (
+        joined.withColumn("position", order).groupBy("source", "source_size", "target")
+        .agg(F.array_sort(F.collect_list(F.struct("position", "block", "words"))).alias("blocks"))  # BLOCKS at most
+        .withColumn("passes", passes)
         .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
-        .withColumn("fits", F.sum("words").over(by_source.orderBy("position")) <= F.col("rest"))
-        .withColumn("gap", F.col("rest") - F.sum(F.when(F.col("fits"), F.col("words")).otherwise(0)).over(by_source))
+        .withColumn("taken", _fitting("blocks", F.col("rest")))
+    )
+    filled = (
+        sources.select("source", "source_size", "target", "passes", "rest", "taken", F.inline("blocks"))
+        .withColumn("fits", F.array_contains("taken.positions", F.col("position").cast("int")))
+        .withColumn("gap", F.col("rest") - F.col("taken.words"))
         .withColumn("miss", F.when(~F.col("fits"), F.abs(F.col("words") - F.col("gap"))))
         .withColumn("nearest", F.row_number().over(by_source.orderBy(F.col("miss").asc_nulls_last(), "position")) == 1)
     )
@@ -129,6 +135,15 @@ def _drawn_blocks(blocks: DataFrame, targets: DataFrame, most_repeats: int, seed
     return filled.select("source", "block", "position", "words", "source_size", "target", copies.alias("copies"))
 
 
+def _fitting(blocks: str, room: Column) -> Column:
+    """The positions of the blocks that fit when each is taken that the ones before leave room for, and their words."""
+    start = F.struct(F.lit(0).cast("long").alias("words"), F.array().cast("array<int>").alias("positions"))
+    return F.aggregate(blocks, start, lambda taken, block: F.when(
+        taken.words + block.words <= room, F.struct(
+            (taken.words + block.words).alias("words"),
+            F.concat(taken.positions, F.array(block.position.cast("int"))).alias("positions"))).otherwise(taken))
+
+
 def _split_quotas(draws: DataFrame, levels: int, seed: int) -> DataFrame:
     """Split each source's number of drawn blocks among 2 ** levels shards: source, shard, quota."""
     quotas = draws.groupBy("source").agg(F.sum("copies").alias("quota"))

@@ -87,6 +87,16 @@ def test_mixture_meets_targets_within_limits(spark):
     assert mixing.mix_documents(table.limit(0)).count() == 0
 
 
+def test_mixture_goes_on_after_a_document_that_does_not_fit(spark):
+    for long in range(3):
+        rows = [(i, "w " * (20_000 if i == long else 200), "a") for i in range(101)]
+        rows += [(200 + i, "w " * 200, "b") for i in range(100)]
+        table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        plan = mixing.plan_mixture(table, weights=(9, 51)).toPandas()
+        part = plan[plan["source"] == "a"]
+        assert abs((part["size"] * part["shards"].map(len)).sum() - part["target"].iloc[0]) <= 400
+
+
 def test_bpe_equals_the_library_and_decodes(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary, library = bpe.Vocabulary.from_file(path), Tokenizer.from_file(path)
