@@ -2,7 +2,8 @@
 
 Each table projects a vector on a few random Gaussian directions and cuts every projection into slots; the slots make
 its bucket. A query visits its own bucket in each table and then those next to it, in the order in which they are
-expected to hold neighbours. What it meets there is ranked by exact distance.
+expected to hold neighbours. What it meets there is ranked by exact distance. Queries that meet too few rows, as those
+far from all others do, are compared with the whole table.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from commute_rewards.llm.vectors import best_of_each, fewest_copies, keep_best, matrix, usable_vectors
+from commute_rewards.llm.storage import stored
+from commute_rewards.llm.vectors import LARGEST, best_of_each, fewest_copies, keep_best, matrix, usable_vectors
 
 TABLES = 6
 SLOT = 2.0  # in standard deviations of a projection
@@ -24,6 +26,7 @@ BUCKET_ROWS = 64
 PART_ROWS = 1 << 16  # of the index, in one task
 SENT = 1024
 PAIRS = 100_000
+QUERIES = 1 << 12  # compared with a part of the whole table at once
 
 
 @dataclass
@@ -131,25 +134,69 @@ def nearest_neighbours(
     """For each query, the `most` nearest other rows found, by Euclidean distance.
 
     Queries are the rows whose key is divisible by `every`; the index holds every row. Ties go to the smaller key.
-    Returns query_id, rank, vec_id and score, the exact distance. The hashing is fitted on about `sample_rows` rows,
-    chosen by a hash of the key. Vectors of zeros take no part, nor do those that `usable_vectors` leaves out.
+    Each query gets `most` rows, or all others if there are fewer. Returns query_id, rank, vec_id and score, the exact
+    distance. The hashing is fitted on about `sample_rows` rows, chosen by a hash of the key. Vectors of zeros take no
+    part, nor do null, empty or non-finite ones and those of another length than most.
     """
-    rows = usable_vectors(embeddings, key=key, vector=vector, nonzero=True)
+    rows = usable_vectors(embeddings, key=key, vector=vector, nonzero=True, largest=math.inf)
     queries = rows.where(F.col("id") % every == 0)
     candidates = fewest_copies(rows, most + 1)
     count = candidates.count()
     chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < min(1.0, sample_rows / max(count, 1)) * (1 << 20)
-    sample = candidates.where(chosen).orderBy(F.xxhash64("id"), "id").select("vector").toArrow()
+    usual = F.forall("vector", lambda x: F.abs(x) < LARGEST)  # others would widen the slots for all
+    sample = candidates.where(chosen & usual).orderBy(F.xxhash64("id"), "id").select("vector").toArrow()
+    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(count / PART_ROWS))
     if len(sample) < 2:
-        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return _nearest_of_all(queries, candidates, parts, most)
     hashing = fit_hashing(matrix(sample["vector"]), count, most=most)
-    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(count / PART_ROWS))
     schema = "part long, id long, vector array<double>, places array<long>"
     asked = queries.mapInArrow(_placer(hashing.probes, parts), schema)
     held = candidates.mapInArrow(_placer(lambda v, table: hashing.buckets(v, table)[:, None], parts), schema)
     found = asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(
         _searcher(most), "query_id long, vec_id long, score double")
-    return best_of_each(found.distinct(), F.asc("score"), most)
+    best = best_of_each(found.distinct(), F.asc("score"), most).transform(stored)
+    served = best.where(F.col("rank") == most).select(F.col("query_id").alias("id"))
+    lacking = queries.join(served, "id", "left_anti").transform(stored)
+    if lacking.isEmpty():
+        return best
+    return best.join(served, best["query_id"] == served["id"], "left_semi").union(
+        _nearest_of_all(lacking, candidates, parts, most))
+
+
+def _nearest_of_all(queries: DataFrame, candidates: DataFrame, parts: int, most: int) -> DataFrame:
+    """Compare each query with every row, in blocks of both."""
+    rounds = max(1, math.ceil(queries.count() / QUERIES))
+    right = candidates.select("*", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"),
+                              F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round"))
+    every = F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))
+    left = queries.select("*", F.explode(every).alias("part"),
+                          F.pmod(F.xxhash64("id"), F.lit(rounds)).cast("int").alias("round"))
+
+    def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
+        best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        query_ids = asked["id"].to_numpy()
+        if len(asked) and len(held):
+            vectors, others, ids = matrix(asked["vector"]), matrix(held["vector"]), held["id"].to_numpy()
+            step = max(1, PAIRS // len(asked))
+            for start in range(0, len(ids), step):
+                some = ids[start : start + step]
+                query, near = np.nonzero(query_ids[:, None] != some[None])
+                distances = _distances(vectors[query], others[start + near])
+                best = keep_best(np.append(best[0], query), np.append(best[1], some[near]),
+                                 np.append(best[2], distances), most)
+        return pa.table({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]})
+
+    found = left.groupBy("part", "round").cogroup(right.groupBy("part", "round")).applyInArrow(
+        compare, "query_id long, vec_id long, score double")
+    return best_of_each(found, F.asc("score"), most)
+
+
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Euclidean distances of rows; very long differences are scaled, as their squares would overflow."""
+    apart = a - b
+    scale = np.abs(apart).max(axis=1, initial=0)
+    scale = np.where((scale > 1e150) & np.isfinite(scale), scale, 1.0)
+    return scale * np.sqrt(((apart / scale[:, None]) ** 2).sum(1))
 
 
 def _placer(
@@ -198,7 +245,7 @@ def _searcher(most: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
                 asker = np.repeat(query[start:end], counts)
                 other = query_ids[asker] != ids[near]
                 asker, near = asker[other], near[other]
-                distances = np.sqrt(((queries[asker] - vectors[near]) ** 2).sum(1))
+                distances = _distances(queries[asker], vectors[near])
                 best = keep_best(np.append(best[0], asker), np.append(best[1], ids[near]),
                                  np.append(best[2], distances), most)
                 start = end

@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 LARGEST = float(1 << 20)
 
 
-def usable_vectors(embeddings: DataFrame, *, key: str, vector: str, nonzero: bool = False) -> DataFrame:
+def usable_vectors(
+    embeddings: DataFrame, *, key: str, vector: str, nonzero: bool = False, largest: float = LARGEST,
+) -> DataFrame:
     """Columns id and vector (array of double) of the rows that a search can use.
 
-    Vectors that are null, empty, hold a null or non-finite component or one of 2 ** 20 and more, or differ in length
+    Vectors that are null, empty, hold a null or non-finite component or one of `largest` and more, or differ in length
     from most others take no part, nor do rows with a null id. With nonzero, vectors of zeros don't either.
     """
     rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    fine = F.forall("vector", lambda x: F.coalesce(F.abs(x) < LARGEST, F.lit(False)))
+    fine = F.forall("vector", lambda x: F.coalesce(F.abs(x) < largest, F.lit(False)))
     rows = rows.where(F.col("id").isNotNull() & (F.size("vector") > 0) & fine)
     if nonzero:
         rows = rows.where(F.exists("vector", lambda x: x != 0))

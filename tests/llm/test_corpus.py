@@ -230,6 +230,17 @@ def test_neighbours_recall_and_ties(vectors):
     assert neighbours.nearest_neighbours(table.limit(0)).count() == 0
 
 
+def test_far_off_queries_find_as_many_neighbours(spark):
+    rng = np.random.default_rng(8)
+    every = {i: rng.normal(size=8) * (1 if i % 50 else 10.0 ** (i // 50)) for i in range(400)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in every.items()], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, every=50).toPandas()
+    assert found.groupby("query_id").size().to_dict() == {q: 10 for q in range(0, 400, 50)}
+    for q in (150, 350):
+        nearest = sorted((float(np.linalg.norm(every[q] - v)), i) for i, v in every.items() if i != q)[:10]
+        assert found[found["query_id"] == q].sort_values("rank")["vec_id"].tolist() == [i for _, i in nearest]
+
+
 def test_scores_by_brute_force(documents, corpus):
     training = documents.where("doc_id % 5 <> 1")
     tokens = {r[0]: [w.lower() for w in words(r[1])] + [None] for r in corpus}
