@@ -1,5 +1,7 @@
 """Remove lines that repeat or nearly repeat an earlier line of the corpus.
 
+Exact repeats are found by a hash of the whole line, near ones as follows.
+
 Two lines within `most` edits share, exactly and nearly in place, at least one of the most + 1 segments of the shorter
 one. Segments of all lines form an index by length, position and content; each line probes it with the few substrings
 that could match. Candidates are verified by edit distance, with the diagonals of a narrow band as bits of one word.
@@ -162,16 +164,17 @@ def _banded(
 def remove_repeated_lines(
     documents: DataFrame, *, text: str = "text", key: str = "doc_id", most: int = 2, shortest: int = 24,
 ) -> DataFrame:
-    """Drop each line that is within `most` edits of a line that comes earlier in the corpus.
+    """Drop each line that equals a line earlier in the corpus or is within `most` edits of one.
 
-    Earlier means a smaller key or, in one text, further up. Lines of less than `shortest` bytes always stay; edits are
-    those of UTF-8 bytes. An input column n_lines, n_removed or n_links is replaced; all others are kept, the text
+    Earlier means a smaller key or, in one text, further up. Lines of white space always stay, and lines of less than
+    `shortest` bytes go only if they are equal; edits are those of UTF-8 bytes. An input column n_lines, n_removed or n_links is replaced; all others are kept, the text
     without its dropped lines. n_links counts the different lines elsewhere that are close to lines of the text. A null
     text stays null, has no lines and loses none. Rows of one key should be one text; further copies are treated alike.
     """
     parts = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    met = texts.mapInArrow(_places(shortest), "line long, id long, number int").transform(stored)
+    texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    met = texts.mapInArrow(_places, f"line long, id {kind}, number int").transform(stored)
     lines = met.groupBy("line").agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("times"))
     links = _close_lines(texts, lines, most, shortest, parts).transform(stored)
     first = lines.select("line", "first")
@@ -186,7 +189,7 @@ def remove_repeated_lines(
         F.coalesce(F.sum("links"), F.lit(0)).alias("n_links")).transform(stored)
     dropped = _sent(dropped, F.size("dropped") + 2)
     kept = documents.drop("n_lines", "n_removed", "n_links")
-    rows = kept.select(F.struct("*").alias("document"), F.col(key).cast("long").alias("id"))
+    rows = kept.select(F.struct("*").alias("document"), F.col(key).alias("id"))
     content = F.col("document")[text]
     every = F.split(content, "\n", -1)
     stays = F.filter(every, lambda line, number: ~F.array_contains("dropped", number))
@@ -214,15 +217,17 @@ def _hashed(batch: pa.RecordBatch, shortest: int) -> tuple[np.ndarray, Lines, np
     return data, lines, chosen, lines.part(chosen, 0, lines.sizes[chosen])
 
 
-def _places(shortest: int) -> Callable[[Batches], Batches]:
-    def place(batches: Batches) -> Batches:
-        for batch in sliced(batches, "text"):
-            _, lines, chosen, names = _hashed(batch, shortest)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names.view(np.int64)), batch["id"].take(pa.array(lines.texts[chosen])),
-                 pa.array(lines.numbers[chosen].astype(np.int32))], ["line", "id", "number"])
-
-    return place
+def _places(batches: Batches) -> Batches:
+    """Where each line stands that is more than white space."""
+    for batch in sliced(batches, "text"):
+        data, lines, chosen, names = _hashed(batch, 1)
+        written = np.append(0, np.cumsum((data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))))
+        starts = lines.starts[chosen]
+        full = written[starts + lines.sizes[chosen]] > written[starts]
+        chosen, names = chosen[full], names[full]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names.view(np.int64)), batch["id"].take(pa.array(lines.texts[chosen])),
+             pa.array(lines.numbers[chosen].astype(np.int32))], ["line", "id", "number"])
 
 
 def _close_lines(texts: DataFrame, lines: DataFrame, most: int, shortest: int, parts: int) -> DataFrame:

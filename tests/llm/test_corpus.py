@@ -171,7 +171,7 @@ def test_lines_by_brute_force(spark):
             for _ in range(rng.choice([0, 0, 1, 2, 3])):
                 line[rng.randrange(len(line))] = rng.choice(["x", "", "yz"])
             some.append("".join(line))
-        rows.append((i, "\n".join([*some, "short"]), "kept"))
+        rows.append((i, "\n".join([*some, "short", " ", f"short{i % 30}"]), "kept"))
     rows += [(90, None, "kept"), (91, "", "kept")]
     table = spark.createDataFrame(rows, "doc_id long, text string, n_links string")
     seen, expected = [], {}
@@ -179,10 +179,10 @@ def test_lines_by_brute_force(spark):
         kept = []
         for line in (text or "").split("\n"):
             long = len(line) >= 24
-            if not long or all(distance(line, other) > 2 for other in seen):
+            if not line.strip() or line not in seen and not (
+                    long and any(len(other) >= 24 and distance(line, other) <= 2 for other in seen)):
                 kept.append(line)
-            if long:
-                seen.append(line)
+            seen.append(line)
         expected[key] = None if text is None else "\n".join(kept)
     assert {r.doc_id: r.text for r in lines.remove_repeated_lines(table).collect()} == expected
 
