@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from commute_rewards.llm import bpe, language, lines, mixing, simhash
 from commute_rewards.session import scratch_folder
@@ -16,6 +16,13 @@ from commute_rewards.session import scratch_folder
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A key that only copies of a row share, in order of doc_id with nulls last."""
+    number = F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType))
+    return F.struct(F.col("doc_id").isNull().alias("missing"), number.alias("number"),
+                    F.xxhash64(*docs.columns).alias("content"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those whose language is hardly more than a guess."""
     model = language.fit_languages(docs)
@@ -26,15 +33,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that nearly repeat an earlier line; n_chars follows the text."""
-    cut = lines.remove_repeated_lines(docs).select(docs.columns)
+    keyed = docs.withColumn("row_key", row_key(docs))
+    cut = lines.remove_repeated_lines(keyed, key="row_key").select(docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-copies, keep the document with the smallest ID."""
-    groups = simhash.near_duplicates(docs, shingle=3, most=2)
-    chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of each group of near-copies, keep the document with the smallest ID; one without an ID if none has any."""
+    keyed = docs.withColumn("row_key", row_key(docs))
+    groups = simhash.near_duplicates(keyed, key="row_key", shingle=3, most=2)
+    chosen = groups.where(F.col("row_key") == F.col("component_id")).select("row_key")
+    return keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -269,3 +269,14 @@ def test_pipeline_keeps_one_copy_of_clean_documents(spark, documents):
         assert docs.columns == documents.columns, name
     kept = {r.doc_id for r in docs.collect()}
     assert {7, 30, 90} <= kept and not kept & {12, 13, 14} and len(kept) > 100
+
+
+def test_pipeline_keeps_documents_without_an_id_of_their_own(spark):
+    rng = random.Random(9)
+    texts = ["\n".join("".join(rng.choice("abcdefgh ") for _ in range(60)) for _ in range(5)) for _ in range(8)]
+    rows = [(i, text, "en", "s", len(text)) for i, text in zip([None, None, None, 4, 4, 4, 5, 6], texts)]
+    rows += [rows[0], (7, texts[3], "en", "s", len(texts[3]))]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = spark.createDataFrame(stage(spark, docs, "").collect(), DOCUMENTS)
+    assert set(texts) <= {r.text for r in docs.collect()}
