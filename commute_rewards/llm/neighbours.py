@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from commute_rewards.llm.storage import stored
+from commute_rewards.llm.text import mix
 from commute_rewards.llm.vectors import LARGEST, best_of_each, fewest_copies, keep_best, matrix, usable_vectors
 
 TABLES = 6
 SLOT = 2.0  # in standard deviations of a projection
 BUCKET_ROWS = 64
-PART_ROWS = 1 << 16  # of the index, in one task
+PART_ROWS = 1 << 16  # of the index, in one task; larger buckets are spread over several
 SENT = 1024
 PAIRS = 100_000
 QUERIES = 1 << 12  # compared with a part of the whole table at once
@@ -150,8 +151,13 @@ def nearest_neighbours(
         return _nearest_of_all(queries, candidates, parts, most)
     hashing = fit_hashing(matrix(sample["vector"]), count, most=most)
     schema = "part long, id long, vector array<double>, places array<long>"
-    asked = queries.mapInArrow(_placer(hashing.probes, parts), schema)
-    held = candidates.mapInArrow(_placer(lambda v, table: hashing.buckets(v, table)[:, None], parts), schema)
+
+    def own(vectors: np.ndarray, table: int) -> np.ndarray:
+        return hashing.buckets(vectors, table)[:, None]
+
+    crowded = _crowded(candidates, own) if count > PART_ROWS else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    asked = queries.mapInArrow(_placer(hashing.probes, parts, crowded, everywhere=True), schema)
+    held = candidates.mapInArrow(_placer(own, parts, crowded, everywhere=False), schema)
     found = asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(
         _searcher(most), "query_id long, vec_id long, score double")
     best = best_of_each(found.distinct(), F.asc("score"), most).transform(stored)
@@ -199,19 +205,51 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return scale * np.sqrt(((apart / scale[:, None]) ** 2).sum(1))
 
 
+def _all_places(find: Callable[[np.ndarray, int], np.ndarray], vectors: np.ndarray) -> np.ndarray:
+    return np.concatenate([find(vectors, table) * TABLES + table for table in range(TABLES)], axis=1)
+
+
+def _crowded(rows: DataFrame, find: Callable[[np.ndarray, int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of more than PART_ROWS rows, in order, and how many parts each needs."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                places, counts = np.unique(_all_places(find, matrix(batch["vector"])), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts)], ["place", "rows"])
+
+    found = rows.select("vector").mapInArrow(tally, "place long, rows long").groupBy("place").agg(
+        F.sum("rows").alias("rows")).where(F.col("rows") > PART_ROWS).orderBy("place").toArrow()
+    return found["place"].to_numpy(), -(-found["rows"].to_numpy() // PART_ROWS)
+
+
 def _placer(
-    find: Callable[[np.ndarray, int], np.ndarray], parts: int,
+    find: Callable[[np.ndarray, int], np.ndarray], parts: int, crowded: tuple[np.ndarray, np.ndarray], *,
+    everywhere: bool,
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Send a vector once to each part of the index that has buckets of it, with these buckets."""
+    """Send a vector once to each part of the index that has buckets of it, with these buckets.
+
+    A crowded bucket lies in several parts. A vector goes to one of them or, with everywhere, to all.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, len(whole), SENT):
                 batch = whole.slice(start, SENT)
                 vectors = matrix(batch["vector"])
-                places = np.concatenate([find(vectors, table) * TABLES + table for table in range(TABLES)], axis=1)
+                places = _all_places(find, vectors)
                 row, places = np.repeat(np.arange(len(batch)), places.shape[1]), places.ravel()
-                part = places % parts
+                spread = np.ones(len(places), np.int64)
+                if len(crowded[0]):
+                    at = np.minimum(np.searchsorted(crowded[0], places), len(crowded[0]) - 1)
+                    spread = np.where(crowded[0][at] == places, crowded[1][at], 1)
+                if everywhere:
+                    row, places = np.repeat(row, spread), np.repeat(places, spread)
+                    turn = np.arange(len(places)) - np.repeat(np.cumsum(spread) - spread, spread)
+                else:
+                    names = mix(batch["id"].to_numpy().astype(np.uint64))[row]
+                    turn = (names % spread.astype(np.uint64)).astype(np.int64)
+                part = (places % parts + turn) % parts
                 order = np.lexsort((places, part, row))
                 row, part, places = row[order], part[order], places[order]
                 firsts = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (part[1:] != part[:-1])))

@@ -230,6 +230,24 @@ def test_neighbours_recall_and_ties(vectors):
     assert neighbours.nearest_neighbours(table.limit(0)).count() == 0
 
 
+def test_a_crowded_bucket_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 20)
+    rng = np.random.default_rng(5)
+    close = {i: 1 + rng.normal(size=4) * 1e-6 for i in range(400)} | {i: rng.normal(size=4) * 9 for i in range(400, 600)}
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in close.items()], "vec_id long, embedding array<double>")
+    search, sizes = neighbours._searcher(10), spark.sparkContext.accumulator(0)
+
+    def watched(asked, held):
+        sizes.add(int(held.num_rows > 300))
+        return search(asked, held)
+
+    monkeypatch.setattr(neighbours, "_searcher", lambda most: watched)
+    found = neighbours.nearest_neighbours(rows, every=100).toPandas()
+    assert sizes.value == 0
+    nearest = sorted((float(np.linalg.norm(close[100] - v)), i) for i, v in close.items() if i != 100)[:10]
+    assert found[found["query_id"] == 100].sort_values("rank")["vec_id"].tolist() == [i for _, i in nearest]
+
+
 def test_far_off_queries_find_as_many_neighbours(spark):
     rng = np.random.default_rng(8)
     every = {i: rng.normal(size=8) * (1 if i % 50 else 10.0 ** (i // 50)) for i in range(400)}
