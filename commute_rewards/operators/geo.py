@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, functions as F
 
 from commute_rewards.functions import blank_id, haversine_km, one_decimal
@@ -110,6 +112,35 @@ def geocode_cache_misses(hr_rows: DataFrame, geocode_cache: DataFrame,
             .select(F.lit(policy.provider).alias("provider"), "address", "n_employees"))
 
 
+def gazetteer_cache(addresses: DataFrame, gazetteer: DataFrame, cached_at: dt.datetime,
+                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """A geocode cache made from scratch: each address once, at its position in the gazetteer.
+
+    The address is matched exactly. Of several places with a position the lowest ``place_id`` counts; an address without
+    any is cached as a failure, with NULL coordinates.
+    """
+    placed = ~F.isnan(F.coalesce("lat", F.lit(float("nan")))) & ~F.isnan(F.coalesce("lon", F.lit(float("nan"))))
+    places = (gazetteer.where(placed).groupBy(F.col("address").alias("lookup_address"))
+              .agg(F.min(F.struct("place_id", "lat", "lon")).alias("place")))
+    wanted = addresses.select(lookup_address("address").alias("lookup_address")).distinct()
+    return wanted.join(places, "lookup_address", "left").select(
+        F.concat(F.lit(policy.provider + "::"), F.col("lookup_address")).alias("cache_key"),
+        F.lit(policy.provider).alias("provider"), F.col("lookup_address").alias("address"),
+        F.col("place.lat").alias("lat"), F.col("place.lon").alias("lon"),
+        F.lit(cached_at).cast("timestamp_ntz").alias("cached_at"))
+
+
+def recheck_commutes(employees: DataFrame, old_cache: DataFrame, new_cache: DataFrame,
+                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Distance and status of every employee under two caches, and whether the status changed."""
+    before = commute_checks(employees.select("employee_id", "transport_mode", "address"), old_cache, policy)
+    before = before.select("employee_id", "transport_mode", "address", F.col("distance_km").alias("distance_before"),
+                           F.col("geo_status").alias("status_before"))
+    return commute_checks(before, new_cache, policy).select(
+        "employee_id", "distance_before", "status_before", F.col("distance_km").alias("distance_after"),
+        F.col("geo_status").alias("status_after"), (F.col("status_before") != F.col("geo_status")).alias("changed"))
+
+
 def commute_status_counts(hr_rows: DataFrame, geocode_cache: DataFrame,
                           policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Employees per declared mode and status, with their mean distance."""
@@ -178,3 +209,33 @@ GROUP BY 2"""
 COMMUTE_STATUS_SQL = f"""WITH {VALIDATE_COMMUTES_CTE}
 SELECT transport_mode, geo_status, CAST(count(*) AS BIGINT) AS n_employees, avg(distance_km) AS mean_distance_km
 FROM validate_commutes GROUP BY 1, 2"""
+
+STORE_COMMUTE_CHECKS_SQL = f"""WITH {VALIDATE_COMMUTES_CTE}
+SELECT s.employee_id, s.address, s.gross_salary, s.transport_mode,
+       CASE WHEN v.employee_id IS NULL THEN s.distance_km ELSE v.distance_km END AS distance_km,
+       CASE WHEN v.employee_id IS NULL THEN s.geo_status ELSE v.geo_status END AS geo_status,
+       CASE WHEN v.employee_id IS NULL THEN s.geo_reason ELSE v.geo_reason END AS geo_reason, s.loaded_at
+FROM stored_employees s LEFT JOIN validate_commutes v USING (employee_id)"""
+
+REGEOCODE_SQL = f"""WITH {VALIDATE_COMMUTES_CTE},
+places AS (
+  SELECT address, lat, lon FROM gazetteer WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+  QUALIFY row_number() OVER (PARTITION BY address ORDER BY place_id) = 1
+),
+hav2 AS (
+  SELECT k.employee_id, k.transport_mode, pow(sin((radians(43.5657) - radians(p.lat)) / 2), 2)
+         + cos(radians(p.lat)) * cos(radians(43.5657)) * pow(sin((radians(3.9001) - radians(p.lon)) / 2), 2) AS h
+  FROM kept k LEFT JOIN places p ON p.address = coalesce(k.address, '')
+),
+after AS (
+  SELECT employee_id, round(2 * 6371.0 * asin(sqrt(CASE WHEN h > 1 THEN 1.0 ELSE h END)), 2) AS d,
+         CASE transport_mode WHEN 'Marche/running' THEN 15.0 WHEN 'Vélo/Trottinette/Autres' THEN 25.0 END AS lim
+  FROM hav2
+),
+judged AS (
+  SELECT employee_id, d, CASE WHEN lim IS NULL THEN 'N/A' WHEN d IS NULL THEN 'INCONNU' WHEN d <= lim THEN 'OK'
+                         ELSE 'ALERTE' END AS status FROM after
+)
+SELECT v.employee_id, v.distance_km AS distance_before, v.geo_status AS status_before, j.d AS distance_after,
+       j.status AS status_after, v.geo_status <> j.status AS changed
+FROM validate_commutes v JOIN judged j USING (employee_id)"""

@@ -17,6 +17,11 @@ REWARDS_PSEUDO_COLUMNS = ["pseudo_id", "run_id", "business_unit", "nb_activities
                           "row_hash", "pipeline_version", "created_at"]
 
 
+def _years_since(typed_date: str, policy: Policy) -> F.Column:
+    """Whole years since a typed date, 0 when it cannot be read."""
+    return F.coalesce(completed_years(parse_typed_date(typed_date), policy.as_of), F.lit(0))
+
+
 def employees_pseudo(hr_rows: DataFrame, geocode_cache: DataFrame,
                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Employees under a pseudonymous ID, with age and seniority in whole years (0 when unknown).
@@ -26,14 +31,24 @@ def employees_pseudo(hr_rows: DataFrame, geocode_cache: DataFrame,
     """
     emp = kept_employees(hr_rows, "business_unit", "contract_type", "birth_date", "hire_date", "gross_salary",
                          "transport_mode", "address")
-    years = lambda c: F.coalesce(completed_years(parse_typed_date(c), policy.as_of), F.lit(0))
     return commute_checks(emp, geocode_cache, policy).select(
         pseudo_id("employee_id").alias("pseudo_id"), "business_unit", "contract_type",
-        years("birth_date").alias("age"), years("hire_date").alias("seniority_years"),
+        _years_since("birth_date", policy).alias("age"), _years_since("hire_date", policy).alias("seniority_years"),
         rounded_salary("gross_salary").alias("gross_salary"), "transport_mode", "distance_km",
         "geo_status")
 
 
+def reidentification_risk(hr_rows: DataFrame, least: int = 5, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Groups of published employees so small that colleagues could recognise the people in them.
+
+    A group shares business unit, contract type and age, as ``employees_pseudo`` publishes them; exact text counts, and
+    NULL is a value of its own. Groups with fewer than ``least`` employees are listed.
+    """
+    people = kept_employees(hr_rows, "business_unit", "contract_type", "birth_date")
+    return (people.groupBy("business_unit", "contract_type", _years_since("birth_date", policy).alias("age"))
+            .agg(F.count("*").alias("n_employees")).where(F.col("n_employees") < least))
+
+
 def rewards_pseudo(reward_history: DataFrame, hr_rows: DataFrame) -> DataFrame:
     """Every run's rewards under the pseudonymous ID with today's business unit."""
     units = kept_employees(hr_rows, "business_unit").select("employee_id", "business_unit")
@@ -55,3 +70,7 @@ SELECT substr(sha256(k.employee_id), 1, 16) AS pseudo_id, k.business_unit, k.con
        CAST(coalesce(date_sub('year', {duck_date_sql('k.hire_date')}, DATE '2026-06-01'), 0) AS INTEGER) AS seniority_years,
        CAST(round(k.gross_salary, 2) AS DECIMAL(10,2)) AS gross_salary, k.transport_mode, v.distance_km, v.geo_status
 FROM kept k LEFT JOIN validate_commutes v USING (employee_id)"""
+
+REIDENTIFICATION_RISK_SQL = f"""
+SELECT business_unit, contract_type, age, CAST(count(*) AS BIGINT) AS n_employees FROM ({EMPLOYEES_PSEUDO_SQL})
+GROUP BY ALL HAVING count(*) < 5"""

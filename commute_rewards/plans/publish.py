@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from commute_rewards.operators import kpis, ledger as ledger_ops, messages, privacy, reports
+from commute_rewards.operators.alerts import failure_alerts
 from commute_rewards.operators.employees import kept_employees
 from commute_rewards.operators.runs import run_rows
 from commute_rewards.policy import DEFAULT_POLICY, Policy
@@ -212,3 +213,12 @@ c AS (SELECT unnest(from_json(json_extract(j, '$.checks'),
         '[{{"name": "VARCHAR", "value": "BIGINT", "status": "VARCHAR", "weight": "INTEGER", "detail": "VARCHAR"}}]')) AS c
       FROM d)
 SELECT c.name AS name, c.value AS value, c.status AS status, c.weight AS weight, c.detail AS detail FROM c"""
+
+
+def alert_outbox(spark: SparkSession, out_root: str, run_ledger: DataFrame,
+                 policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Write the alerts of all unfinished runs to an outbox of their own and return them read back."""
+    alerts = failure_alerts(run_ledger, policy)
+    store = TableStore(spark, out_root)
+    store.replace_tables({"alerts": alerts}, note="failure alerts")
+    return store.read("alerts", alerts.schema)

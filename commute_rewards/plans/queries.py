@@ -1,6 +1,6 @@
 """Ready-to-run queries over a folder of source tables, one function per query.
 
-Each function takes a session and the folder holding the six input tables and
+Each function takes a session and the folder holding the input tables and
 returns a DataFrame. Queries whose work is a write (ingest, snapshots, ledger
 updates, publishing) run the job into a new folder under the shared checkpoint
 folder and return what was written, read back from storage.
@@ -18,9 +18,13 @@ from commute_rewards.operators import (
 )
 from commute_rewards.operators.employees import kept_employees
 from commute_rewards.operators.runs import latest_run_id, run_rows
-from commute_rewards.plans import gated, jobs, publish
+from commute_rewards.operators.expectations import STARTER_SUITES, caller_expectations as run_suites
+from commute_rewards.operators.refresh import CHANGE_COLUMNS
+from commute_rewards.operators.rule_changes import rehash_unchanged_runs as changed_rewards
+from commute_rewards.operators.sessions import wellness_overlap_audit as overlap_audit
+from commute_rewards.plans import delivery, gated, jobs, publish, upkeep
 from commute_rewards.plans.warehouse import (
-    ACTIVITY_FEED, GEOCODE_CACHE, HR_ROWS, LEDGER, REWARDS, SEEDED_TABLES, SPORT_ROWS, Warehouse, seed_warehouse,
+    ACTIVITY_FEED, EMPLOYEES, GEOCODE_CACHE, HR_ROWS, LEDGER, REWARDS, SEEDED_TABLES, SPORT_ROWS, Warehouse, seed_warehouse,
 )
 from commute_rewards.policy import DEFAULT_POLICY
 from commute_rewards.session import scratch_folder
@@ -436,3 +440,71 @@ def reset_results(spark, sf_dir):
 def cascade_erase(spark, sf_dir):
     return jobs.cascade_erase_job(_warehouse(spark, sf_dir, "cascade_erase",
                                                  {HR_ROWS, SPORT_ROWS, ACTIVITY_FEED, REWARDS}))
+
+
+# -- upkeep of the stored employees -----------------------------------------------
+def _employee_store(spark, sf_dir, name) -> Warehouse:
+    """A fresh store that holds the employees as the previous load left them."""
+    wh = Warehouse(spark, scratch_folder(spark, name))
+    wh.store.replace_tables({EMPLOYEES: _src(spark, sf_dir).stored_employees}, note="previous load")
+    return wh
+
+
+def incremental_hr_refresh(spark, sf_dir):
+    """Refresh the stored employees from the HR rows; returns what became of each employee."""
+    wh, s = _employee_store(spark, sf_dir, "incremental_hr_refresh"), _src(spark, sf_dir)
+    upkeep.refresh_employees(wh, s.hr_rows, s.geocode_cache, NEW_RUN_DATE)
+    return wh.employee_changes().select(*CHANGE_COLUMNS)
+
+
+def store_commute_checks(spark, sf_dir):
+    """Write today's commute checks onto the stored employees; returns the stored table."""
+    wh, s = _employee_store(spark, sf_dir, "store_commute_checks"), _src(spark, sf_dir)
+    jobs.validate_commutes_job(wh, s.hr_rows, s.geocode_cache)
+    return wh.employees().select(*s.stored_employees.columns)
+
+
+def regeocode(spark, sf_dir):
+    """Rebuild the geocode cache from the gazetteer; returns each commute before and after."""
+    wh, s = _warehouse(spark, sf_dir, "regeocode", {GEOCODE_CACHE}), _src(spark, sf_dir)
+    return upkeep.rebuild_geocode_cache(wh, s.hr_rows, s.gazetteer, NEW_RUN_DATE)
+
+
+def rectify_employee(spark, sf_dir, employee_id="E00000042", corrections=None):
+    """Correct one employee and reprocess; returns the new run's rewards, with the corrected employee marked."""
+    wh, s = _warehouse(spark, sf_dir, "rectify_employee", {HR_ROWS, SPORT_ROWS}), _src(spark, sf_dir)
+    if corrections is None:
+        corrections = {"gross_salary": 52_000.00, "transport_mode": "Marche/running"}
+    return upkeep.rectify_employee(wh, s.activities, s.geocode_cache, employee_id, corrections, NEW_RUN_ID,
+                                   NEW_RUN_DATE).select(
+        "employee_id", "rectified", "nb_activities", "eligible_prime", "prime_amount", "eligible_wellness",
+        "wellness_days", "reward_category", "geo_alert_prime", "row_hash")
+
+
+# -- audits and alerts --------------------------------------------------------------
+def wellness_overlap_audit(spark, sf_dir):
+    return overlap_audit(compute_rewards(spark, sf_dir), _src(spark, sf_dir).activities)
+
+
+def rehash_unchanged_runs(spark, sf_dir):
+    return changed_rewards(_src(spark, sf_dir).audited_rewards)
+
+
+def caller_expectations(spark, sf_dir, suites=STARTER_SUITES):
+    s = _src(spark, sf_dir)
+    return run_suites({"hr_rows": s.delivered_hr_rows, "sport_rows": s.delivered_sport_rows,
+                       "activities": s.delivered_activities}, suites)
+
+
+def reidentification_risk(spark, sf_dir):
+    return privacy.reidentification_risk(_src(spark, sf_dir).hr_rows)
+
+
+def failure_alerts(spark, sf_dir):
+    return publish.alert_outbox(spark, scratch_folder(spark, "failure_alerts"), _src(spark, sf_dir).run_ledger)
+
+
+def outbox_delivery_state(spark, sf_dir):
+    """Store the delivery state of every outbox message and return it."""
+    wh, s = Warehouse(spark, scratch_folder(spark, "outbox_delivery_state")), _src(spark, sf_dir)
+    return delivery.store_delivery_state(wh, s.outbox, s.delivery_log)

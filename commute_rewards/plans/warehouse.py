@@ -23,6 +23,12 @@ ACTIVITY_FEED = "activity_feed"
 COMMUTE_CHECKS = "commute_checks"
 GEOCODE_MISSES = "geocode_misses"
 QUALITY_REPORTS = "quality_reports"
+EMPLOYEE_CHANGES = "employee_changes"
+NEXT_GEOCODE_CACHE = "next_geocode_cache"
+COMMUTE_CHANGES = "commute_changes"
+OUTBOX = "outbox"
+DELIVERY_LOG = "delivery_log"
+DELIVERY_STATE = "delivery_state"
 
 def _extended(schema: StructType, name: str, kind) -> StructType:
     return StructType(list(schema.fields) + [StructField(name, kind, True)])
@@ -37,6 +43,12 @@ COMMUTE_CHECKS_SCHEMA = StructType([
     StructField("employee_id", StringType(), True), StructField("transport_mode", StringType(), True),
     StructField("distance_km", DoubleType(), True), StructField("geo_status", StringType(), True),
     StructField("geo_reason", StringType(), True)])
+EMPLOYEE_CHANGES_SCHEMA = ("employee_id string, change string, address string, gross_salary decimal(10,2), "
+                           "transport_mode string, distance_km double, geo_status string, geo_reason string")
+COMMUTE_CHANGES_SCHEMA = ("employee_id string, distance_before double, status_before string, distance_after double, "
+                          "status_after string, changed boolean")
+DELIVERY_STATE_SCHEMA = ("message_id bigint, run_id string, state string, n_attempts bigint, "
+                         "delivered_at timestamp_ntz, send_order int")
 
 
 class Warehouse:
@@ -79,6 +91,23 @@ class Warehouse:
     def quarantine(self) -> DataFrame:
         return self.store.read(QUARANTINE, QUARANTINE_SCHEMA)
 
+    def employee_changes(self) -> DataFrame:
+        """What the latest refresh changed, one row per stored or new employee."""
+        return self.store.read(EMPLOYEE_CHANGES, EMPLOYEE_CHANGES_SCHEMA)
+
+    def commute_changes(self) -> DataFrame:
+        """Distances and statuses before and after the geocode cache was last rebuilt."""
+        return self.store.read(COMMUTE_CHANGES, COMMUTE_CHANGES_SCHEMA)
+
+    def outbox(self) -> DataFrame:
+        return self.store.read(OUTBOX, schemas.OUTBOX)
+
+    def delivery_log(self) -> DataFrame:
+        return self.store.read(DELIVERY_LOG, schemas.DELIVERY_LOG)
+
+    def delivery_state(self) -> DataFrame:
+        return self.store.read(DELIVERY_STATE, DELIVERY_STATE_SCHEMA)
+
 
 # Every table a warehouse can be seeded with from a folder of source tables.
 SEEDED_TABLES = frozenset({HR_ROWS, SPORT_ROWS, ACTIVITY_FEED, LEDGER, GEOCODE_CACHE, REWARDS})

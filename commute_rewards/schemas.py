@@ -73,6 +73,35 @@ EMPLOYEE_SPORTS = _schema(
     ("source_file", StringType()), ("source_row", IntegerType()),
 )
 
+# Employees as the previous load left them, with the commute check of that time.
+STORED_EMPLOYEES = _schema(
+    ("employee_id", StringType()), ("address", StringType()), ("gross_salary", DecimalType(10, 2)),
+    ("transport_mode", StringType()), ("distance_km", DoubleType()), ("geo_status", StringType()),
+    ("geo_reason", StringType()), ("loaded_at", TimestampNTZType()),
+)
+
+# Positions of addresses from a source of its own, independent of the geocode cache.
+GAZETTEER = _schema(
+    ("place_id", LongType()), ("address", StringType()), ("lat", DoubleType()), ("lon", DoubleType()),
+)
+
+# Rewards of later runs, whose fingerprints stay the same while an employee's inputs do.
+AUDITED_REWARDS = _schema(
+    ("run_id", StringType()), ("employee_id", StringType()), ("prime_amount", DecimalType(10, 2)),
+    ("wellness_days", IntegerType()), ("reward_category", StringType()), ("row_hash", StringType()),
+    ("pipeline_version", StringType()), ("created_at", TimestampNTZType()),
+)
+
+OUTBOX = _schema(
+    ("message_id", LongType()), ("run_id", StringType()), ("position", IntegerType()), ("body", StringType()),
+    ("queued_at", TimestampNTZType()),
+)
+
+DELIVERY_LOG = _schema(
+    ("attempt_id", LongType()), ("message_id", LongType()), ("attempted_at", TimestampNTZType()),
+    ("http_status", IntegerType()),
+)
+
 SOURCE_SCHEMAS = {
     "hr_rows": HR_ROWS,
     "sport_rows": SPORT_ROWS,
@@ -80,4 +109,9 @@ SOURCE_SCHEMAS = {
     "geocode_cache": GEOCODE_CACHE,
     "reward_history": REWARDS,
     "run_ledger": RUN_LEDGER,
+    "stored_employees": STORED_EMPLOYEES,
+    "gazetteer": GAZETTEER,
+    "audited_rewards": AUDITED_REWARDS,
+    "outbox": OUTBOX,
+    "delivery_log": DELIVERY_LOG,
 }

@@ -119,7 +119,7 @@ class TableStore:
     def slices(self, name: str) -> dict:
         return dict(self.manifest()[1].get(name, {}))
 
-    def read(self, name: str, schema: StructType, slice_keys: list[str] | None = None) -> DataFrame:
+    def read(self, name: str, schema: StructType | str, slice_keys: list[str] | None = None) -> DataFrame:
         """Current rows of a table (optionally of some slices), read with its schema."""
         slices = self.slices(name)
         if slice_keys is not None:
@@ -164,6 +164,12 @@ class TableStore:
         tables = {**tables, **{name: {"all": folders[(name,)]} for name in frames}}
         return self._commit(version, tables, note)
 
+    def promote(self, name: str, target: str, note: str = "promote") -> int:
+        """Let one table take the place of another; only the manifest changes."""
+        version, tables = self.manifest()
+        rest = {k: v for k, v in tables.items() if k != name}
+        return self._commit(version, {**rest, target: tables[name]}, note)
+
     def replace_slices(self, name: str, frames: dict[str, DataFrame], note: str = "replace slices") -> int:
         """Replace some slices of a table and keep every other slice."""
         version, tables = self.manifest()

@@ -32,7 +32,7 @@ def read_as_found(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """Lazy handles on the six input tables under one folder."""
+    """Lazy handles on the input tables under one folder."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -74,3 +74,28 @@ class Sources:
     @property
     def run_ledger(self) -> DataFrame:
         return self._read("run_ledger")
+
+    @property
+    def delivered_activities(self) -> DataFrame:
+        """The activity feed with the headers that were delivered."""
+        return read_as_found(self.spark, self.base, "activities")
+
+    @property
+    def stored_employees(self) -> DataFrame:
+        return self._read("stored_employees")
+
+    @property
+    def gazetteer(self) -> DataFrame:
+        return self._read("gazetteer")
+
+    @property
+    def audited_rewards(self) -> DataFrame:
+        return self._read("audited_rewards")
+
+    @property
+    def outbox(self) -> DataFrame:
+        return self._read("outbox")
+
+    @property
+    def delivery_log(self) -> DataFrame:
+        return self._read("delivery_log")

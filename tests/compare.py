@@ -8,7 +8,8 @@ import math
 
 import duckdb
 
-TABLES = ("hr_rows", "sport_rows", "activities", "geocode_cache", "reward_history", "run_ledger")
+TABLES = ("hr_rows", "sport_rows", "activities", "geocode_cache", "reward_history", "run_ledger",
+          "stored_employees", "gazetteer", "audited_rewards", "outbox", "delivery_log")
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
