@@ -17,9 +17,12 @@ def kept_employees(hr_rows: DataFrame, *columns: str) -> DataFrame:
     Later rows of a repeated ID are dropped, so a salary change typed on a
     second row has no effect; that is how the HR workbook is meant to be read.
     Name the columns needed: the first row is picked through a struct, which
-    hides the other columns from scan pruning, so only those are read.
+    hides the other columns from scan pruning, so only those are read. Stored employees, which have no source order, are
+    unique already and pass with all their columns.
     """
     rows = hr_rows.where(~blank_id("employee_id"))
+    if not set(SOURCE_ORDER) <= set(hr_rows.columns):
+        return rows
     if columns:
         rows = rows.select("employee_id", *[c for c in columns if c != "employee_id"], *SOURCE_ORDER)
     return first_row_per_key(rows, ["employee_id"], SOURCE_ORDER)

@@ -77,7 +77,10 @@ def commute_checks(employees: DataFrame, geocode_cache: DataFrame,
 
     Every input column is kept, so a caller that needs salary or unit beside
     the status gets them from the same rows instead of joining back by ID.
+    Stored employees keep the check that they carry.
     """
+    if "geo_status" in employees.columns:
+        return employees
     looked = geocode_lookup(employees, geocode_cache, policy)
     with_dist = looked.withColumn("distance_km", office_distance_km("lat", "lon", policy))
     status, reason = commute_status("transport_mode", "distance_km", policy)

@@ -81,9 +81,9 @@ def geo_alert_report(hr_rows, geocode_cache, policy: Policy = DEFAULT_POLICY) ->
             .select(*GEO_ALERT_COLUMNS).orderBy("employee_id"))
 
 
-def activity_feed(activities: DataFrame) -> DataFrame:
-    """Every stored activity, newest first."""
-    return activity_ingest(activities).orderBy(F.desc("start_date"), F.desc("activity_id"))
+def activity_feed(activities: DataFrame, cleaned: bool = False) -> DataFrame:
+    """Every stored activity, newest first; ``cleaned`` tells that they come from the activities table."""
+    return (activities if cleaned else activity_ingest(activities)).orderBy(F.desc("start_date"), F.desc("activity_id"))
 
 
 def run_history(reward_history: DataFrame, hr_rows: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def run_history(reward_history: DataFrame, hr_rows: DataFrame) -> DataFrame:
             .orderBy(F.desc("created_at"), F.asc("employee_id"), F.asc("run_id")))
 
 
-def latest_activities(activities: DataFrame, hr_rows: DataFrame, n: int = 3) -> DataFrame:
+def latest_activities(activities: DataFrame, hr_rows: DataFrame, n: int = 3, cleaned: bool = False) -> DataFrame:
     """The n newest activities of known employees, with names and unit.
 
     Unknown employees are dropped by the join before ranking, and the sort with
@@ -101,7 +101,7 @@ def latest_activities(activities: DataFrame, hr_rows: DataFrame, n: int = 3) ->
     """
     names = kept_employees(hr_rows, "first_name", "last_name", "business_unit").select(
         "employee_id", "first_name", "last_name", "business_unit")
-    return (activity_ingest(activities).join(names, "employee_id")
+    return ((activities if cleaned else activity_ingest(activities)).join(names, "employee_id")
             .orderBy(F.desc("start_date"), F.desc("activity_id")).limit(n)
             .select("activity_id", "employee_id", "start_date", "sport_type", "distance_m",
                     "elapsed_seconds", "comment", "first_name", "last_name", "business_unit"))

@@ -63,9 +63,11 @@ def report_kpi_summary(employee_report: DataFrame, run_ledger: DataFrame, run_id
 
 def report_bundle(spark: SparkSession, out_root: str, run_id: str, hr_rows, sport_rows, activities,
                   geocode_cache, reward_history, run_ledger, policy: Policy = DEFAULT_POLICY,
-                  stamp: dt.datetime | None = None) -> str:
+                  stamp: dt.datetime | None = None, cleaned: bool = False) -> str:
     """Publish the eight report datasets of a run together, under a timestamped name.
 
+    ``cleaned`` tells that the activities come from the activities table.
+
     Everything is written into a staging folder first; the employee report is
     written once and read back to derive the three reports built on it. Only
     when all eight are written is the folder renamed to its final name, so a
@@ -89,7 +91,7 @@ def report_bundle(spark: SparkSession, out_root: str, run_id: str, hr_rows, spor
             "geo_alert_report": t1.where(F.col("geo_status") == F.lit("ALERTE")).select(
                 *reports.GEO_ALERT_COLUMNS).orderBy("employee_id"),
             "kpi_summary": report_kpi_summary(t1, run_ledger, run_id, policy),
-            "activity_feed": reports.activity_feed(activities),
+            "activity_feed": reports.activity_feed(activities, cleaned),
             "quality_sheet": quality_sheet(run_ledger, run_id),
             "run_history": reports.run_history(reward_history, hr_rows),
         }
@@ -149,14 +151,14 @@ def publish_layers(spark: SparkSession, out_root: str, hr_rows, sport_rows, acti
 
 
 def outbox_rows(run_id: str, reward_history, hr_rows, activities, run_ledger, run_date=None,
-                policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                policy: Policy = DEFAULT_POLICY, cleaned: bool = False) -> DataFrame:
     """One recap, then the newest activity messages; no rows when the run has no rewards."""
     names = kept_employees(hr_rows, "first_name", "last_name", "business_unit").select("employee_id", "first_name", "last_name", "business_unit")
     run_rewards = run_rows(reward_history, run_id).join(names, "employee_id")
     score = ledger_ops.fetch_quality(run_ledger, [run_id]).select("score")
     when = run_date or dt.datetime.now().replace(microsecond=0)
     recap = messages.recap_message(run_rewards, score, run_id, when, policy)
-    latest = reports.latest_activities(activities, hr_rows, policy.individual_messages)
+    latest = reports.latest_activities(activities, hr_rows, policy.individual_messages, cleaned)
     ranked = messages.render_activity_message(latest, policy).withColumn(
         "seq", F.row_number().over(_newest_first()))
     acts = (ranked.select(F.lit(run_id).alias("run_id"), "seq", F.lit("activity").alias("kind"),
@@ -173,9 +175,9 @@ def _newest_first():
 
 
 def notification_outbox(spark: SparkSession, out_root: str, run_id: str, reward_history, hr_rows, activities,
-                        run_ledger, run_date=None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                        run_ledger, run_date=None, policy: Policy = DEFAULT_POLICY, cleaned: bool = False) -> DataFrame:
     """Write a run's messages as that run's slice of the outbox and return them read back."""
-    rows = outbox_rows(run_id, reward_history, hr_rows, activities, run_ledger, run_date, policy)
+    rows = outbox_rows(run_id, reward_history, hr_rows, activities, run_ledger, run_date, policy, cleaned)
     store = TableStore(spark, out_root)
     store.replace_slices("outbox", {run_id: rows}, note=f"outbox of run {run_id}")
     return store.read("outbox", rows.schema, [run_id])

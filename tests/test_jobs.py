@@ -237,13 +237,25 @@ def test_gated_run_resumes_after_a_stop(spark, small, scratch, monkeypatch):
         with pytest.raises(RuntimeError):
             gated.gated_run(wh, RUN, f"{scratch}/pub", lenient, run_date=WHEN)
     assert wh.ledger().where(F.col("run_id") == RUN).first().status == "DQ_CHECKED"
+    rewards = wh.rewards([RUN]).toPandas()
+    wh.store.replace_tables({"hr_rows": wh.hr_rows().limit(50)}, note="inputs change before the run is resumed")
     out = gated.gated_run(wh, RUN, f"{scratch}/pub", lenient, run_date=WHEN).first()
+    report = spark.read.parquet(f"{out.bundle}/employee_report").where("row_hash IS NOT NULL")
+    assert report.count() == len(rewards) == out.n_employees
+    assert report.agg(F.sum("prime_amount")).first()[0] == out.cost_eur == rewards["prime_amount"].sum()
     led = wh.ledger().where(F.col("run_id") == RUN).first()
     assert out.blocking is False and out.n_messages == 4
     assert led.status == "SUCCESS" and led.n_employees == wh.rewards([RUN]).count() > 0
     assert [f"{scratch}/pub/reports/{name}" for name in os.listdir(f"{scratch}/pub/reports")] == [out.bundle]
 
 
+def test_gated_run_on_stored_tables_gives_the_rewards_of_the_sources(spark, small, scratch):
+    wh = seed_warehouse(spark, small, f"{scratch}/wh")
+    gated.gated_run(wh, RUN, f"{scratch}/pub", DEFAULT_POLICY.with_(quality_threshold=0), run_date=WHEN)
+    got, want = wh.rewards([RUN]), _rewards(spark, small)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_gated_run_blocks_below_threshold(spark, small, scratch):
     from commute_rewards.policy import DEFAULT_POLICY
     wh = seed_warehouse(spark, small, f"{scratch}/wh")
