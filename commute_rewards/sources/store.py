@@ -71,8 +71,10 @@ class _FileSystem:
         p = self.path(rel)
         try:
             stream = self.fs.create(p, False)
-        except Exception:  # the JVM raises FileAlreadyExistsException
-            return False
+        except Exception:
+            if self.fs.exists(p):
+                return False
+            raise
         try:
             stream.write(bytearray(text.encode("utf-8")))
         finally:

@@ -149,20 +149,37 @@ def _decode_partition(batches):
 
 
 def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """Every data row of every workbook in a folder: file, row number, header and cell texts."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
+    """Every data row of every workbook in a folder and its sub-folders: file, row number, header and cell texts."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+             .load(folder).select("path", "content"))
     return files.mapInPandas(_decode_partition, DECODED_SCHEMA)
 
 
-def canonical_rows(decoded: DataFrame, header_map: dict, types: dict | None = None) -> DataFrame:
-    """Map spreadsheet headers to canonical columns; columns outside the map are kept under their header.
+def canonical_rows(decoded: DataFrame, header_map: dict, types: dict | None = None, required=()) -> DataFrame:
+    """Map spreadsheet headers to canonical columns; columns outside the map are left out.
 
-    A header missing from a workbook gives a NULL column, which the column
-    contract then reports. IDs stay text.
+    A header missing from a workbook gives a NULL column, unless it is among the ``required`` ones: then the scan stops
+    with a message that names the workbook and the header. A cell that cannot be read as its column's type is NULL, and
+    ``unreadable_cells`` lists it. IDs stay text.
     """
-    cells = F.map_from_arrays("headers", "cells")
-    types = types or {}
-    out = [F.col("source_file"), F.col("source_row")]
-    mapped = [F.try_element_at(cells, F.lit(src)).cast(types.get(dst, "string")).alias(dst)
+    mapped = [_cell(src, required).try_cast((types or {}).get(dst, "string")).alias(dst)
               for src, dst in header_map.items()]
-    return decoded.select(*mapped, *out)
+    return decoded.select(*mapped, "source_file", "source_row")
+
+
+def unreadable_cells(decoded: DataFrame, header_map: dict, types: dict) -> DataFrame:
+    """Cells whose text is not of their column's type: file, row, column and text."""
+    cells = F.array(*[F.struct(F.lit(dst).alias("column_name"), _cell(src).alias("cell_text"),
+                               _cell(src).try_cast(types[dst]).isNull().alias("bad"))
+                      for src, dst in header_map.items() if dst in types])
+    return (decoded.select("source_file", "source_row", F.inline(cells))
+            .where(F.col("bad") & F.col("cell_text").isNotNull()).drop("bad"))
+
+
+def _cell(header: str, required=()) -> F.Column:
+    """The text under a header, per row; NULL if the row's workbook lacks it and it is not required."""
+    text = F.try_element_at(F.map_from_arrays("headers", "cells"), F.lit(header))
+    if header not in required:
+        return text
+    missing = F.concat(F.lit("workbook "), F.col("source_file"), F.lit(f" lacks the column {header}"))
+    return F.when(F.array_contains("headers", header), text).otherwise(F.raise_error(missing).cast("string"))

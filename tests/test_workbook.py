@@ -4,9 +4,12 @@ import io
 import os
 import zipfile
 
+import pytest
+
 from commute_rewards.sources.workbook import (
-    HR_HEADER_MAP, SPORT_HEADER_MAP, canonical_rows, decode_workbook, scan_workbooks,
+    HR_HEADER_MAP, SPORT_HEADER_MAP, canonical_rows, decode_workbook, scan_workbooks, unreadable_cells,
 )
+from commute_rewards.sources.workbook_writer import write_workbooks
 
 M = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -80,3 +83,26 @@ def test_missing_header_gives_a_null_column(spark, scratch):
         fh.write(_xlsx([sheet], ["ID salarié"]))
     row = canonical_rows(scan_workbooks(spark, folder), SPORT_HEADER_MAP).collect()
     assert [(r["employee_id"], r["declared_sport"]) for r in row] == [("E1", None)]
+    with pytest.raises(Exception, match="workbook s.xlsx lacks the column Pratique d'un sport"):
+        canonical_rows(scan_workbooks(spark, folder), SPORT_HEADER_MAP, required=SPORT_HEADER_MAP).collect()
+
+
+def test_many_workbooks_of_bounded_size_round_trip(spark, scratch):
+    rows = [(f"E{n:03d}", None if n % 7 == 0 else f"<{n}> & ", "a.xlsx" if n % 3 else "b.xlsx", n + 2)
+            for n in range(100)]
+    table = spark.createDataFrame(rows, "employee_id string, declared_sport string, source_file string, source_row int")
+    assert write_workbooks(table, SPORT_HEADER_MAP, f"{scratch}/w", rows_per_file=10) == 22
+    back = canonical_rows(scan_workbooks(spark, f"{scratch}/w"), SPORT_HEADER_MAP, required=SPORT_HEADER_MAP)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_one_bad_salary_is_reported_and_does_not_stop_the_scan(spark, scratch):
+    pay = {"ID salarié": "employee_id", "Salaire brut": "gross_salary"}
+    rows = [("E1", "41000.5", "a.xlsx", 2), ("E2", "à revoir", "a.xlsx", 3), ("E3", None, "a.xlsx", 4)]
+    table = spark.createDataFrame(rows, "employee_id string, gross_salary string, source_file string, source_row int")
+    write_workbooks(table, pay, f"{scratch}/w")
+    decoded, types = scan_workbooks(spark, f"{scratch}/w"), {"gross_salary": "double"}
+    assert [r.gross_salary for r in canonical_rows(decoded, pay, types).orderBy("source_row").collect()] == [
+        41000.5, None, None]
+    assert [tuple(r) for r in unreadable_cells(decoded, pay, types).collect()] == [
+        ("a.xlsx", 3, "gross_salary", "à revoir")]
