@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from commute_rewards.llm import bpe, inner_product, language, lines, mixing, neighbours, quality, repeats, scoring, simhash
+from commute_rewards.llm import (
+    bpe, inner_product, language, lines, mixing, neighbours, quality, repeats, resampling, scoring, simhash, token_files)
 from commute_rewards.llm.text import share_of
+from commute_rewards.session import scratch_folder
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -82,3 +84,19 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     documents = read(spark, folder, "documents").select("doc_id", "text")
     cut = lines.remove_repeated_lines(documents)
     return cut.select("doc_id", "n_lines", "n_removed", "n_links", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's tokens to binary files in order of doc_id, and read each back by its key."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        description = file.read()
+    documents, out = read(spark, folder, "documents"), scratch_folder(spark, "token_files")
+    token_files.write_token_files(documents, out, description)
+    found = token_files.read_token_files(spark, out, documents.select("doc_id"))
+    return found.select(F.col("key").alias("doc_id"), "start",
+                        F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a twentieth of the documents so that their words are distributed as in the benchmark."""
+    return resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
