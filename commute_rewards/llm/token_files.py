@@ -10,7 +10,9 @@ or repeated task leaves behind is never read.
 from __future__ import annotations
 
 import io
+import json
 import os
+import unicodedata
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,17 +21,18 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 from commute_rewards.llm.perfect_hash import PerfectHash, fingerprint, name_of
-from commute_rewards.llm.storage import stored
 from commute_rewards.llm.text import sliced
 
 IDS_PER_FILE = 1 << 25
 DOCUMENTS_PER_FILE = 1 << 21
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 128 << 20
+OVERHEAD = 180  # bytes that Python takes to remember a word, beside its content
+DOCUMENTS_PER_RANGE = 16_384
+MOST_RANGES = 10_000
 IDS_AT_ONCE = 1 << 20
 FILES = "part long, number long, name string, width long, first_key long, last_key long, documents long, ids long"
 
@@ -42,7 +45,11 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        model = json.loads(description)["model"]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)  # IDs that end a run of letters
+        if suffix := model.get("end_of_word_suffix"):
+            self.closes[[i for token, i in model["vocab"].items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
         self.size = 0
 
@@ -52,13 +59,41 @@ class WordEncoder:
         distinct = set(chain.from_iterable(words))
         if self.size > REMEMBERED_BYTES:
             self.known, self.size = {}, 0
-        new = [word for word in distinct if word not in self.known]
-        encoded = self.tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)
-        for word, found in zip(new, encoded, strict=True):
-            ids = self.known[word] = np.array(found.ids, f"<u{self.width}").tobytes()
-            self.size += len(word) + len(ids) + 200
-        known = self.known.__getitem__
-        return [b"".join(map(known, text)) for text in words]
+        new = {word: _parts(word) for word in distinct.difference(self.known)}
+        self._learn(list(set(chain.from_iterable(new.values())).difference(self.known)))
+        known = self.known
+        for word, parts in new.items():
+            if word not in known:
+                known[word] = b"".join(map(known.__getitem__, parts))
+                self.size += len(word) + len(known[word]) + OVERHEAD
+        return [b"".join(map(known.__getitem__, text)) for text in words]
+
+    def _learn(self, parts: list[bytes]) -> None:
+        """Encode parts of words. Those of letters only go in one text, where a closing ID ends each."""
+        letters = [part for part in parts if _only_letters(part)]
+        found = self.tokenizer.encode_batch_fast(
+            [b"\n".join(letters[i : i + 1000]).decode() for i in range(0, len(letters), 1000)], add_special_tokens=False)
+        ids = np.array(list(chain.from_iterable(e.ids for e in found)), np.int64)
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) == len(letters):
+            raw, ends = ids.astype(f"<u{self.width}").tobytes(), (ends * self.width).tolist()
+            self.known |= {part: raw[a:b] for part, a, b in zip(letters, [0, *ends], ends)}
+        else:  # a vocabulary that marks no ends
+            letters = []
+        others = list(set(parts).difference(letters))
+        for part, e in zip(others, self.tokenizer.encode_batch_fast([p.decode() for p in others], add_special_tokens=False)):
+            self.known[part] = np.array(e.ids, f"<u{self.width}").tobytes()
+        self.size += sum(len(part) + len(self.known[part]) + OVERHEAD for part in parts)
+
+
+def _parts(word: bytes) -> tuple[bytes, ...]:
+    """A word cut where no token can cross, between a letter and closing marks, so that fewer differ."""
+    core = word.rstrip(b",.;:!?")
+    return (core, word[len(core) :]) if len(core) < len(word) and core[-1:].isalpha() else (word,)
+
+
+def _only_letters(part: bytes) -> bool:
+    return part.isalpha() if part.isascii() else unicodedata.normalize("NFC", part.decode()).lower().isalpha()
 
 
 @lru_cache(1)
@@ -75,33 +110,43 @@ def write_token_files(
 
     description: the tokenizer in JSON; it has to drop white space, so that words can be encoded one by one. Null and
     empty texts have the end ID only. Null keys come first; documents that share a key lie side by side, in the order of
-    their IDs. Texts are encoded once and only their IDs are shuffled, into ranges of keys. A file ends at
-    `ids_per_file` IDs, with its document complete.
+    their IDs. Texts are encoded once and only their IDs are shuffled, into ranges of keys of about equal numbers of
+    documents. A file ends at `ids_per_file` IDs, with its document complete.
     """
     width = _encoder(description).width
     end = np.array([end_id], f"<u{width}").tobytes()
 
+    rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
+    ranges = min(MOST_RANGES, rows.count() // DOCUMENTS_PER_RANGE + 1)
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = np.array(rows.agg(F.percentile_approx("key", shares, 10 * ranges)).first()[0] if shares else [], np.int64)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(description)
         for batch in sliced(batches, "text"):
             ids = [found + end for found in encoder.encode(batch["text"].cast(pa.binary()).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(ids, pa.binary())], ["key", "ids"])
+            part = np.searchsorted(bounds, batch["key"].fill_null(np.iinfo(np.int64).min).to_numpy(), side="right")
+            yield pa.RecordBatch.from_arrays([pa.array(part), batch["key"], pa.array(ids, pa.binary())],
+                                             ["part", "key", "ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, file = TaskContext.get().partitionId(), 0, None
+        part = number = file = None
         for batch in batches:
-            for key_, ids in zip(batch["key"].to_pylist(), batch["ids"].to_pylist(), strict=True):
-                file = file or _File(folder, width)
-                file.add(key_, ids)
-                if file.size >= ids_per_file * width or len(file.keys) >= DOCUMENTS_PER_FILE:
+            for next_part, key_, ids in zip(*(batch[c].to_pylist() for c in ("part", "key", "ids")), strict=True):
+                if file and (next_part != part or file.size >= ids_per_file * width
+                             or len(file.keys) >= DOCUMENTS_PER_FILE):
                     yield file.close(part, number)
-                    file, number = None, number + 1
+                    file = None
+                if next_part != part:
+                    part, number = next_part, 0
+                if not file:
+                    file, number = _File(folder, width), number + 1
+                file.add(key_, ids)
         if file:
             yield file.close(part, number)
 
-    rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    encoded = stored(rows.mapInArrow(encode, "key long, ids binary"))
-    ordered = encoded.repartitionByRange("key").sortWithinPartitions("key", "ids")
+    encoded = rows.mapInArrow(encode, "part long, key long, ids binary")
+    ordered = encoded.repartition("part").sortWithinPartitions("part", "key", "ids")
     ordered.mapInArrow(write, FILES).write.parquet(f"{folder}/files")
 
 

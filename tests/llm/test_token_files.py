@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from commute_rewards.llm import token_files
 from commute_rewards.llm.perfect_hash import PerfectHash, name_of
 from commute_rewards.llm.token_files import WordEncoder, read_token_files, write_token_files
 
@@ -42,7 +43,8 @@ def test_perfect_hash_is_minimal():
         assert np.array_equal(np.sort(index.slots(name_of(keys))), np.arange(size))
 
 
-def test_round_trip_by_key_through_many_files(spark, path, scratch):
+def test_round_trip_by_key_through_many_files(spark, path, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "DOCUMENTS_PER_RANGE", 60)
     texts = [None, "", " ", *_texts(400), "long " * 50_000]
     rows = [(7 * n - 500, text) for n, text in enumerate(texts)] + [(None, "no key"), (None, None)] + [(-500, "same")] * 3
     random.Random(1).shuffle(rows)
