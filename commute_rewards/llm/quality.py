@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from commute_rewards.llm.text import sliced, utf8, word_hashes
+from commute_rewards.operators.common import small_side
 
 ORDERS = (1, 2, 3, 4)
 HASHED = 1 << 16
@@ -68,12 +69,38 @@ def fit_quality(
     The model is fitted on about `per_class` whole texts of each label, chosen by a hash of the key. Rows with a
     null or other label teach nothing. With one label only, every text scores towards that one; with none, 0.5.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(
-        F.col(label).alias("label"), F.col(text).alias("text"), F.xxhash64(F.col(key), F.lit(seed)).alias("h"))
+    rows = labelled.select(F.col(key).alias("key"), F.col(label).alias("label"), F.col(text).alias("text"))
+    sample, counts = _sampled(rows, per_class, seed)
+    return _learned(sample, counts, epochs, cost, seed)
+
+
+def fit_quality_by_key(
+    documents: DataFrame, labels: DataFrame, *, text: str = "text", label: str = "quality", key: str = "doc_id",
+    per_class: int = 3000, epochs: int = 10, cost: float = 1.0, seed: int = 7,
+) -> QualityModel:
+    """Learn as `fit_quality` does from labels in a table of their own.
+
+    The sample is chosen among the labels, so only a few keys meet the texts, and no text is shuffled. Labels without a
+    document teach nothing but how frequent each label is.
+    """
+    rows = labels.select(F.col(key).alias("key"), F.col(label).alias("label"))
+    chosen, counts = _sampled(rows, per_class, seed)
+    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return _learned(texts.join(small_side(chosen), "key"), counts, epochs, cost, seed)
+
+
+def _sampled(rows: DataFrame, per_class: int, seed: int) -> tuple[DataFrame, dict[int, int]]:
+    """About `per_class` rows of either label by a hash of their key, and how many rows each label has."""
+    rows = rows.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int")).withColumn(
+        "h", F.xxhash64("key", F.lit(seed)))
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    share = F.when(F.col("label") == 1, per_class / counts.get(1, 1)).otherwise(per_class / counts.get(0, 1))
+    return rows.where(F.pmod("h", F.lit(1 << 20)) < share * (1 << 20)), counts
+
+
+def _learned(rows: DataFrame, counts: dict[int, int], epochs: int, cost: float, seed: int) -> QualityModel:
     if len(counts) < 2:
         return QualityModel(np.zeros(BUCKETS), {0: -1.0, 1: 1.0}.get(next(iter(counts), None), 0.0))
-    share = F.when(F.col("label") == 1, per_class / counts[1]).otherwise(per_class / counts[0])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
@@ -81,11 +108,8 @@ def fit_quality(
             yield pa.RecordBatch.from_arrays([batch["label"], batch["h"], pa.array(held, pa.binary())],
                                              ["label", "h", "held"])
 
-    sample = (
-        rows.where(F.pmod("h", F.lit(1 << 20)) < share * (1 << 20))
-        .withColumn("label", F.col("label").cast("int"))
-        .mapInArrow(extract, "label int, h long, held binary").toPandas().sort_values(["h", "label"])
-    )
+    sample = rows.select("label", "h", "text").mapInArrow(extract, "label int, h long, held binary").toPandas()
+    sample = sample.sort_values(["h", "label"])
     examples = [np.frombuffer(held, np.int32) for held in sample["held"]]
     return _fit(examples, sample["label"].to_numpy(), [counts[0], counts[1]], epochs, cost, seed)
 

@@ -32,10 +32,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How good is each document? A third of the documents is held out of training."""
-    documents = read(spark, folder, "documents").select(
-        "doc_id", (share_of(F.col("doc_id"), 3) == 1).alias("held_out"), "text")
-    labels = read(spark, folder, "labels").select("doc_id", "quality")
-    model = quality.fit_quality(documents.where(~F.col("held_out")).join(labels, "doc_id"))
+    held_out = share_of(F.col("doc_id"), 3) == 1
+    documents = read(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    model = quality.fit_quality_by_key(documents, read(spark, folder, "labels").where(~held_out))
     scored = quality.score_quality(documents, model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
