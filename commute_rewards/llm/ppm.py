@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 BLOCK = 4096  # contexts whose predictions are computed at once
-END = 0  # closes a text; words hold no such byte after canonical_text
+END = 0xFF  # closes a text; no byte of UTF-8 has this value
 
 
 @dataclass
@@ -52,7 +52,7 @@ class ContextTrie:
         ends = np.minimum(starts + stretch, bounds[1:][owner])
         order = np.argsort(starts - ends, kind="stable")
         starts, ends, owner = starts[order], ends[order], owner[order]
-        symbols = np.concatenate([np.zeros(self.order, np.int32), self.classes[data]])
+        symbols = self.classes[np.append(np.full(self.order, END, np.uint8), data)]
         state, total = np.zeros(len(starts), np.int32), np.zeros(len(starts))
         width = self.log10.shape[1]
         log10, following = self.log10.ravel(), self.following.ravel()
@@ -140,6 +140,7 @@ def predicted(seen: np.ndarray, lower: np.ndarray) -> np.ndarray:
     distinct = (seen > 0).sum(1, keepdims=True)
     escaped = np.where(seen > 0, 0, lower)
     escaped /= np.maximum(escaped.sum(1, keepdims=True), 1e-300)
+    distinct = np.maximum(distinct, 1)  # where nothing was seen, all of it is an escape
     return (seen + distinct * escaped) / (seen.sum(1, keepdims=True) + distinct)
 
 
@@ -159,21 +160,21 @@ def build_trie(grams: list[tuple[np.ndarray, np.ndarray]], complete: bool = True
         above = known & np.uint64((1 << 8 * (len(contexts) - 1)) - 1)
         contexts.append(known[np.isin(above, contexts[-1])])
     first = np.append(0, np.cumsum([len(c) for c in contexts]))
-    chances = np.full((first[-1], width), 1 / 256)
+    uniform = np.append(np.full(len(used), 1.0), 256 - len(used))[None] / 256
+    chances = np.zeros((first[-1], width))
     following = np.zeros((first[-1], width), np.int32)
     for k, ((strings, counts), known) in enumerate(zip(grams, contexts, strict=True)):
         rows = slice(first[k], first[k + 1])
         before = strings >> np.uint64(8)
         kept = np.isin(before, known)
         node = np.searchsorted(known, before[kept])
-        chances[rows] = 0
         chances[first[k] + node, classes[(strings[kept] & np.uint64(255)).astype(np.int64)]] = counts[kept]
         if k:
             shorter = first[k - 1] + np.searchsorted(contexts[k - 1], known & np.uint64((1 << 8 * (k - 1)) - 1))
             following[rows] = following[shorter]
         for start in range(0, len(known), BLOCK):
             some = slice(first[k] + start, min(first[k] + start + BLOCK, first[k + 1]))
-            lower = chances[shorter[start : start + BLOCK]] if k else np.full((1, width), 1 / 256)
+            lower = chances[shorter[start : start + BLOCK]] if k else uniform
             chances[some] = predicted(chances[some], lower)
         if k + 1 < len(contexts):
             longer = contexts[k + 1]

@@ -7,6 +7,8 @@ the counts of rarer words, and of what follows rarer contexts, meet the document
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,13 @@ CONTEXTS = 1 << 17
 WORD_SHARE = 2.0**-20
 END_WORD = np.uint64(1)
 HELD = 2_000_000
+CLOSING = bytes([ppm.END])
 Batches = Iterator[pa.RecordBatch]
 
 
 def canonical(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Texts as the byte model reads them: A-Z in lower case, single spaces between words and a closing END."""
-    rows = [b" ".join((text or "").encode().lower().split()) + b"\0" for text in texts.to_pylist()]
+    rows = [b" ".join((text or "").encode().lower().split()) + CLOSING for text in texts.to_pylist()]
     return np.frombuffer(b"".join(rows), np.uint8), np.append(0, np.cumsum(list(map(len, rows)))).astype(np.int64)
 
 
@@ -61,8 +64,8 @@ def _strings(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
     code = data.astype(np.uint64)
     for back in range(1, ORDER + 1):
-        earlier = np.append(np.zeros(back, np.uint8), data[:-back])[: len(data)].astype(np.uint64)
-        code |= np.where(place >= back, earlier, 0).astype(np.uint64) << np.uint64(8 * back)
+        earlier = np.append(np.zeros(back, np.uint8), data[:-back])[: len(data)]
+        code |= np.where(place >= back, earlier, ppm.END).astype(np.uint64) << np.uint64(8 * back)
     return code
 
 
@@ -108,8 +111,29 @@ def _shortened(batches: Batches) -> Batches:
                 "following": pa.array((ends & np.uint64(255)).astype(np.int32)), "count": pa.array(sums)})
 
 
-def _learn_trie(strings: DataFrame) -> ppm.ContextTrie:
-    """Build the trie of the most frequent contexts, CONTEXTS at most; equally frequent ones stay together."""
+@dataclass
+class Model:
+    """What every task gets: bytes counted after frequent contexts, and the counts of frequent words.
+
+    Only pairs that occur are kept. A Python worker makes the trie of them once; it has a place for each context and
+    byte, so it is many times larger.
+    """
+
+    grams: list[tuple[np.ndarray, np.ndarray]]
+    complete: bool
+    words: np.ndarray
+    counts: np.ndarray
+
+    @cached_property
+    def trie(self) -> ppm.ContextTrie:
+        return ppm.build_trie(self.grams, self.complete)
+
+
+def _frequent_strings(strings: DataFrame) -> tuple[list[tuple[np.ndarray, np.ndarray]], bool]:
+    """The counts after the most frequent contexts, CONTEXTS at most, by length; and whether these are all.
+
+    Equally frequent contexts stay together.
+    """
     counted = strings.mapInArrow(_shortened, "context long, following int, count long").groupBy(
         "context", "following").agg(F.sum("count").alias("count"))
     contexts = counted.groupBy("context").agg(
@@ -122,8 +146,7 @@ def _learn_trie(strings: DataFrame) -> ppm.ContextTrie:
     context = kept["context"].to_numpy().view(np.uint64)
     string = ((context & np.uint64((1 << 56) - 1)) << np.uint64(8)) | kept["following"].to_numpy().astype(np.uint64)
     size = (context >> np.uint64(56)).astype(int)
-    return ppm.build_trie([(string[size == k], kept["count"].to_numpy()[size == k]) for k in range(1, ORDER + 2)],
-                          complete=bool(fitting.all()))
+    return [(string[size == k], kept["count"].to_numpy()[size == k]) for k in range(1, ORDER + 2)], bool(fitting.all())
 
 
 def score_texts(
@@ -148,12 +171,12 @@ def score_texts(
     sums = {r["kind"]: r for r in counts.groupBy("kind").agg(
         F.sum("distinct").alias("distinct"), F.sum("total").alias("total")).collect()}
     tokens, distinct = (sums["words"]["total"], sums["words"]["distinct"]) if sums else (0, 0)
-    trie = _learn_trie(strings)
+    grams, complete = _frequent_strings(strings)
     frequent = words.mapInArrow(_frequent(max(tokens * WORD_SHARE, 1), "word"), "word long, count long").toArrow()
     names = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(names)
     model = documents.sparkSession.sparkContext.broadcast(
-        (trie, names[order], frequent["count"].to_numpy()[order].astype(np.int64)))
+        Model(grams, complete, names[order], frequent["count"].to_numpy()[order].astype(np.int64)))
 
     kind = documents.schema[key].dataType
     fields = [T.StructField("row", T.LongType()), T.StructField("key", kind), T.StructField("n_tokens", T.LongType()),
@@ -167,7 +190,7 @@ def score_texts(
     known = words.select("part", "names", F.lit(None).cast("binary").alias("rows"), "counts")
     answered = "part int, rows binary, known binary, sums binary, scores binary"
     answers = asked.union(known).groupBy("part").applyInArrow(_answer(parts), answered)
-    if not trie.complete:
+    if not complete:
         asked = scored.select("row", F.col("strings").alias("names")).mapInArrow(_ask(parts, _context_part), packed)
         answers = answers.union(asked.union(strings.mapInArrow(_rarer_strings(model, parts), packed)).groupBy(
             "part").applyInArrow(_predict(model, parts), answered))
@@ -185,7 +208,7 @@ def _scorer(model: object) -> Callable[[Batches], Batches]:
     """Score by the byte model and the frequent words; pack what else a text holds with its counts."""
 
     def score(batches: Batches) -> Batches:
-        trie, frequent, counts = model.value
+        trie, frequent, counts = model.value.trie, model.value.words, model.value.counts
         logs = np.log10(counts + 0.5)
         for batch in sliced(batches, "text"):
             words, bounds = word_hashes(*utf8(batch["text"]), fold=True)
@@ -207,8 +230,8 @@ def _scorer(model: object) -> Callable[[Batches], Batches]:
             cuts = np.searchsorted(places, limits).tolist()
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["key"], pa.array(np.diff(bounds) + 1),
-                 pa.array(scores),
-                 pa.array(np.bincount(owner[known], minlength=len(batch))), pa.array(sums),
+                 pa.array(scores.astype(float)),
+                 pa.array(np.bincount(owner[known], minlength=len(batch))), pa.array(sums.astype(float)),
                  pa.array([rare[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary()),
                  pa.array([strings[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
                 ["row", "key", "n_tokens", "score", "known", "sum", "rare", "strings"])
@@ -243,7 +266,7 @@ def _rarer_strings(model: object, parts: int) -> Callable[[Batches], Batches]:
     """Send the counted strings whose context the trie lacks to the parts that predict by them."""
 
     def choose(batches: Batches) -> Batches:
-        trie = model.value[0]
+        trie = model.value.trie
         for batch in batches:
             names, counts = unpack(batch["names"], np.uint64), unpack(batch["counts"], np.int64)
             depths = trie.depths(names >> np.uint64(8))
@@ -265,7 +288,7 @@ def _predict(model: object, parts: int) -> Callable[[pa.Table], pa.Table]:
         held, depths, _ = _unmarked(unpack(own["names"], np.uint64))
         names, name = np.unique(unpack(asked["names"], np.uint64), return_inverse=True)
         strings, known, full = _unmarked(names)
-        chances = model.value[0].rarer(held, unpack(own["counts"], np.int64), depths, strings, known, full)
+        chances = model.value.trie.rarer(held, unpack(own["counts"], np.int64), depths, strings, known, full)
         each, which = np.unique(unpack(asked["rows"], np.int64), return_inverse=True)
         nothing = np.zeros(len(each), np.int64)
         return pa.Table.from_batches([pack(part_of(each, parts), rows=each, known=nothing, sums=nothing.astype(float),
