@@ -9,6 +9,7 @@ or repeated task leaves behind is never read.
 
 from __future__ import annotations
 
+import gc
 import io
 import json
 import os
@@ -29,7 +30,7 @@ from commute_rewards.llm.text import sliced
 
 IDS_PER_FILE = 1 << 25
 DOCUMENTS_PER_FILE = 1 << 21
-REMEMBERED_BYTES = 128 << 20
+REMEMBERED_BYTES = 192 << 20
 OVERHEAD = 180  # bytes that Python takes to remember a word, beside its content
 DOCUMENTS_PER_RANGE = 16_384
 MOST_RANGES = 10_000
@@ -45,7 +46,10 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        model = json.loads(description)["model"]
+        described = json.loads(description)
+        model, steps = described["model"], described["normalizer"] or {}
+        self.folds = {"type": "Lowercase"} in [steps, *steps.get("normalizers", [])]
+        self.marks = {t["content"][:1].encode() for t in described["added_tokens"]}
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)  # IDs that end a run of letters
         if suffix := model.get("end_of_word_suffix"):
@@ -59,7 +63,7 @@ class WordEncoder:
         distinct = set(chain.from_iterable(words))
         if self.size > REMEMBERED_BYTES:
             self.known, self.size = {}, 0
-        new = {word: _parts(word) for word in distinct.difference(self.known)}
+        new = {word: self._parts(word) for word in distinct.difference(self.known)}
         self._learn(list(set(chain.from_iterable(new.values())).difference(self.known)))
         known = self.known
         for word, parts in new.items():
@@ -68,6 +72,13 @@ class WordEncoder:
                 self.size += len(word) + len(known[word]) + OVERHEAD
         return [b"".join(map(known.__getitem__, text)) for text in words]
 
+    def _parts(self, word: bytes) -> tuple[bytes, ...]:
+        """A word as what differs less: in lower case, if case is ignored, and cut between a letter and closing marks."""
+        if self.folds and word.isascii() and not any(mark in word for mark in self.marks):
+            word = word.lower()
+        core = word.rstrip(b",.;:!?")
+        return (core, word[len(core) :]) if len(core) < len(word) and core[-1:].isalpha() else (word,)
+
     def _learn(self, parts: list[bytes]) -> None:
         """Encode parts of words. Those of letters only go in one text, where a closing ID ends each."""
         letters = [part for part in parts if _only_letters(part)]
@@ -86,12 +97,6 @@ class WordEncoder:
         self.size += sum(len(part) + len(self.known[part]) + OVERHEAD for part in parts)
 
 
-def _parts(word: bytes) -> tuple[bytes, ...]:
-    """A word cut where no token can cross, between a letter and closing marks, so that fewer differ."""
-    core = word.rstrip(b",.;:!?")
-    return (core, word[len(core) :]) if len(core) < len(word) and core[-1:].isalpha() else (word,)
-
-
 def _only_letters(part: bytes) -> bool:
     return part.isalpha() if part.isascii() else unicodedata.normalize("NFC", part.decode()).lower().isalpha()
 
@@ -123,6 +128,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(description)
+        gc.disable()  # the many words hold no cycles, and looking through them again and again takes a tenth of the time
         for batch in sliced(batches, "text"):
             ids = [found + end for found in encoder.encode(batch["text"].cast(pa.binary()).to_pylist())]
             part = np.searchsorted(bounds, batch["key"].fill_null(np.iinfo(np.int64).min).to_numpy(), side="right")
