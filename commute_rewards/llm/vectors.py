@@ -15,7 +15,8 @@ def usable_vectors(
     """Columns id and vector (array of double) of the rows that a search can use.
 
     Vectors that are null, empty, hold a null or non-finite component or one of `largest` and more, or differ in length
-    from most others take no part, nor do rows with a null id. With nonzero, vectors of zeros don't either.
+    from most others take no part, nor do rows with a null id. With nonzero, vectors of zeros don't either. Of rows
+    that share an id only the one with the least vector counts.
     """
     rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     fine = F.forall("vector", lambda x: F.coalesce(F.abs(x) < largest, F.lit(False)))
@@ -23,7 +24,8 @@ def usable_vectors(
     if nonzero:
         rows = rows.where(F.exists("vector", lambda x: x != 0))
     widths = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    return rows.where(F.size("vector") == (widths["width"] if widths else 0))
+    rows = rows.where(F.size("vector") == (widths["width"] if widths else 0))
+    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def fewest_copies(rows: DataFrame, most: int) -> DataFrame:
