@@ -25,6 +25,9 @@ TABLES = 6
 SLOT = 2.0  # in standard deviations of a projection
 BUCKET_ROWS = 64
 PART_ROWS = 1 << 16  # of the index, in one task; larger buckets are spread over several
+PROBES = 256  # in each table
+MOST_TABLES = 16
+ASKED = 200  # rows whose true neighbours are looked up to fit the hashing
 SENT = 1024
 PAIRS = 100_000
 QUERIES = 1 << 12  # compared with a part of the whole table at once
@@ -97,35 +100,37 @@ def visiting_order(hashes: int, count: int) -> np.ndarray:
     return out[:found]
 
 
-def fit_hashing(sample: np.ndarray, rows: int, *, most: int = 10, recall: float = 0.96, seed: int = 5) -> Hashing:
-    """Choose slots and the number of probes on a sample of the vectors.
+def fit_hashing(
+    sample: np.ndarray, rows: int, asked: np.ndarray, owner: np.ndarray, near: np.ndarray, *, recall: float = 0.96,
+    seed: int = 5,
+) -> Hashing:
+    """Choose slots, probes and tables so that known neighbours meet.
 
-    Hashes grow with the logarithm of the table's rows, so that buckets keep their size. Probes double until queries
-    of the sample find the share `recall` of their neighbours in it, which lie further off than those in the table.
+    near: vectors that are among the nearest of the whole table to the row `owner` of `asked`. Hashes grow with the
+    logarithm of the table's rows, so that buckets keep their size. Probes double until the share `recall` of the
+    neighbours lies in a visited bucket, up to PROBES; then tables are added, and from MOST_TABLES on buckets grow
+    instead. So neither grows without bound, and the work here does not depend on the size of the table.
     """
     rng = np.random.default_rng(seed)
-    hashes = max(2, round(math.log2(max(rows, 2) / BUCKET_ROWS)))
-    directions = rng.normal(size=(TABLES, hashes, sample.shape[1]))
-    slot = SLOT * float(np.std(sample @ directions[0].T)) or 1.0
-    hashing = Hashing(directions, rng.random((TABLES, hashes)), slot, visiting_order(hashes, 1))
-    asked = sample[:200]
-    nearest = np.argsort(_squared(asked, sample), axis=1)[:, 1 : most + 1]
-    count = 8
+    hashes, tables = max(2, round(math.log2(max(rows, 2) / BUCKET_ROWS))), TABLES
     while True:
-        hashing.visits = visiting_order(hashes, count)
-        met = np.zeros(nearest.shape, bool)
-        for table in range(TABLES):
-            own = hashing.buckets(sample, table)
-            probes = np.sort(hashing.probes(asked, table), axis=1)
-            for i, row in enumerate(probes):
-                met[i] |= np.isin(own[nearest[i]], row)
-        if met.mean() >= recall or not met.size or len(hashing.visits) < count:
+        directions = rng.normal(size=(tables, hashes, sample.shape[1]))
+        slot = SLOT * float(np.std(sample @ directions[0].T)) or 1.0
+        hashing = Hashing(directions, rng.random((tables, hashes)), slot, visiting_order(hashes, PROBES))
+        first = np.full(len(near), PROBES)  # at which probe each neighbour is met
+        for table in range(tables):
+            met = hashing.probes(asked, table)[owner] == hashing.buckets(near, table)[:, None]
+            first = np.minimum(first, np.where(met.any(axis=1), met.argmax(axis=1), PROBES))
+        count = 8
+        while count < PROBES and (first < count).mean() < recall:
+            count *= 2
+        if not len(near) or (first < count).mean() >= recall or hashes == 1:
+            hashing.visits = hashing.visits[:count]
             return hashing
-        count *= 2
-
-
-def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (a**2).sum(1)[:, None] - 2 * a @ b.T + (b**2).sum(1)[None]
+        if tables < MOST_TABLES:
+            tables += 2
+        else:
+            hashes -= 1
 
 
 def nearest_neighbours(
@@ -136,7 +141,8 @@ def nearest_neighbours(
 
     Queries are the rows whose key is divisible by `every`; the index holds every row. Ties go to the smaller key.
     Each query gets `most` rows, or all others if there are fewer. Returns query_id, rank, vec_id and score, the exact
-    distance. The hashing is fitted on about `sample_rows` rows, chosen by a hash of the key. Vectors of zeros take no
+    distance. The hashing is fitted on about `sample_rows` rows, chosen by a hash of the key, and on the true neighbours
+    of ASKED of them in the whole table. Of rows that share a key the one with the least vector counts. Vectors of zeros take no
     part, nor do null, empty or non-finite ones and those of another length than most.
     """
     rows = usable_vectors(embeddings, key=key, vector=vector, nonzero=True, largest=math.inf)
@@ -145,20 +151,28 @@ def nearest_neighbours(
     count = candidates.count()
     chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < min(1.0, sample_rows / max(count, 1)) * (1 << 20)
     usual = F.forall("vector", lambda x: F.abs(x) < LARGEST)  # others would widen the slots for all
-    sample = candidates.where(chosen & usual).orderBy(F.xxhash64("id"), "id").select("vector").toArrow()
+    sample = candidates.where(chosen & usual).orderBy(F.xxhash64("id"), "id").select("id", "vector").toArrow()
     parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(count / PART_ROWS))
     if len(sample) < 2:
         return _nearest_of_all(queries, candidates, parts, most)
-    hashing = fit_hashing(matrix(sample["vector"]), count, most=most)
+    asked = sample.slice(0, ASKED)
+    true = _nearest_of_all(candidates.where(F.col("id").isin(asked["id"].to_pylist())), candidates, parts, most)
+    pairs = true.select("query_id", "vec_id").toArrow()
+    near = candidates.where(F.col("id").isin(pairs["vec_id"].unique().to_pylist())).toArrow()  # most * ASKED rows
+    owner, place = (_where(ids.to_numpy(), every["id"].to_numpy()) for ids, every in (
+        (pairs["query_id"], asked), (pairs["vec_id"], near)))
+    hashing = fit_hashing(matrix(sample["vector"]), count, matrix(asked["vector"]), owner,
+                          matrix(near["vector"])[place])
+    tables = len(hashing.directions)
     schema = "part long, id long, vector array<double>, places array<long>"
 
     def own(vectors: np.ndarray, table: int) -> np.ndarray:
         return hashing.buckets(vectors, table)[:, None]
 
-    crowded = _crowded(candidates, own) if count > PART_ROWS else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-    asked = queries.mapInArrow(_placer(hashing.probes, parts, crowded, everywhere=True), schema)
-    held = candidates.mapInArrow(_placer(own, parts, crowded, everywhere=False), schema)
-    found = asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(
+    crowded = _crowded(candidates, own, tables) if count > PART_ROWS else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    left = queries.mapInArrow(_placer(hashing.probes, parts, tables, crowded, everywhere=True), schema)
+    held = candidates.mapInArrow(_placer(own, parts, tables, crowded, everywhere=False), schema)
+    found = left.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(
         _searcher(most), "query_id long, vec_id long, score double")
     best = best_of_each(found.distinct(), F.asc("score"), most).transform(stored)
     served = best.where(F.col("rank") == most).select(F.col("query_id").alias("id"))
@@ -169,6 +183,12 @@ def nearest_neighbours(
         _nearest_of_all(lacking, candidates, parts, most))
 
 
+def _where(ids: np.ndarray, every: np.ndarray) -> np.ndarray:
+    """The place of each id among all of them."""
+    order = np.argsort(every)
+    return order[np.searchsorted(every[order], ids)]
+
+
 def _nearest_of_all(queries: DataFrame, candidates: DataFrame, parts: int, most: int) -> DataFrame:
     """Compare each query with every row, in blocks of both."""
     rounds = max(1, math.ceil(queries.count() / QUERIES))
@@ -205,17 +225,17 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return scale * np.sqrt(((apart / scale[:, None]) ** 2).sum(1))
 
 
-def _all_places(find: Callable[[np.ndarray, int], np.ndarray], vectors: np.ndarray) -> np.ndarray:
-    return np.concatenate([find(vectors, table) * TABLES + table for table in range(TABLES)], axis=1)
+def _all_places(find: Callable[[np.ndarray, int], np.ndarray], vectors: np.ndarray, tables: int) -> np.ndarray:
+    return np.concatenate([find(vectors, table) * tables + table for table in range(tables)], axis=1)
 
 
-def _crowded(rows: DataFrame, find: Callable[[np.ndarray, int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _crowded(rows: DataFrame, find: Callable[[np.ndarray, int], np.ndarray], tables: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of more than PART_ROWS rows, in order, and how many parts each needs."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                places, counts = np.unique(_all_places(find, matrix(batch["vector"])), return_counts=True)
+                places, counts = np.unique(_all_places(find, matrix(batch["vector"]), tables), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts)], ["place", "rows"])
 
     found = rows.select("vector").mapInArrow(tally, "place long, rows long").groupBy("place").agg(
@@ -224,7 +244,7 @@ def _crowded(rows: DataFrame, find: Callable[[np.ndarray, int], np.ndarray]) ->
 
 
 def _placer(
-    find: Callable[[np.ndarray, int], np.ndarray], parts: int, crowded: tuple[np.ndarray, np.ndarray], *,
+    find: Callable[[np.ndarray, int], np.ndarray], parts: int, tables: int, crowded: tuple[np.ndarray, np.ndarray], *,
     everywhere: bool,
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Send a vector once to each part of the index that has buckets of it, with these buckets.
@@ -237,7 +257,7 @@ def _placer(
             for start in range(0, len(whole), SENT):
                 batch = whole.slice(start, SENT)
                 vectors = matrix(batch["vector"])
-                places = _all_places(find, vectors)
+                places = _all_places(find, vectors, tables)
                 row, places = np.repeat(np.arange(len(batch)), places.shape[1]), places.ravel()
                 spread = np.ones(len(places), np.int64)
                 if len(crowded[0]):
