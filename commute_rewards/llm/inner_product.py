@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from commute_rewards.llm.storage import stored
 from commute_rewards.llm.vectors import best_of_each, fewest_copies, keep_best, matrix, usable_vectors
 
 CANDIDATES = 1 << 16  # in one task
@@ -40,9 +41,9 @@ def top_inner_products(
     looks at PAIRS of them at a time.
     """
     rows = usable_vectors(embeddings, key=key, vector=vector, largest=math.inf)
-    rows = rows.select("id", F.transform("vector", lambda x: _whole(x * scale)).alias("vector"))
+    rows = stored(rows.select("id", F.transform("vector", lambda x: _whole(x * scale)).alias("vector")))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    candidates = fewest_copies(rows, most + 1).withColumn("length", length)
+    candidates = stored(fewest_copies(rows, most + 1).withColumn("length", length))
     rotation = _singular_directions(candidates)
     cuts = candidates.agg(F.percentile_approx("length", [i / RANGES for i in range(1, RANGES)], 1000)).first()[0] or []
     range_of = sum((F.when(F.col("length") > cut, 1).otherwise(0) for cut in sorted(set(cuts))), F.lit(0))

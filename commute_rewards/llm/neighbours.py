@@ -27,7 +27,8 @@ BUCKET_ROWS = 64
 PART_ROWS = 1 << 16  # of the index, in one task; larger buckets are spread over several
 PROBES = 256  # in each table
 MOST_TABLES = 16
-ASKED = 200  # rows whose true neighbours are looked up to fit the hashing
+ASKED = 100  # rows whose true neighbours are looked up to fit the hashing
+COMPARED = 1 << 13  # rows that a task compares with these
 SENT = 1024
 PAIRS = 100_000
 QUERIES = 1 << 12  # compared with a part of the whole table at once
@@ -145,9 +146,9 @@ def nearest_neighbours(
     of ASKED of them in the whole table. Of rows that share a key the one with the least vector counts. Vectors of zeros take no
     part, nor do null, empty or non-finite ones and those of another length than most.
     """
-    rows = usable_vectors(embeddings, key=key, vector=vector, nonzero=True, largest=math.inf)
+    rows = stored(usable_vectors(embeddings, key=key, vector=vector, nonzero=True, largest=math.inf))
     queries = rows.where(F.col("id") % every == 0)
-    candidates = fewest_copies(rows, most + 1)
+    candidates = stored(fewest_copies(rows, most + 1))
     count = candidates.count()
     chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < min(1.0, sample_rows / max(count, 1)) * (1 << 20)
     usual = F.forall("vector", lambda x: F.abs(x) < LARGEST)  # others would widen the slots for all
@@ -156,7 +157,8 @@ def nearest_neighbours(
     if len(sample) < 2:
         return _nearest_of_all(queries, candidates, parts, most)
     asked = sample.slice(0, ASKED)
-    true = _nearest_of_all(candidates.where(F.col("id").isin(asked["id"].to_pylist())), candidates, parts, most)
+    true = _nearest_of_all(candidates.where(F.col("id").isin(asked["id"].to_pylist())), candidates,
+                            math.ceil(count / COMPARED), most)
     pairs = true.select("query_id", "vec_id").toArrow()
     near = candidates.where(F.col("id").isin(pairs["vec_id"].unique().to_pylist())).toArrow()  # most * ASKED rows
     owner, place = (_where(ids.to_numpy(), every["id"].to_numpy()) for ids, every in (
