@@ -151,16 +151,21 @@ def softmax(logits: np.ndarray, axis: int = -1) -> np.ndarray:
 
 
 def fit(
-    windows: np.ndarray, labels: np.ndarray, classes: int, *,
+    windows: np.ndarray, counts: np.ndarray, labels: np.ndarray, classes: int, *,
     hidden: int = 8, steps: int = 300, batch: int = 256, rate: float = 0.02, seed: int = 7,
 ) -> ByteGRU:
-    """Train on windows (N, L) of bytes with one label each, by Adam on random batches."""
+    """Train by Adam on random windows (N, L) of bytes of random texts, with one label for each text.
+
+    The windows follow each other in the order of their texts, each of which has as many as `counts` says.
+    """
     rng = np.random.default_rng(seed)
     model = ByteGRU.random(hidden, classes, rng)
+    firsts = np.cumsum(counts) - counts
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in model.parameters()]
     for step in range(1, steps + 1):
-        chosen = rng.integers(0, len(windows), min(batch, len(windows)))
-        _, gradients = model.gradients(windows[chosen], labels[chosen])
+        texts = rng.integers(0, len(counts), min(batch, len(windows)))
+        chosen = firsts[texts] + rng.integers(0, counts[texts])
+        _, gradients = model.gradients(windows[chosen], labels[texts])
         norm = np.sqrt(sum(float((g**2).sum()) for g in gradients))
         pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
         for parameter, gradient, (first, second) in zip(model.parameters(), gradients, moments, strict=True):

@@ -2,8 +2,8 @@
 
 Exact repeats are found by a hash of the whole line, near ones as follows.
 
-Two lines within `most` edits share, exactly and nearly in place, at least one of the most + 1 segments of the shorter
-one. Segments of all lines form an index by length, position and content; each line probes it with the few substrings
+How many edits two lines may be apart follows from the length of the shorter one. Two lines within `most` edits share,
+exactly and nearly in place, at least one of the most + 1 segments of the shorter one. Segments of all lines form an index by length, position and content; each line probes it with the few substrings
 that could match. Candidates are verified by edit distance, with the diagonals of a narrow band as bits of one word.
 """
 
@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from commute_rewards.llm.packing import pack, part_of, unpack
 from commute_rewards.llm.storage import stored
-from commute_rewards.llm.text import mix, sliced, utf8
+from commute_rewards.llm.text import mix, sliced, text_parts, utf8
 
 PAIRS = 2_000_000
 CELLS = 16 << 20
 BROADCAST = 2_000_000
+#: A line is common if it stands in more than one of so many places; there can't be more common lines than that.
+COMMON = 10_000
 _VALUES = np.random.default_rng(31).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 Batches = Iterator[pa.RecordBatch]
@@ -162,28 +164,28 @@ def _banded(
 
 
 def remove_repeated_lines(
-    documents: DataFrame, *, text: str = "text", key: str = "doc_id", most: int = 2, shortest: int = 24,
+    documents: DataFrame, *, text: str = "text", key: str = "doc_id", most: int = 2, spacing: int = 12,
 ) -> DataFrame:
-    """Drop each line that equals a line earlier in the corpus or is within `most` edits of one.
+    """Drop each line that equals a line earlier in the corpus or is within a few edits of one.
 
-    Earlier means a smaller key or, in one text, further up. Lines of white space always stay, and lines of less than
-    `shortest` bytes go only if they are equal; edits are those of UTF-8 bytes. An input column n_lines, n_removed or n_links is replaced; all others are kept, the text
-    without its dropped lines. n_links counts the different lines elsewhere that are close to lines of the text. A null
+    Earlier means a smaller key or, in one text, further up. Two lines may differ by one edit for every `spacing` bytes
+    of the shorter one, and by `most` edits; edits are those of UTF-8 bytes. Lines of white space always stay. An input
+    column n_lines, n_removed or n_links is replaced; all others are kept, the text without its dropped lines. n_links counts the different lines elsewhere that are close to lines of the text. A null
     text stays null, has no lines and loses none. Rows of one key should be one text; further copies are treated alike.
     """
-    parts = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    parts = 2 * text_parts(texts)
     kind = texts.schema["id"].dataType.simpleString()
     met = texts.mapInArrow(_places, f"line long, id {kind}, number int").transform(stored)
     lines = met.groupBy("line").agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("times"))
-    links = _close_lines(texts, lines, most, shortest, parts).transform(stored)
+    links = _close_lines(texts, lines, most, spacing, parts).transform(stored)
     first = lines.select("line", "first")
     ordered = links.join(first, F.col("a") == F.col("line")).select("a", "b", F.col("first").alias("of_a")).join(
         first, F.col("b") == F.col("line")).select("a", "b", "of_a", F.col("first").alias("of_b"))
     both = ordered.select("a", F.col("of_b") < F.col("of_a")).union(ordered.select("b", F.col("of_a") < F.col("of_b")))
     near = both.toDF("line", "late").groupBy("line").agg(F.max("late").alias("late"), F.count("*").alias("links"))
-    known = lines.join(near, "line", "left").where("times > 1 or links > 0")
-    dropped = met.join(known, "line").groupBy("id").agg(
+    known = lines.join(near, "line", "left").where("times > 1 or links > 0").transform(stored)
+    dropped = _with_known(met, known).groupBy("id").agg(
         F.collect_set(F.when(F.coalesce("late", F.lit(False)) | (F.struct("id", "number") != F.col("first")),
                              F.col("number"))).alias("dropped"),
         F.coalesce(F.sum("links"), F.lit(0)).alias("n_links")).transform(stored)
@@ -200,6 +202,17 @@ def remove_repeated_lines(
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
+def _with_known(met: DataFrame, known: DataFrame) -> DataFrame:
+    """What is known of the line at each place, if anything.
+
+    The few common lines go to every task, so that their many places don't meet in one.
+    """
+    common = F.col("times") > met.count() / COMMON
+    often = F.broadcast(known.where(common))
+    seldom = met.join(often.select("line"), "line", "left_anti").join(known.where(~common), "line")
+    return met.join(often, "line").union(seldom)
+
+
 def _sent(stored: DataFrame, numbers: Column) -> DataFrame:
     """The rows of a stored table, marked to go to every task if they hold BROADCAST numbers at most.
 
@@ -209,11 +222,11 @@ def _sent(stored: DataFrame, numbers: Column) -> DataFrame:
     return F.broadcast(stored) if total <= BROADCAST else stored
 
 
-def _hashed(batch: pa.RecordBatch, shortest: int) -> tuple[np.ndarray, Lines, np.ndarray, np.ndarray]:
-    """The bytes and lines of a batch, which of them are long enough, and their hashes."""
+def _hashed(batch: pa.RecordBatch, least: int) -> tuple[np.ndarray, Lines, np.ndarray, np.ndarray]:
+    """The bytes and lines of a batch, which of them have `least` bytes or more, and their hashes."""
     data, bounds = utf8(batch["text"])
     lines = Lines.of(data, bounds)
-    chosen = np.flatnonzero(lines.sizes >= shortest)
+    chosen = np.flatnonzero(lines.sizes >= least)
     return data, lines, chosen, lines.part(chosen, 0, lines.sizes[chosen])
 
 
@@ -230,38 +243,52 @@ def _places(batches: Batches) -> Batches:
              pa.array(lines.numbers[chosen].astype(np.int32))], ["line", "id", "number"])
 
 
-def _close_lines(texts: DataFrame, lines: DataFrame, most: int, shortest: int, parts: int) -> DataFrame:
-    """All pairs a, b of different lines, by hash, within `most` edits of each other."""
-    keys = texts.select("text").mapInArrow(_keys(most, shortest, parts),
+def _close_lines(texts: DataFrame, lines: DataFrame, most: int, spacing: int, parts: int) -> DataFrame:
+    """All pairs a, b of different lines, by hash, that are as close as their length asks for."""
+    keys = texts.select("text").mapInArrow(_keys(most, spacing, parts),
                                            "part int, keys binary, lines binary, sketches binary")
     pairs = keys.groupBy("part").applyInArrow(_candidates(most), "a long, b long").distinct().transform(stored)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(lines, "line").groupBy(
         F.col("first.id").alias("id")).agg(F.collect_list("line").alias("lines")).transform(stored)
-    found = texts.join(_sent(wanted, F.size("lines") + 1), "id").mapInArrow(_contents(shortest), "line long, content binary").dropDuplicates(["line"])
+    found = texts.join(_sent(wanted, F.size("lines") + 1), "id").mapInArrow(
+        _contents(spacing), "line long, content binary").dropDuplicates(["line"])
     both = pairs.join(found, F.col("a") == F.col("line")).select("a", "b", F.col("content").alias("first")).join(
         found, F.col("b") == F.col("line")).select("a", "b", "first", F.col("content").alias("second"))
 
     def verify(batches: Batches) -> Batches:
         for batch in batches:
-            close = within_distance(batch["first"].to_pylist(), batch["second"].to_pylist(), most)
+            first, second = batch["first"].to_pylist(), batch["second"].to_pylist()
+            allowed = np.array([min(len(a), len(b), most * spacing) // spacing for a, b in zip(first, second, strict=True)])
+            close = np.zeros(len(batch), bool)
+            for edits in range(1, most + 1):
+                some = np.flatnonzero(allowed == edits)
+                close[some] = within_distance([first[i] for i in some], [second[i] for i in some], edits)
             yield batch.select(["a", "b"]).filter(pa.array(close))
 
     return both.mapInArrow(verify, "a long, b long")
 
 
-def _keys(most: int, shortest: int, parts: int) -> Callable[[Batches], Batches]:
-    """Index entries, marked by an odd key, and look-ups for the different lines of each slice."""
+def _keys(most: int, spacing: int, parts: int) -> Callable[[Batches], Batches]:
+    """Index entries, marked by an odd key, and look-ups for the different lines of each slice.
+
+    Lines that may differ by one edit are cut into two segments, and so on, each with slightly longer ones beside them.
+    """
 
     def emit(batches: Batches) -> Batches:
         for batch in sliced(batches, "text"):
-            data, lines, chosen, names = _hashed(batch, shortest)
+            data, lines, chosen, names = _hashed(batch, spacing)
             names, at = np.unique(names, return_index=True)
             chosen = chosen[at]
             marks = sketches(data, lines, chosen)
-            found = [(keys & ~np.uint64(1)) | np.uint64(own) for own, keys in segment_keys(lines, chosen, most)]
-            keys = np.concatenate(found)
-            yield pack(part_of(keys >> np.uint64(1), parts), keys=keys, lines=np.tile(names, len(found)),
-                       sketches=np.tile(marks, len(found)))
+            found, asking = [], []
+            for edits in range(1, most + 1):
+                sizes = lines.sizes[chosen]
+                some = np.flatnonzero((sizes >= edits * spacing) & ((edits == most) | (sizes < (edits + 1) * spacing + edits)))
+                for own, keys in segment_keys(lines, chosen[some], edits):
+                    found.append((keys & ~np.uint64(1)) | np.uint64(own))
+                    asking.append(some)
+            keys, asking = np.concatenate(found), np.concatenate(asking)
+            yield pack(part_of(keys >> np.uint64(1), parts), keys=keys, lines=names[asking], sketches=marks[asking])
 
     return emit
 
@@ -301,12 +328,12 @@ def _candidates(most: int) -> Callable[[pa.Table], pa.Table]:
     return match
 
 
-def _contents(shortest: int) -> Callable[[Batches], Batches]:
+def _contents(spacing: int) -> Callable[[Batches], Batches]:
     """The content of the wanted lines of each text."""
 
     def read(batches: Batches) -> Batches:
         for batch in sliced(batches, "text"):
-            data, lines, chosen, names = _hashed(batch, shortest)
+            data, lines, chosen, names = _hashed(batch, spacing)
             wanted = np.unique(batch["lines"].flatten().to_numpy()).view(np.uint64)
             found = np.isin(names, wanted)
             starts, sizes = lines.starts[chosen[found]], lines.sizes[chosen[found]]

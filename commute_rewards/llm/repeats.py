@@ -3,7 +3,7 @@
 Texts are recompressed: rounds replace runs of a token and pairs of tokens by new symbols, whose names depend on
 nothing but what they replace. Equal passages so get equal symbols, but for a few at their ends. A passage that holds a
 symbol which occurs nowhere else can't be repeated, which settles most of a corpus with few symbols to compare. What is
-left is verified window by window.
+left is verified window by window, with a second, independent hash of the words.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from commute_rewards.llm.packing import pack, part_of, unpack
-from commute_rewards.llm.text import mix, sliced, utf8, word_hashes
+from commute_rewards.llm.text import mix, sliced, text_parts, utf8, word_hashes
 
 ROUNDS = ("runs", "pairs", "pairs", "pairs", "pairs", "pairs", "pairs")
 FAR = 1 << 40
@@ -81,12 +81,13 @@ def remove_repeats(documents: DataFrame, *, text: str = "text", key: str = "doc_
 
     Words are compared unchanged. "Anywhere else" includes the same text, and all windows are judged on the input.
     Returns key (as a long), n_words, n_removed and kept, the other words joined by single spaces. A null text has no
-    words. Rows with equal keys are texts of their own. Equality is that of 64-bit hashes.
+    words. Rows with equal keys are texts of their own. Windows are equal if two independent 64-bit hashes of all their
+    words are; among 10 ** 14 windows, a false match is to be expected once in 10 ** 10 corpora.
     """
     texts = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(-FAR)).alias("id"), F.col(text).alias("text"))
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    symbols = _repeated(texts.mapInArrow(_symbols(window, parts), PACKED), parts)
-    windows = _repeated(texts.join(symbols, "id", "left").mapInArrow(_windows(window, parts), PACKED), parts)
+    parts = text_parts(texts)
+    symbols = _repeated(texts.mapInArrow(_symbols(window, parts), PACKED), parts, 1)
+    windows = _repeated(texts.join(symbols, "id", "left").mapInArrow(_windows(window, parts), PACKED), parts, 2)
     kept = texts.join(windows, "id", "left").mapInArrow(
         _cutter(window), "id long, n_words long, n_removed long, kept string")
     return kept.select(F.nullif("id", F.lit(-FAR)).alias(key), "n_words", "n_removed", "kept")
@@ -105,6 +106,12 @@ def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
     return out
 
 
+def _two_hashes(batch: pa.RecordBatch, words: np.ndarray, window: int) -> np.ndarray:
+    """Both hashes of the `window` words from each word on, given the words' first ones."""
+    second, _ = word_hashes(*utf8(batch["text"]), second=True)
+    return np.stack([window_hashes(words, window), window_hashes(second, window)], axis=1)
+
+
 def _whole_windows(bounds: np.ndarray, window: int) -> np.ndarray:
     """Which words of the texts have window - 1 more words after them."""
     ends = np.repeat(bounds[1:], np.diff(bounds))
@@ -116,7 +123,7 @@ def _symbols(window: int, parts: int) -> Callable[[Batches], Batches]:
         for batch in sliced(batches, "text"):
             symbols = recompress(*word_hashes(*utf8(batch["text"])))
             usable = symbols.high - symbols.low <= window
-            yield from _pack(symbols.names[usable], batch["id"].to_numpy()[symbols.texts[usable]], parts)
+            yield from _pack(symbols.names[usable, None], batch["id"].to_numpy()[symbols.texts[usable]], parts)
 
     return compress
 
@@ -128,13 +135,13 @@ def _windows(window: int, parts: int) -> Callable[[Batches], Batches]:
         for batch in sliced(batches, "text"):
             words, bounds = word_hashes(*utf8(batch["text"]))
             symbols = recompress(words, bounds)
-            alone = (symbols.high - symbols.low <= window) & ~_listed(symbols.names, symbols.texts, batch["names"])
+            alone = (symbols.high - symbols.low <= window) & ~_listed(symbols.names[:, None], symbols.texts, batch["names"])
             change = np.zeros(len(words) + 1, np.int64)
             np.add.at(change, np.maximum(symbols.high[alone] - window, 0), 1)
             np.add.at(change, symbols.low[alone] + 1, -1)
             left = np.flatnonzero(_whole_windows(bounds, window) & (np.cumsum(change)[:-1] == 0))
             texts = np.searchsorted(bounds, left, side="right") - 1
-            yield from _pack(window_hashes(words, window)[left], batch["id"].to_numpy()[texts], parts)
+            yield from _pack(_two_hashes(batch, words, window)[left], batch["id"].to_numpy()[texts], parts)
 
     return survive
 
@@ -147,7 +154,7 @@ def _cutter(window: int) -> Callable[[Batches], Batches]:
             touched = batch["names"].is_valid().to_numpy(zero_copy_only=False)
             starts = np.flatnonzero(_whole_windows(bounds, window) & np.repeat(touched, np.diff(bounds)))
             texts = np.searchsorted(bounds, starts, side="right") - 1
-            starts = starts[_listed(window_hashes(words, window)[starts], texts, batch["names"])]
+            starts = starts[_listed(_two_hashes(batch, words, window)[starts], texts, batch["names"])]
             change = np.zeros(len(words) + 1, np.int64)
             change[starts] += 1
             np.subtract.at(change, starts + window, 1)
@@ -167,27 +174,37 @@ def _cutter(window: int) -> Callable[[Batches], Batches]:
 
 
 def _listed(names: np.ndarray, texts: np.ndarray, lists: pa.Array) -> np.ndarray:
-    """Whether each name is in the packed list of its text."""
-    packed = [np.frombuffer(names, np.uint64) for names in lists.fill_null(b"").to_pylist()]
+    """Whether each name, of one hash or more, is in the packed list of its text."""
+    packed = [np.frombuffer(row, np.uint64).reshape(-1, names.shape[1]) for row in lists.fill_null(b"").to_pylist()]
     owner = np.repeat(np.arange(len(packed)), [len(p) for p in packed])
-    every = np.concatenate([*packed, np.zeros(0, np.uint64)])
-    return np.isin(names + mix(texts.astype(np.uint64) + np.uint64(1)), every + mix(owner.astype(np.uint64) + np.uint64(1)))
+    every = np.concatenate([*packed, np.zeros((0, names.shape[1]), np.uint64)])
+    asked, held = (mix(place.astype(np.uint64) + np.uint64(1)) for place in (texts, owner))
+    found = np.arange(len(names))
+    for hashes, known in zip(names.T, every.T, strict=True):
+        found = found[np.isin(hashes[found] + asked[found], known + held)]
+    return np.isin(np.arange(len(names)), found)
+
 
+def _repeated(packed: DataFrame, parts: int, width: int) -> DataFrame:
+    """Columns id and names: for each text, its names (packed, of `width` hashes) that were met more than once anywhere."""
+    found = packed.groupBy("part").applyInArrow(_matcher(parts, width), PACKED)
+    return found.groupBy("part").applyInArrow(_by_text(width), "id long, names binary")
 
-def _repeated(packed: DataFrame, parts: int) -> DataFrame:
-    """Columns id and names: for each text, its names (packed) that were met more than once anywhere."""
-    found = packed.groupBy("part").applyInArrow(_matcher(parts), PACKED)
-    return found.groupBy("part").applyInArrow(_by_text, "id long, names binary")
+
+def _in_order(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal names together, and which are the first of their kind in it."""
+    order = np.lexsort(names.T[::-1])
+    names = names[order]
+    return order, np.append(True, (names[1:] != names[:-1]).any(1))[: len(names)]
 
 
 def _pack(names: np.ndarray, ids: np.ndarray, parts: int) -> Batches:
     """Rows for the names of a slice. However often a name is met here, other slices get one entry for it."""
-    order = np.argsort(names, kind="stable")
+    order, fresh = _in_order(names)
     names, ids = names[order], ids[order]
-    fresh = np.append(True, names[1:] != names[:-1])[: len(names)]
     again = ~fresh | ~np.append(fresh[1:], True)[: len(names)]
-    yield from _rows(MET_ONCE, names[~again], ids[~again], names[~again], parts)
-    yield from _rows(MET_AGAIN, names[fresh & again], np.zeros_like(ids[fresh & again]), names[fresh & again], parts)
+    yield from _rows(MET_ONCE, names[~again], ids[~again], names[~again, 0], parts)
+    yield from _rows(MET_AGAIN, names[fresh & again], np.zeros_like(ids[fresh & again]), names[fresh & again, 0], parts)
     yield from _rows(SETTLED, names[again], ids[again], ids[again].astype(np.uint64), parts)
 
 
@@ -198,33 +215,33 @@ def _rows(kind: int, names: np.ndarray, ids: np.ndarray, by: np.ndarray, parts:
                                       batch["ids"]], ["part", "kind", "names", "ids"])
 
 
-def _unpack(table: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(table: pa.Table, kind: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     rows = table.filter(pa.array(table["kind"].to_numpy() == kind))
-    return unpack(rows["names"], np.uint64), unpack(rows["ids"], np.int64)
+    return unpack(rows["names"], np.uint64).reshape(-1, width), unpack(rows["ids"], np.int64)
 
 
-def _matcher(parts: int) -> Callable[[pa.Table], pa.Table]:
+def _matcher(parts: int, width: int) -> Callable[[pa.Table], pa.Table]:
     def match(table: pa.Table) -> pa.Table:
-        names, ids = _unpack(table, MET_ONCE)
-        order = np.argsort(names, kind="stable")
-        names, ids = names[order], ids[order]
-        differs = names[1:] != names[:-1]
-        shared = ~(np.append(True, differs) & np.append(differs, True))[: len(names)]
-        shared |= np.isin(names, _unpack(table, MET_AGAIN)[0])
-        settled, texts = _unpack(table, SETTLED)
-        names, ids = np.append(names[shared], settled), np.append(ids[shared], texts)
+        names, ids = _unpack(table, MET_ONCE, width)
+        order, fresh = _in_order(np.concatenate([names, _unpack(table, MET_AGAIN, width)[0]]))
+        alone = fresh & np.append(fresh[1:], True)[: len(fresh)]
+        shared = order[~alone]
+        shared = shared[shared < len(names)]
+        settled, texts = _unpack(table, SETTLED, width)
+        names, ids = np.concatenate([names[shared], settled]), np.append(ids[shared], texts)
         return pa.Table.from_batches(_rows(SETTLED, names, ids, ids.astype(np.uint64), parts))
 
     return match
 
 
-def _by_text(table: pa.Table) -> pa.Table:
-    names, ids = _unpack(table, SETTLED)
-    order = np.lexsort((names, ids))
-    names, ids = names[order], ids[order]
-    fresh = np.append(True, (names[1:] != names[:-1]) | (ids[1:] != ids[:-1]))[: len(names)]
-    names, ids = names[fresh], ids[fresh]
-    firsts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
-    ends = np.append(firsts[1:], len(ids)).tolist()
-    return pa.table({"id": pa.array(ids[firsts]), "names": pa.array(
-        [names[a:b].tobytes() for a, b in zip(firsts.tolist(), ends, strict=True)], pa.binary())})
+def _by_text(width: int) -> Callable[[pa.Table], pa.Table]:
+    def gather(table: pa.Table) -> pa.Table:
+        names, ids = _unpack(table, SETTLED, width)
+        order, fresh = _in_order(np.column_stack([ids.view(np.uint64), names]))
+        names, ids = names[order][fresh], ids[order][fresh]
+        firsts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
+        ends = np.append(firsts[1:], len(ids)).tolist()
+        return pa.table({"id": pa.array(ids[firsts]), "names": pa.array(
+            [names[a:b].tobytes() for a, b in zip(firsts.tolist(), ends, strict=True)], pa.binary())})
+
+    return gather

@@ -6,11 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 #: Words are what lies between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 2 << 20
+PART_BYTES = 64 << 20
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,16 +39,33 @@ def sliced(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES
             first = last
 
 
-def _byte_values(fold: bool) -> np.ndarray:
+def unused(name: str, columns: list[str]) -> str:
+    """The name, lengthened until no column has it, in capitals or not."""
+    taken = {column.lower() for column in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def text_parts(texts: DataFrame, text: str = "text", size: int = PART_BYTES) -> int:
+    """In how many parts to shuffle what is derived from texts, so that each comes from about `size` bytes of them.
+
+    There are as many as the session has shuffle partitions at least.
+    """
+    total = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // size))
+
+
+def _byte_values(fold: bool, seed: int = 20) -> np.ndarray:
     """A random number for each byte, 0 for white space; with fold, the same for A-Z as for a-z."""
-    values = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+    values = np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64)
     if fold:
         values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
     values[[0x20, *range(0x09, 0x0E)]] = 0
     return values
 
 
-_EXACT, _FOLDED = _byte_values(False), _byte_values(True)
+_EXACT, _FOLDED, _SECOND = _byte_values(False), _byte_values(True), _byte_values(False, seed=21)
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -57,12 +75,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, fold: bool = False, second: bool = False,
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word of the texts in a byte array, and the n + 1 offsets of the texts' words.
 
-    fold takes A-Z for a-z.
+    fold takes A-Z for a-z. second gives other hashes, independent of the first.
     """
-    values = (_FOLDED if fold else _EXACT)[data]
+    values = (_FOLDED if fold else _SECOND if second else _EXACT)[data]
     inside = np.append(False, values != 0)
     opens = inside[1:] & ~inside[:-1]
     edges = offsets[:-1][np.diff(offsets) > 0]

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from commute_rewards.llm import (
-    bpe, components, inner_product, language, lines, mixing, neighbours, quality, repeats, scoring, simhash)
+    bpe, components, gru, inner_product, language, lines, mixing, neighbours, quality, repeats, scoring, simhash)
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -46,12 +46,32 @@ def documents(spark, corpus):
 
 
 def test_language_is_learned_and_held_out_texts_are_told_apart(documents):
-    clashing = documents.withColumn("score", F.lit("x")).withColumn("lang_pred", F.lit(1))
+    clashing = documents.withColumn("score", F.lit("x")).withColumn("lang_pred", F.lit(1)).withColumn("has_letter", F.lit(5))
     model = language.fit_languages(documents.where("doc_id % 4 <> 2"), steps=60)
     rows = {r.doc_id: r for r in language.identify_languages(clashing, model).collect()}
     held = [r for i, r in rows.items() if i % 4 == 2 and r.lang and r.text and r.text.strip()]
     assert sum(r.lang == r.lang_pred for r in held) / len(held) > 0.9
     assert all(rows[i].lang_pred == "und" and rows[i].score == 0 for i in (12, 13, 14))
+    assert {r.has_letter for r in rows.values()} == {5}
+
+
+def test_gradients_equal_small_differences():
+    rng = np.random.default_rng(2)
+    network = gru.ByteGRU.random(3, 2, rng)
+    for name in ("inputs", "recurrent", "candidate_bias", "readout", "bias"):
+        setattr(network, name, getattr(network, name).astype(float))
+    texts = rng.integers(1, 5, (4, 6)).astype(np.uint8)
+    texts[0, 4:] = gru.PAD
+    labels = np.array([0, 1, 1, 0])
+    _, gradients = network.gradients(texts, labels)
+    for parameter, gradient in zip(network.parameters(), gradients, strict=True):
+        for place in rng.permutation(np.argwhere(np.abs(gradient) > 1e-3))[:8]:
+            at, losses = tuple(place), []
+            for change in (1e-4, -2e-4):
+                parameter[at] += change
+                losses.append(network.gradients(texts, labels)[0])
+            parameter[at] += 1e-4
+            assert (losses[0] - losses[1]) / 2e-4 == pytest.approx(gradient[at], rel=0.02, abs=1e-4)
 
 
 def test_language_without_labels(documents):
@@ -160,27 +180,29 @@ def distance(a, b):
     return row[-1]
 
 
-def test_lines_by_brute_force(spark):
+@pytest.mark.parametrize("common", [20, 10_000])
+def test_lines_by_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(lines, "COMMON", common)
     rng = random.Random(6)
     base = ["".join(rng.choice("abcdef ") for _ in range(30)) for _ in range(12)]
     rows = []
     for i in range(40):
         some = []
+        medium = [base[i % 3][: rng.randint(10, 25)] + rng.choice(["", "x", "yz"]) for _ in range(3)]
         for _ in range(3):
             line = list(rng.choice(base))
             for _ in range(rng.choice([0, 0, 1, 2, 3])):
                 line[rng.randrange(len(line))] = rng.choice(["x", "", "yz"])
             some.append("".join(line))
-        rows.append((i, "\n".join([*some, "short", " ", f"short{i % 30}"]), "kept"))
+        rows.append((i, "\n".join([*some, "short", " ", f"short{i % 30}", *medium]), "kept"))
     rows += [(90, None, "kept"), (91, "", "kept")]
     table = spark.createDataFrame(rows, "doc_id long, text string, n_links string")
     seen, expected = [], {}
     for key, text, _ in rows:
         kept = []
         for line in (text or "").split("\n"):
-            long = len(line) >= 24
-            if not line.strip() or line not in seen and not (
-                    long and any(len(other) >= 24 and distance(line, other) <= 2 for other in seen)):
+            if not line.strip() or not any(
+                    distance(line, other) <= min(2, len(line) // 12, len(other) // 12) for other in seen if other.strip()):
                 kept.append(line)
             seen.append(line)
         expected[key] = None if text is None else "\n".join(kept)
@@ -294,7 +316,8 @@ def test_pipeline_keeps_documents_without_an_id_of_their_own(spark):
     texts = ["\n".join("".join(rng.choice("abcdefgh ") for _ in range(60)) for _ in range(5)) for _ in range(8)]
     rows = [(i, text, "en", "s", len(text)) for i, text in zip([None, None, None, 4, 4, 4, 5, 6], texts)]
     rows += [rows[0], (7, texts[3], "en", "s", len(texts[3]))]
-    docs = spark.createDataFrame(rows, DOCUMENTS)
+    docs = spark.createDataFrame(rows, DOCUMENTS).withColumns({"row_key": F.lit("own"), "n_links": F.lit(-1)})
     for _, stage in corpus_pipeline.STAGES[1:3]:
-        docs = spark.createDataFrame(stage(spark, docs, "").collect(), DOCUMENTS)
+        docs = spark.createDataFrame(stage(spark, docs, "").collect(), docs.schema)
     assert set(texts) <= {r.text for r in docs.collect()}
+    assert {(r.row_key, r.n_links) for r in docs.collect()} == {("own", -1)}
