@@ -33,17 +33,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that nearly repeat an earlier line; n_chars follows the text."""
-    keyed = docs.withColumn("row_key", row_key(docs))
-    cut = lines.remove_repeated_lines(keyed, key="row_key").select(docs.columns)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    rest = F.struct(*[name for name in docs.columns if name != "text"]).alias("rest")
+    cut = lines.remove_repeated_lines(docs.select(row_key(docs).alias("row_key"), "text", rest), key="row_key")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return cut.select(*[new.get(name, F.col("rest")[name]).alias(name) for name in docs.columns])
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-copies, keep the document with the smallest ID; one without an ID if none has any."""
-    keyed = docs.withColumn("row_key", row_key(docs))
-    groups = simhash.near_duplicates(keyed, key="row_key", shingle=3, most=2)
+    keyed = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("document"))
+    groups = simhash.near_duplicates(keyed.select("row_key", "document.text"), key="row_key", shingle=3, most=2)
     chosen = groups.where(F.col("row_key") == F.col("component_id")).select("row_key")
-    return keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    return keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
