@@ -82,7 +82,7 @@ def remove_repeats(documents: DataFrame, *, text: str = "text", key: str = "doc_
     Words are compared unchanged. "Anywhere else" includes the same text, and all windows are judged on the input.
     Returns key (as a long), n_words, n_removed and kept, the other words joined by single spaces. A null text has no
     words. Rows with equal keys are texts of their own. Windows are equal if two independent 64-bit hashes of all their
-    words are; among 10 ** 14 windows, a false match is to be expected once in 10 ** 10 corpora.
+    words are. One of these then finds the repeated windows in their texts again.
     """
     texts = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(-FAR)).alias("id"), F.col(text).alias("text"))
     parts = text_parts(texts)
@@ -135,7 +135,7 @@ def _windows(window: int, parts: int) -> Callable[[Batches], Batches]:
         for batch in sliced(batches, "text"):
             words, bounds = word_hashes(*utf8(batch["text"]))
             symbols = recompress(words, bounds)
-            alone = (symbols.high - symbols.low <= window) & ~_listed(symbols.names[:, None], symbols.texts, batch["names"])
+            alone = (symbols.high - symbols.low <= window) & ~_listed(symbols.names, symbols.texts, batch["names"])
             change = np.zeros(len(words) + 1, np.int64)
             np.add.at(change, np.maximum(symbols.high[alone] - window, 0), 1)
             np.add.at(change, symbols.low[alone] + 1, -1)
@@ -154,7 +154,7 @@ def _cutter(window: int) -> Callable[[Batches], Batches]:
             touched = batch["names"].is_valid().to_numpy(zero_copy_only=False)
             starts = np.flatnonzero(_whole_windows(bounds, window) & np.repeat(touched, np.diff(bounds)))
             texts = np.searchsorted(bounds, starts, side="right") - 1
-            starts = starts[_listed(_two_hashes(batch, words, window)[starts], texts, batch["names"])]
+            starts = starts[_listed(window_hashes(words, window)[starts], texts, batch["names"])]
             change = np.zeros(len(words) + 1, np.int64)
             change[starts] += 1
             np.subtract.at(change, starts + window, 1)
@@ -174,21 +174,21 @@ def _cutter(window: int) -> Callable[[Batches], Batches]:
 
 
 def _listed(names: np.ndarray, texts: np.ndarray, lists: pa.Array) -> np.ndarray:
-    """Whether each name, of one hash or more, is in the packed list of its text."""
-    packed = [np.frombuffer(row, np.uint64).reshape(-1, names.shape[1]) for row in lists.fill_null(b"").to_pylist()]
+    """Whether each name is in the packed list of its text."""
+    packed = [np.frombuffer(row, np.uint64) for row in lists.fill_null(b"").to_pylist()]
     owner = np.repeat(np.arange(len(packed)), [len(p) for p in packed])
-    every = np.concatenate([*packed, np.zeros((0, names.shape[1]), np.uint64)])
+    every = np.concatenate([*packed, np.zeros(0, np.uint64)])
     asked, held = (mix(place.astype(np.uint64) + np.uint64(1)) for place in (texts, owner))
-    found = np.arange(len(names))
-    for hashes, known in zip(names.T, every.T, strict=True):
-        found = found[np.isin(hashes[found] + asked[found], known + held)]
-    return np.isin(np.arange(len(names)), found)
+    return np.isin(names + asked, every + held)
 
 
 def _repeated(packed: DataFrame, parts: int, width: int) -> DataFrame:
-    """Columns id and names: for each text, its names (packed, of `width` hashes) that were met more than once anywhere."""
+    """Columns id and names: for each text, its names that were met more than once anywhere.
+
+    Names are compared by `width` hashes, and the packed lists hold the first of these.
+    """
     found = packed.groupBy("part").applyInArrow(_matcher(parts, width), PACKED)
-    return found.groupBy("part").applyInArrow(_by_text(width), "id long, names binary")
+    return found.groupBy("part").applyInArrow(_by_text, "id long, names binary")
 
 
 def _in_order(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +205,7 @@ def _pack(names: np.ndarray, ids: np.ndarray, parts: int) -> Batches:
     again = ~fresh | ~np.append(fresh[1:], True)[: len(names)]
     yield from _rows(MET_ONCE, names[~again], ids[~again], names[~again, 0], parts)
     yield from _rows(MET_AGAIN, names[fresh & again], np.zeros_like(ids[fresh & again]), names[fresh & again, 0], parts)
-    yield from _rows(SETTLED, names[again], ids[again], ids[again].astype(np.uint64), parts)
+    yield from _rows(SETTLED, names[again, :1], ids[again], ids[again].astype(np.uint64), parts)
 
 
 def _rows(kind: int, names: np.ndarray, ids: np.ndarray, by: np.ndarray, parts: int) -> Batches:
@@ -227,21 +227,18 @@ def _matcher(parts: int, width: int) -> Callable[[pa.Table], pa.Table]:
         alone = fresh & np.append(fresh[1:], True)[: len(fresh)]
         shared = order[~alone]
         shared = shared[shared < len(names)]
-        settled, texts = _unpack(table, SETTLED, width)
-        names, ids = np.concatenate([names[shared], settled]), np.append(ids[shared], texts)
+        settled, texts = _unpack(table, SETTLED, 1)
+        names, ids = np.concatenate([names[shared, :1], settled]), np.append(ids[shared], texts)
         return pa.Table.from_batches(_rows(SETTLED, names, ids, ids.astype(np.uint64), parts))
 
     return match
 
 
-def _by_text(width: int) -> Callable[[pa.Table], pa.Table]:
-    def gather(table: pa.Table) -> pa.Table:
-        names, ids = _unpack(table, SETTLED, width)
-        order, fresh = _in_order(np.column_stack([ids.view(np.uint64), names]))
-        names, ids = names[order][fresh], ids[order][fresh]
-        firsts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
-        ends = np.append(firsts[1:], len(ids)).tolist()
-        return pa.table({"id": pa.array(ids[firsts]), "names": pa.array(
-            [names[a:b].tobytes() for a, b in zip(firsts.tolist(), ends, strict=True)], pa.binary())})
-
-    return gather
+def _by_text(table: pa.Table) -> pa.Table:
+    names, ids = _unpack(table, SETTLED, 1)
+    order, fresh = _in_order(np.column_stack([ids.view(np.uint64), names]))
+    names, ids = names[order][fresh], ids[order][fresh]
+    firsts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
+    ends = np.append(firsts[1:], len(ids)).tolist()
+    return pa.table({"id": pa.array(ids[firsts]), "names": pa.array(
+        [names[a:b].tobytes() for a, b in zip(firsts.tolist(), ends, strict=True)], pa.binary())})
