@@ -7,6 +7,7 @@ the executors; none of them calls back into Python.
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
 from pyspark.sql import Column, functions as F
 
@@ -17,6 +18,21 @@ POSTAL_CODE_PATTERN = r"(?<![\p{L}\p{Nd}_])\p{Nd}{5}(?![\p{L}\p{Nd}_])"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 FRENCH_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
+WHITE_SPACE_OR_ACCENT = r"[\s\p{Z}\p{M}]"
+
+
+def _letters_with_accents() -> dict[str, str]:
+    """Letters that Unicode holds as one character with its accents, and the letter without them."""
+    found = {}
+    for letter in map(chr, range(0xC0, 0x2000)):
+        base, *accents = unicodedata.normalize("NFD", letter)
+        if accents and all(unicodedata.combining(a) for a in accents):
+            found[letter] = base
+    return found
+
+
+ACCENTED = _letters_with_accents()
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -105,3 +121,9 @@ def completed_years(start, as_of: dt.date) -> Column:
     Someone born on 29 February completes a year on 1 March in other years.
     """
     return F.timestamp_diff("YEAR", _col(start), F.lit(as_of)).cast("int")
+
+
+def typed_alike(text) -> Column:
+    """A form that texts share if they differ only in white space, accents and case."""
+    bare = F.regexp_replace(_col(text), WHITE_SPACE_OR_ACCENT, "")
+    return F.lower(F.translate(bare, "".join(ACCENTED), "".join(ACCENTED.values())))

@@ -17,7 +17,7 @@ REWARDS_PSEUDO_COLUMNS = ["pseudo_id", "run_id", "business_unit", "nb_activities
                           "row_hash", "pipeline_version", "created_at"]
 
 
-def _years_since(typed_date: str, policy: Policy) -> F.Column:
+def years_since(typed_date: str, policy: Policy) -> F.Column:
     """Whole years since a typed date, 0 when it cannot be read."""
     return F.coalesce(completed_years(parse_typed_date(typed_date), policy.as_of), F.lit(0))
 
@@ -33,7 +33,7 @@ def employees_pseudo(hr_rows: DataFrame, geocode_cache: DataFrame,
                          "transport_mode", "address")
     return commute_checks(emp, geocode_cache, policy).select(
         pseudo_id("employee_id").alias("pseudo_id"), "business_unit", "contract_type",
-        _years_since("birth_date", policy).alias("age"), _years_since("hire_date", policy).alias("seniority_years"),
+        years_since("birth_date", policy).alias("age"), years_since("hire_date", policy).alias("seniority_years"),
         rounded_salary("gross_salary").alias("gross_salary"), "transport_mode", "distance_km",
         "geo_status")
 
@@ -45,7 +45,7 @@ def reidentification_risk(hr_rows: DataFrame, least: int = 5, policy: Policy = D
     NULL is a value of its own. Groups with fewer than ``least`` employees are listed.
     """
     people = kept_employees(hr_rows, "business_unit", "contract_type", "birth_date")
-    return (people.groupBy("business_unit", "contract_type", _years_since("birth_date", policy).alias("age"))
+    return (people.groupBy("business_unit", "contract_type", years_since("birth_date", policy).alias("age"))
             .agg(F.count("*").alias("n_employees")).where(F.col("n_employees") < least))
 
 

@@ -44,15 +44,20 @@ def reward_inputs(hr_rows: DataFrame, sport_rows: DataFrame, activities: DataFra
     Activities are counted before the join, so only one row per employee meets
     the employee table.
     """
-    emp = commute_checks(kept_employees(hr_rows, *HR_REWARD_COLUMNS), geocode_cache, policy)
-    base = employees_with_sport(hr_rows, sport_rows, policy, employees=emp, extra=("geo_status",))
-    counts = activity_counts(activities)
-    return (base.join(counts, "employee_id", "left")
+    base = employee_inputs(hr_rows, sport_rows, geocode_cache, policy)
+    return (base.join(activity_counts(activities), "employee_id", "left")
             .select("employee_id", "gross_salary", "transport_mode", "declared_sport", "geo_status",
                     F.coalesce(F.col("nb_activities"), F.lit(0)).cast("int").alias("nb_activities"),
                     "business_unit"))
 
 
+def employee_inputs(hr_rows: DataFrame, sport_rows: DataFrame, geocode_cache: DataFrame,
+                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """What the reward rules use of every employee, except for the activity count."""
+    emp = commute_checks(kept_employees(hr_rows, *HR_REWARD_COLUMNS), geocode_cache, policy)
+    return employees_with_sport(hr_rows, sport_rows, policy, employees=emp, extra=("geo_status",))
+
+
 def fingerprint_text() -> F.Column:
     """``employee_id|salary|transport_mode|declared_sport|nb_activities`` as a fingerprint prints it."""
     return F.concat_ws("|", text_token("employee_id"), salary_token("gross_salary"),
@@ -75,21 +80,27 @@ def row_fingerprint(hr_rows: DataFrame, sport_rows: DataFrame, activities: DataF
                          row_hash().alias("row_hash"))
 
 
+def commute_bonus(policy: Policy = DEFAULT_POLICY) -> tuple[F.Column, F.Column]:
+    """Whether the commute earns the bonus, and its amount, from salary, mode and commute status.
+
+    A NULL mode or status earns nothing. The amount is computed in doubles and rounded half to even to the cent,
+    which is how the amounts have always been paid.
+    """
+    eligible = F.coalesce(F.col("transport_mode").isin(*policy.active_modes)
+                          & F.col("geo_status").isin(STATUS_OK, STATUS_NOT_CHECKED), F.lit(False))
+    amount = F.rint(F.col("gross_salary").cast("double") * F.lit(float(policy.bonus_rate))
+                    * F.lit(100.0)) / F.lit(100.0)
+    return eligible, F.when(eligible, amount.cast("decimal(10,2)")).otherwise(F.lit(0).cast("decimal(10,2)"))
+
+
 def apply_reward_rules(inputs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Both benefits, the category and the alert flag, as one projection.
 
     Flags are two-valued: a NULL mode, status or sport makes a flag false.
-    The bonus is computed in doubles and rounded half to even to the cent,
-    which is how the amounts have always been paid.
     """
     active = F.coalesce(F.col("transport_mode").isin(*policy.active_modes), F.lit(False))
-    status_ok = F.coalesce(F.col("geo_status").isin(STATUS_OK, STATUS_NOT_CHECKED), F.lit(False))
     alert = F.coalesce(F.col("geo_status") == F.lit(STATUS_ALERT), F.lit(False))
-    eligible_prime = active & status_ok
-    amount = F.rint(F.col("gross_salary").cast("double") * F.lit(float(policy.bonus_rate))
-                    * F.lit(100.0)) / F.lit(100.0)
-    prime = F.when(eligible_prime, amount.cast("decimal(10,2)")).otherwise(
-        F.lit(0).cast("decimal(10,2)"))
+    eligible_prime, prime = commute_bonus(policy)
     wellness = F.col("declared_sport").isNotNull() & (F.col("nb_activities") >= policy.min_activities)
     category = (F.when(eligible_prime & wellness, F.lit(CATEGORY_BOTH))
                 .when(eligible_prime, F.lit(CATEGORY_BONUS_ONLY))

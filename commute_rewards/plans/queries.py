@@ -22,7 +22,10 @@ from commute_rewards.operators.expectations import STARTER_SUITES, caller_expect
 from commute_rewards.operators.refresh import CHANGE_COLUMNS
 from commute_rewards.operators.rule_changes import rehash_unchanged_runs as changed_rewards
 from commute_rewards.operators.sessions import wellness_overlap_audit as overlap_audit
-from commute_rewards.plans import delivery, gated, jobs, publish, upkeep
+from commute_rewards.operators.wellness_dates import (
+    late_activity_claims as late_claims, wellness_periods as periods_with_wellness,
+)
+from commute_rewards.plans import delivery, gated, jobs, publish, reviews, upkeep
 from commute_rewards.plans.warehouse import (
     ACTIVITY_FEED, EMPLOYEES, GEOCODE_CACHE, HR_ROWS, LEDGER, REWARDS, SEEDED_TABLES, SPORT_ROWS, Warehouse, seed_warehouse,
 )
@@ -508,3 +511,41 @@ def outbox_delivery_state(spark, sf_dir):
     """Store the delivery state of every outbox message and return it."""
     wh, s = Warehouse(spark, scratch_folder(spark, "outbox_delivery_state")), _src(spark, sf_dir)
     return delivery.store_delivery_state(wh, s.outbox, s.delivery_log)
+
+
+# -- reviews of stored runs and of new data -------------------------------------------
+def reward_timeline(spark, sf_dir):
+    wh = Warehouse(spark, scratch_folder(spark, "reward_timeline"))
+    return reviews.store_reward_timeline(wh, _src(spark, sf_dir).reward_history)
+
+
+def history_backfill(spark, sf_dir):
+    """Replay every month of a year into a store that holds other runs already; returns the replayed runs."""
+    wh, s = _warehouse(spark, sf_dir, "history_backfill", {REWARDS}), _src(spark, sf_dir)
+    return reviews.backfill_history(wh, s.hr_rows, s.sport_rows, s.activities, s.geocode_cache).drop(
+        "pipeline_version", "created_at")
+
+
+def bonus_change_reasons(spark, sf_dir):
+    wh, s = _employee_store(spark, sf_dir, "bonus_change_reasons"), _src(spark, sf_dir)
+    return reviews.explain_bonus_changes(wh, s.hr_rows, s.geocode_cache)
+
+
+def late_activity_claims(spark, sf_dir):
+    s = _src(spark, sf_dir)
+    return late_claims(s.reward_history, s.hr_rows, s.sport_rows, s.activities)
+
+
+def wellness_periods(spark, sf_dir):
+    s = _src(spark, sf_dir)
+    return periods_with_wellness(s.hr_rows, s.sport_rows, s.activities)
+
+
+def anonymous_release(spark, sf_dir):
+    wh = Warehouse(spark, scratch_folder(spark, "anonymous_release"))
+    return reviews.release_anonymous_figures(wh, _src(spark, sf_dir).hr_rows)[0]
+
+
+def misspelt_claims(spark, sf_dir):
+    wh, s = Warehouse(spark, scratch_folder(spark, "misspelt_claims")), _src(spark, sf_dir)
+    return reviews.store_misspelt_claims(wh, s.hr_rows, s.sport_rows, s.activities, s.geocode_cache)

@@ -29,6 +29,11 @@ COMMUTE_CHANGES = "commute_changes"
 OUTBOX = "outbox"
 DELIVERY_LOG = "delivery_log"
 DELIVERY_STATE = "delivery_state"
+REWARD_PERIODS = "reward_periods"
+RUN_ORDER = "run_order"
+BONUS_CHANGES = "bonus_changes"
+ANONYMOUS_RELEASE = "anonymous_release"
+MISSPELT_CLAIMS = "misspelt_claims"
 
 def _extended(schema: StructType, name: str, kind) -> StructType:
     return StructType(list(schema.fields) + [StructField(name, kind, True)])

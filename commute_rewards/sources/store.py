@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -199,10 +199,15 @@ class TableStore:
         return {unquote(d[len(prefix):]): f"{rel}/{d}" for d in self._fs.list_names(rel)
                 if d.startswith(prefix)}
 
-    def replace_slices_by(self, name: str, df: DataFrame, key_col: str, note: str = "replace slices") -> int:
-        """Replace the slices named by the values of ``key_col`` in ``df``; keep every other slice."""
+    def replace_slices_by(self, name: str, df: DataFrame, key_col: str, note: str = "replace slices",
+                          keys: Collection[str] = ()) -> int:
+        """Replace the slices named by the values of ``key_col`` in ``df``; keep every other slice.
+
+        Slices named in ``keys`` are replaced even if ``df`` has no rows for them.
+        """
         version, tables = self.manifest()
-        current = {**tables.get(name, {}), **self._write_partitioned(name, df, key_col)}
+        kept = {key: rel for key, rel in tables.get(name, {}).items() if key not in keys}
+        current = {**kept, **self._write_partitioned(name, df, key_col)}
         return self._commit(version, {**tables, name: current}, note)
 
     def commit_slices(self, frames: dict[str, dict[str, DataFrame]], note: str = "commit",
