@@ -1,8 +1,8 @@
-"""Exact search for the greatest inner products, with most of the table pruned.
+"""Exact search for the greatest inner products.
 
-Vectors are rotated onto their singular directions, so that the first few components carry most of a product, and
-scanned from the longest to the shortest. By Cauchy-Schwarz the rest of a product is at most the product of the
-remaining lengths; whatever can't reach a query's current k-th best score is dropped before its exact product.
+Vectors are scanned from the longest to the shortest, so that by Cauchy-Schwarz a query can stop at the first one too
+short to reach its current k-th best score. Until then whole blocks are multiplied at once: products of whole numbers
+are exact in floating point while the lengths allow, so only scores that reach the bar are ever looked at one by one.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from commute_rewards.llm.vectors import best_of_each, fewest_copies, keep_best,
 
 CANDIDATES = 1 << 16  # in one task
 QUERIES = 1 << 16
-BLOCK = 1024
-PAIRS = 1 << 20  # looked at together
+BLOCK = 256  # queries looked at together
+PAIRS = 1 << 20  # multiplied together
 RANGES = 16
 LONGEST = 2048
 SMALL = 1 << 28  # products of vectors with smaller components are exact in 64 bits
@@ -44,7 +44,6 @@ def top_inner_products(
     rows = stored(rows.select("id", F.transform("vector", lambda x: _whole(x * scale)).alias("vector")))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     candidates = stored(fewest_copies(rows, most + 1).withColumn("length", length))
-    rotation = _singular_directions(candidates)
     cuts = candidates.agg(F.percentile_approx("length", [i / RANGES for i in range(1, RANGES)], 1000)).first()[0] or []
     range_of = sum((F.when(F.col("length") > cut, 1).otherwise(0) for cut in sorted(set(cuts))), F.lit(0))
     ranged = candidates.withColumn("range", range_of)
@@ -65,7 +64,7 @@ def top_inner_products(
                        F.pmod(F.xxhash64("id"), F.lit(rounds)).cast("int").alias("round"))
     right = ranged.select("id", "vector", shard.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round"))
     found = left.groupBy("shard", "round").cogroup(right.groupBy("shard", "round")).applyInArrow(
-        _searcher(rotation, most), "query_id long, vec_id long, score long")
+        _searcher(most), "query_id long, vec_id long, score long")
     return best_of_each(found, F.desc("score"), most)
 
 
@@ -96,33 +95,13 @@ def _first_bars(longest: pa.Table, reach: list[tuple[float, range]], most: int)
     return judge
 
 
-def _singular_directions(rows: DataFrame) -> np.ndarray:
-    """The right singular vectors of all rows, from the products of their components summed over the table."""
-
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            if len(batch):
-                values = matrix(batch["vector"]).astype(float)
-                total = total + values.T @ values
-        if np.ndim(total):
-            a, b = np.indices(total.shape)
-            yield pa.RecordBatch.from_arrays([pa.array(a.ravel()), pa.array(b.ravel()), pa.array(total.ravel())],
-                                             ["a", "b", "product"])
-
-    sums = rows.select("vector").mapInArrow(products, "a long, b long, product double")
-    sums = sums.groupBy("a", "b").agg(F.sum("product").alias("product")).orderBy("a", "b").toPandas()
-    width = math.isqrt(len(sums))
-    return np.linalg.eigh(sums["product"].to_numpy(float).reshape(width, width))[1][:, ::-1] if width else np.eye(0)
-
-
-def _searcher(rotation: np.ndarray, most: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _searcher(most: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = np.zeros((3, 0), np.int64)
         if len(left) and len(right):
             query_ids, ids = left["id"].to_numpy(), right["id"].to_numpy()
-            query, near, scores = scan(matrix(left["vector"]), query_ids, matrix(right["vector"]), ids, rotation, most,
-                                        left["bar"].to_numpy())
+            query, near, scores = scan(matrix(left["vector"]), query_ids, matrix(right["vector"]), ids, most,
+                                       left["bar"].to_numpy())
             found = query_ids[query], near, scores
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, found), strict=True)))
 
@@ -130,49 +109,49 @@ def _searcher(rotation: np.ndarray, most: int) -> Callable[[pa.Table, pa.Table],
 
 
 def scan(
-    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, rotation: np.ndarray, most: int,
-    bar: np.ndarray,
+    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, most: int, bar: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best `most` vectors for each query, of those that reach its bar: query number, id and score."""
-    lengths = np.linalg.norm(vectors, axis=1)
+    lengths, query_lengths = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
     if not np.isfinite(lengths).all():
         raise OverflowError("the inner products of these vectors do not fit 64 bits")
     order = np.argsort(-lengths, kind="stable")
     vectors, ids, lengths = vectors[order], ids[order], lengths[order]
-    turned, turned_queries = vectors @ rotation, queries @ rotation
-    query_lengths = np.linalg.norm(turned_queries, axis=1)
-    width = vectors.shape[1]
-    steps = sorted({max(1, width // 4), max(1, width // 2)})
-    rest = {at: (np.linalg.norm(turned_queries[:, at:], axis=1), np.linalg.norm(turned[:, at:], axis=1)) for at in steps}
-    given, bar = bar, bar.copy()
+    # No sum on the way to a product exceeds the product of both lengths.
+    kind = np.float32 if max(1, query_lengths.max()) * max(1, lengths[0]) < 1 << 24 else np.float64
+    factors, query_factors = vectors.astype(kind, copy=False), queries.astype(kind, copy=False)
+    parts = [_scan_some(np.arange(at, min(at + BLOCK, len(queries))), queries, query_factors, query_ids, query_lengths,
+                        vectors, factors, ids, lengths, most, bar) for at in range(0, len(queries), BLOCK)]
+    return tuple(np.concatenate(columns) for columns in zip(*parts))
+
+
+def _scan_some(
+    some: np.ndarray, queries: np.ndarray, query_factors: np.ndarray, query_ids: np.ndarray, query_lengths: np.ndarray,
+    vectors: np.ndarray, factors: np.ndarray, ids: np.ndarray, lengths: np.ndarray, most: int, given: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`scan` for the queries numbered in `some`, all against one block of vectors after the other."""
+    first, bar = some[0], given[some]
     best = tuple(np.zeros(0, np.int64) for _ in range(3))
     start = 0
     while start < len(vectors):
-        end = min(len(vectors), start + (BLOCK if start else 8 * most))
-        slack = 0.5 + 1e-12 * query_lengths * lengths[start]
-        able = np.flatnonzero(query_lengths * lengths[start] >= bar - slack)
+        slack = 0.5 + 1e-12 * query_lengths[some] * lengths[start]
+        able = np.flatnonzero(query_lengths[some] * lengths[start] >= bar - slack)
         if not len(able):
             break
-        for open_ in np.array_split(able, -(-len(able) * (end - start) // PAIRS)):
-            first = steps[0]
-            sums = turned_queries[open_, :first] @ turned[start:end, :first].T
-            bound = sums + rest[first][0][open_, None] * rest[first][1][None, start:end]
-            at, near = np.nonzero(bound >= (bar - slack)[open_, None])
-            found = []
-            for some in np.array_split(np.arange(len(at)), -(-len(at) * width // (4 * PAIRS)) or 1):
-                part, query, other = sums[at[some], near[some]], open_[at[some]], near[some] + start
-                for low, high in zip(steps, steps[1:]):
-                    part = part + np.einsum("ij,ij->i", turned_queries[query, low:high], turned[other, low:high])
-                    good = part + rest[high][0][query] * rest[high][1][other] >= (bar - slack)[query]
-                    part, query, other = part[good], query[good], other[good]
-                good = query_ids[query] != ids[other]
-                query, other = query[good], other[good]
-                found.append((query, ids[other], -exact_products(queries[query], vectors[other])))
-            best = keep_best(*(np.concatenate(columns) for columns in zip(best, *found)), most)
-        full = np.bincount(best[0], minlength=len(queries)) == most
-        worst = np.full(len(queries), np.inf)
-        np.minimum.at(worst, best[0], -best[2].astype(float))
-        bar = np.where(full, np.maximum(worst, given), given)
+        # Small blocks at first, until there is a bar worth comparing with.
+        end = min(len(vectors), start + (max(1, min(PAIRS // len(able), 4 * start)) if start else 8 * most))
+        scores = query_factors[some[able]] @ factors[start:end].T
+        at = np.flatnonzero(scores >= (bar - slack)[able, None].astype(scores.dtype))
+        query, near = some[able[at // (end - start)]], at % (end - start) + start
+        other = query_ids[query] != ids[near]
+        query, near = query[other], near[other]
+        if len(query):
+            found = query, ids[near], -exact_products(queries[query], vectors[near])
+            best = keep_best(*(np.concatenate(columns) for columns in zip(best, found)), most)
+            full = np.bincount(best[0] - first, minlength=len(some)) == most
+            worst = np.full(len(some), np.inf)
+            np.minimum.at(worst, best[0] - first, -best[2].astype(float))
+            bar = np.where(full, np.maximum(worst, given[some]), given[some])
         start = end
     return best[0], best[1], -best[2]
 

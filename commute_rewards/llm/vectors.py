@@ -30,7 +30,8 @@ def usable_vectors(
 
 def fewest_copies(rows: DataFrame, most: int) -> DataFrame:
     """Of equal vectors, keep the `most` smallest ids: with ties going to smaller ids, no other can be in a result."""
-    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    # The hash comes first, so that sorting seldom compares whole vectors.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
     return rows.withColumn("place", place).where(F.col("place") <= most).drop("place")
 
 

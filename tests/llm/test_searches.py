@@ -26,6 +26,22 @@ def test_products_of_vectors_of_all_lengths(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == sorted(_best(rows, 20, 5))
 
 
+def test_few_products_are_looked_at_one_by_one(monkeypatch):
+    """Also where all vectors are equally long, so that no length rules any of them out."""
+    rng, looked_at, exact = np.random.default_rng(7), [], inner_product.exact_products
+    vectors = rng.normal(size=(4000, 64))
+    vectors = np.floor(256 * vectors / np.linalg.norm(vectors, axis=1)[:, None])
+    monkeypatch.setattr(inner_product, "exact_products", lambda a, b: looked_at.append(len(a)) or exact(a, b))
+    ids, bar = np.arange(4000), np.full(40, -np.inf)
+    query, near, scores = inner_product.scan(vectors[::100], ids[::100], vectors, ids, 5, bar)
+    every = vectors[::100] @ vectors.T
+    every[np.arange(40), ids[::100]] = -np.inf
+    for i, row in enumerate(every):
+        best = np.lexsort((ids, -row))[:5]
+        assert sorted(zip(near[query == i], scores[query == i])) == sorted(zip(best, row[best]))
+    assert sum(looked_at) < 40 * 4000 / 20
+
+
 def test_a_product_beyond_a_long_is_an_error(spark):
     table = spark.createDataFrame([(0, [1e12, 0.0]), (1, [1e12, 1.0])], KINDS)
     with pytest.raises(Exception, match="do not fit 64 bits"):
