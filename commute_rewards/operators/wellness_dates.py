@@ -26,15 +26,17 @@ def wellness_periods(hr_rows: DataFrame, sport_rows: DataFrame, activities: Data
 
     An activity counts from its start for ``days`` times 24 hours. Each start adds one and each expiry takes one off;
     changes at one moment are netted, so an activity that replaces another leaves no gap. The count at every moment is
-    a running total kept per day, so an account with very many activities is spread over many tasks.
+    a running total kept per day, so an account with very many activities is spread over many tasks. For the same
+    reason only the spans found meet the employees: a join by employee would first bring an account's activities
+    together in one task.
     """
-    counted = first_times(activities).join(_with_sport(hr_rows, sport_rows, policy), "employee_id", "left_semi")
     expires = F.col("started") + F.make_dt_interval(F.lit(days))
     changes = F.array(F.struct(F.col("started").alias("at"), F.lit(1).alias("change")),
                       F.struct(expires.alias("at"), F.lit(-1).alias("change")))
-    moments = (counted.where("started IS NOT NULL").select("employee_id", F.inline(changes))
-               .groupBy("employee_id", "at").agg(F.sum("change").alias("change")))
-    day = F.to_date("at")
+    moments = (first_times(activities).where("started IS NOT NULL").select("employee_id", F.inline(changes))
+               .withColumn("day", F.to_date("at")).where("day IS NOT NULL").repartition("employee_id", "day")
+               .groupBy("employee_id", "day", "at").agg(F.sum("change").alias("change")))
+    day = F.col("day")
     totals = running_total(moments, F.col("change"), ["employee_id"], day, ["at"], "n")
     enough = F.col("n") >= policy.min_activities
     had_enough = F.col("n") - F.col("change") >= policy.min_activities
@@ -43,7 +45,7 @@ def wellness_periods(hr_rows: DataFrame, sport_rows: DataFrame, activities: Data
     return (spans.groupBy("employee_id", "span")
             .agg(F.min("at").alias("valid_from"), F.min(F.when(~enough, F.col("at"))).alias("valid_to"),
                  F.max("n").alias("n_peak"))
-            .drop("span"))
+            .drop("span").join(_with_sport(hr_rows, sport_rows, policy), "employee_id", "left_semi"))
 
 
 def _counted_until(claims: DataFrame, moments: DataFrame, name: str) -> DataFrame:

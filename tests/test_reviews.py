@@ -5,10 +5,11 @@ import random
 from collections import Counter
 from decimal import Decimal
 
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from commute_rewards import schemas
 from commute_rewards.functions import typed_alike
+from commute_rewards.operators import wellness_dates
 from commute_rewards.operators.backfill import run_id_at
 from commute_rewards.operators.misspellings import id_repairs
 from commute_rewards.operators.timeline import REWARD
@@ -140,3 +141,25 @@ def test_typing_repairs(spark):
     hr, _ = _people(spark, {"E 1": None, "X1": None, "x 1": None, "ok": None})
     typed = spark.createDataFrame([("é1",), ("e1",), ("x1",), ("ok",), ("E 1",), (" ",), (None,), ("new",)], "employee_id string")
     assert sorted(map(tuple, id_repairs(hr, typed, typed).collect())) == [("e1", "E 1"), ("é1", "E 1")]
+
+
+def test_a_very_active_account_is_spread_over_tasks(spark, monkeypatch):
+    """Made-up activities of one employee on 60 days; no task may hold most of them."""
+    hr, sports = _people(spark, {"E1": "Golf"})
+    rows = [dict(activity_id=i, employee_id="E1", start_date=dt.datetime(2026, 1, 1) + dt.timedelta(hours=i),
+                 loaded_at=dt.datetime(2026, 6, 1)) for i in range(1440)]
+    counted, total = [], wellness_dates.running_total
+    monkeypatch.setattr(wellness_dates, "running_total", lambda *args: counted.append(args[0]) or total(*args))
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = wellness_periods(hr, sports, _rows(spark, schemas.ACTIVITIES, rows), 5, THREE).collect()
+        a_day = Window.partitionBy("employee_id", F.to_date("at")).orderBy("at")
+        in_order = counted[0].withColumn("place", F.row_number().over(a_day)).where("place > 0")
+        held = [r["count"] for r in in_order.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert [r.n_peak for r in found] == [120]
+    assert max(held) < sum(held) / 2
